@@ -8,10 +8,14 @@ scan of the raw lines to the result.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import KEYS
+from shelfwise.operators import allocation as A
+from shelfwise.operators import orders as O
 from shelfwise.operators import panel as P
 from shelfwise.operators import reports as R
 from shelfwise.operators import stock as K
@@ -21,6 +25,7 @@ from shelfwise.sources import catalog as C
 from shelfwise.sources import sales as S
 from shelfwise.sources import stock as ST
 from shelfwise.sources.action_log import action_log_summary as summarize_actions
+from shelfwise.sources.outbox import read_outbox, write_outbox
 
 
 # ----------------------------------------------------------------- ingest
@@ -258,6 +263,125 @@ def report_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.report_labels(inputs.snapshot, inputs.catalog)
 
 
+
+# ------------------------------------------------------------- allocation
+
+
+
+AS_OF = _dt.date(2026, 2, 1)
+RUN_ID = "run-20260201"
+
+
+def _plan(inputs: Inputs) -> DataFrame:
+    return A.allocation_plan(inputs.snapshot, inputs.stock, inputs.allocation_requests)
+
+
+def allocate_by_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = Inputs(spark, base_dir)
+    return A.allocate_by_demand(inputs.snapshot, inputs.allocation_requests)
+
+
+def allocate_equally(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = Inputs(spark, base_dir)
+    return A.allocate_equally(inputs.snapshot, inputs.stock, inputs.allocation_requests)
+
+
+def allocation_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer every allocation request and store the plan table."""
+    path = job_dir(spark, "allocation_plan", base_dir)
+    _plan(Inputs(spark, base_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def allocation_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.allocation_detail(_plan(Inputs(spark, base_dir)))
+
+
+def allocation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.allocation_summary(_plan(Inputs(spark, base_dir)))
+
+
+def top_allocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    return A.top_allocations(_plan(Inputs(spark, base_dir)), n=3)
+
+
+def allocation_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = Inputs(spark, base_dir)
+    return A.allocation_documents(_plan(inputs), inputs.catalog)
+
+
+# ----------------------------------------------------------------- orders
+
+
+def price_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = Inputs(spark, base_dir)
+    return O.price_orders(K.reorder_quantities(inputs.snapshot), inputs.catalog)
+
+
+def _orders(inputs: Inputs, quantities: DataFrame) -> DataFrame:
+    priced = O.price_orders(quantities, inputs.catalog)
+    return O.purchase_orders(priced, inputs.catalog, inputs.suppliers, AS_OF, priority="HIGH")
+
+
+def purchase_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = Inputs(spark, base_dir)
+    return _orders(inputs, K.reorder_quantities(inputs.snapshot))
+
+
+def order_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = Inputs(spark, base_dir)
+    return O.order_documents(_orders(inputs, K.reorder_quantities(inputs.snapshot)))
+
+
+def _raise_run(spark: SparkSession, base_dir: str, quantities_of, job: str) -> str:
+    """Build orders and write them to the outbox partition of the run, twice.
+
+    The second write is a rerun of the same run id; it must replace the
+    partition, leaving one copy of every message.
+    """
+    inputs = Inputs(spark, base_dir)
+    orders = _orders(inputs, quantities_of(inputs))
+    path = job_dir(spark, job, base_dir)
+    messages = O.outbox_messages(orders, RUN_ID)
+    write_outbox(messages, path, RUN_ID)
+    write_outbox(messages, path, RUN_ID)
+    return path
+
+
+def auto_purchase_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Urgent stock to priced orders in the outbox of one run."""
+    path = _raise_run(
+        spark, base_dir, lambda i: K.reorder_quantities(i.snapshot), "outbox_auto"
+    )
+    return read_outbox(spark, path, RUN_ID)
+
+
+def _manual_quantities(inputs: Inputs) -> DataFrame:
+    lines = K.restock_lines(inputs.snapshot)
+    per_product = lines.groupBy("product_id").agg(F.max("product_total").alias("qty"))
+    return per_product.where(F.col("qty") > 0)
+
+
+def manual_purchase_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Restock lines summed per product, priced and raised for one run."""
+    path = _raise_run(spark, base_dir, _manual_quantities, "outbox_manual")
+    inputs = Inputs(spark, base_dir)
+    sent = read_outbox(spark, path, RUN_ID).select("po_number")
+    orders = _orders(inputs, _manual_quantities(inputs))
+    return orders.join(sent, "po_number", "left_semi").select(
+        "po_number",
+        "product_id",
+        F.col("items")[0]["quantity"].alias("qty"),
+        F.col("items")[0]["rate"].alias("rate"),
+        "total_amount",
+        "discount",
+        "grand_total",
+    )
+
+
+def reorder_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return O.reorder_payloads(K.restock_lines(Inputs(spark, base_dir).snapshot))
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "KEYS", "P", "R", "K", "Inputs", "job_dir", "C", "S", "ST",
-    "summarize_actions", "annotations"}]
+    "summarize_actions", "annotations", "A", "O", "read_outbox", "write_outbox", "AS_OF", "RUN_ID"}]
