@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.columns import KEYS
 from shelfwise.operators import allocation as A
 from shelfwise.operators import orders as O
+from shelfwise.operators import forecast as FC
 from shelfwise.operators import panel as P
 from shelfwise.operators import reports as R
 from shelfwise.operators import stock as K
@@ -382,6 +383,65 @@ def manual_purchase_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 def reorder_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return O.reorder_payloads(K.restock_lines(Inputs(spark, base_dir).snapshot))
 
+
+# --------------------------------------------------------------- forecast
+
+
+def forecast_calendar(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FC.forecast_calendar(Inputs(spark, base_dir).daily, periods=7, end=None)
+
+
+def mean_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean forecasts from each series' last ten days."""
+    return FC.mean_forecast(FC.history(Inputs(spark, base_dir).daily, days=10))
+
+
+def seasonal_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FC.seasonal_forecast(FC.history(Inputs(spark, base_dir).daily))
+
+
+def shape_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FC.shape_forecast(FC.seasonal_forecast(FC.history(Inputs(spark, base_dir).daily)))
+
+
+def _demand_forecast(inputs: Inputs) -> DataFrame:
+    return FC.demand_forecast(FC.history(inputs.daily))
+
+
+def demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Forecast every series with its method and store the forecasts."""
+    path = job_dir(spark, "demand_forecast", base_dir)
+    _demand_forecast(Inputs(spark, base_dir)).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def forecast_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FC.forecast_bands(_demand_forecast(Inputs(spark, base_dir)))
+
+
+def forecast_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FC.forecast_summary(_demand_forecast(Inputs(spark, base_dir)))
+
+
+def product_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return FC.product_forecast(Inputs(spark, base_dir).daily, max_cities=5)
+
+
+def portfolio_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = Inputs(spark, base_dir)
+    top = R.top_products(inputs.snapshot, n=10)
+    return FC.portfolio_forecast(inputs.daily, top, R.lead_city(inputs.daily), n=5)
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    pairs = FC.backtest_pairs(Inputs(spark, base_dir).daily, holdout=7)
+    return FC.error_metrics(pairs, by=KEYS).select(*KEYS, "n", "mae", "rmse", "mape", "smape")
+
+
+def forecast_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    pairs = FC.backtest_pairs(Inputs(spark, base_dir).daily, holdout=7)
+    return FC.error_metrics(pairs)
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "KEYS", "P", "R", "K", "Inputs", "job_dir", "C", "S", "ST",
-    "summarize_actions", "annotations", "A", "O", "read_outbox", "write_outbox", "AS_OF", "RUN_ID"}]
+    "summarize_actions", "annotations", "A", "O", "read_outbox", "write_outbox", "AS_OF", "RUN_ID", "FC"}]
