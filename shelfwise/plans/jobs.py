@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import KEYS
 from shelfwise.operators import allocation as A
+from shelfwise.operators import answers as ANS
 from shelfwise.operators import orders as O
 from shelfwise.operators import forecast as FC
 from shelfwise.operators import panel as P
 from shelfwise.operators import reports as R
+from shelfwise.operators import requests as RQ
 from shelfwise.operators import stock as K
 from shelfwise.plans.inputs import Inputs
 from shelfwise.session import job_dir
@@ -442,6 +444,50 @@ def forecast_errors(spark: SparkSession, base_dir: str) -> DataFrame:
     pairs = FC.backtest_pairs(Inputs(spark, base_dir).daily, holdout=7)
     return FC.error_metrics(pairs)
 
+
+# --------------------------------------------------------------- requests
+
+
+def tag_intents(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RQ.tag_intents(Inputs(spark, base_dir).chat_requests)
+
+
+def extract_request_fields(spark: SparkSession, base_dir: str) -> DataFrame:
+    return RQ.extract_request_fields(Inputs(spark, base_dir).chat_requests)
+
+
+def _matching_catalog(spark: SparkSession, inputs: Inputs, base_dir: str) -> str:
+    """Store the catalog with cleaned names for the matching tasks to read."""
+    path = job_dir(spark, "matching_catalog", base_dir)
+    RQ.with_clean_names(inputs.catalog).select("product_id", "product_name", "clean_name").write.mode(
+        "errorifexists"
+    ).parquet(path)
+    return path
+
+
+def link_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = Inputs(spark, base_dir)
+    return RQ.link_products(inputs.chat_requests, _matching_catalog(spark, inputs, base_dir))
+
+
+def link_cities(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = Inputs(spark, base_dir)
+    return RQ.link_cities(inputs.chat_requests, inputs.snapshot)
+
+
+def answer_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tag, parse and link every chat request, then answer each in bulk."""
+    inputs = Inputs(spark, base_dir)
+    reqs = inputs.chat_requests
+    parsed = (
+        RQ.tag_intents(reqs)
+        .join(RQ.extract_request_fields(reqs), "request_id")
+        .join(RQ.link_products(reqs, _matching_catalog(spark, inputs, base_dir))
+              .select("request_id", "product_id"), "request_id")
+        .join(RQ.link_cities(reqs, inputs.snapshot).drop("cities"), "request_id")
+    )
+    return ANS.answer_requests(parsed, inputs.snapshot, inputs.daily, inputs.stock)
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "KEYS", "P", "R", "K", "Inputs", "job_dir", "C", "S", "ST",
-    "summarize_actions", "annotations", "A", "O", "read_outbox", "write_outbox", "AS_OF", "RUN_ID", "FC"}]
+    "summarize_actions", "annotations", "A", "O", "read_outbox", "write_outbox", "AS_OF", "RUN_ID", "FC", "RQ", "ANS"}]
