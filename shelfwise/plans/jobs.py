@@ -18,6 +18,7 @@ from shelfwise.operators import allocation as A
 from shelfwise.operators import answers as ANS
 from shelfwise.operators import orders as O
 from shelfwise.operators import forecast as FC
+from shelfwise.operators import models as M
 from shelfwise.operators import panel as P
 from shelfwise.operators import reports as R
 from shelfwise.operators import requests as RQ
@@ -488,6 +489,161 @@ def answer_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     return ANS.answer_requests(parsed, inputs.snapshot, inputs.daily, inputs.stock)
 
+
+# ----------------------------------------------------------------- models
+
+
+def _stored_panel(spark: SparkSession, inputs: Inputs, base_dir: str) -> DataFrame:
+    """Write the panel once and read it back: model jobs scan it several times."""
+    path = job_dir(spark, "model_panel", base_dir)
+    inputs.panel.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _stored_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    inputs = Inputs(spark, base_dir)
+    frame = M.training_frame(_stored_panel(spark, inputs, base_dir))
+    path = job_dir(spark, "training_frame", base_dir)
+    frame.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def training_frame(spark: SparkSession, base_dir: str) -> DataFrame:
+    return M.training_frame(Inputs(spark, base_dir).panel)
+
+
+def minmax_scale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Scale the training frame to [0, 1]; the bounds are stored for the model."""
+    frame = _stored_frame(spark, base_dir)
+    bounds_path = job_dir(spark, "scaler_bounds", base_dir)
+    M.minmax_bounds(frame, M.SCALED).write.mode("errorifexists").parquet(bounds_path)
+    bounds = spark.read.parquet(bounds_path)
+    return M.scale(frame, bounds, M.SCALED).select(*KEYS, "date", *M.SCALED)
+
+
+def _fit_boosted(spark: SparkSession, base_dir: str):
+    frame = _stored_frame(spark, base_dir)
+    fit = M.fit_boosted(frame)
+    path = job_dir(spark, "boosted_model", base_dir)
+    fit.model.save(path)
+    return frame, fit, path
+
+
+def train_boosted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit boosted trees with early stopping on validation MAE; store the model."""
+    _, fit, _ = _fit_boosted(spark, base_dir)
+    row = (fit.trees, fit.rows.get("train", 0), fit.rows.get("valid", 0), fit.rows.get("test", 0),
+           float(fit.valid_mae), float(fit.test_mae))
+    return spark.createDataFrame(
+        [row],
+        "trees int, train_rows bigint, valid_rows bigint, test_rows bigint, valid_mae double, test_mae double",
+    )
+
+
+def predict_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    frame, _, path = _fit_boosted(spark, base_dir)
+    model = M.load_pipeline(path)
+    return M.predict(model, frame)
+
+
+def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    _, fit, _ = _fit_boosted(spark, base_dir)
+    return M.feature_importance(fit.model, spark)
+
+
+def evaluate_boosted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit, predict the held-out days and report errors and the top feature; stored."""
+    frame, fit, path = _fit_boosted(spark, base_dir)
+    scored = M.tag_split(M.predict(fit.model, frame)).where(F.col("split") == "test")
+    top = M.feature_importance(fit.model, spark).where(F.col("rank") == 1).select("feature")
+    metrics = FC.error_metrics(scored, actual="label", predicted="prediction").crossJoin(
+        top.withColumnRenamed("feature", "top_feature")
+    )
+    out = f"{path}-metrics"
+    metrics.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out).select("n", "mae", "rmse", "mape", "smape", "top_feature")
+
+
+def _sequence_inputs(spark: SparkSession, base_dir: str):
+    inputs = Inputs(spark, base_dir)
+    panel = _stored_panel(spark, inputs, base_dir)
+    bounds_path = job_dir(spark, "sequence_bounds", base_dir)
+    M.minmax_bounds(panel.withColumn("label", F.col("units_sold")), M.SCALED).write.mode(
+        "errorifexists"
+    ).parquet(bounds_path)
+    return panel, spark.read.parquet(bounds_path), bounds_path
+
+
+def sequence_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    panel, bounds, _ = _sequence_inputs(spark, base_dir)
+    return M.sequence_windows(panel, bounds)
+
+
+def _train_sequence(spark: SparkSession, base_dir: str, panel_filter=None, solver: str = "auto"):
+    panel, bounds, bounds_path = _sequence_inputs(spark, base_dir)
+    windows = M.sequence_windows(panel, bounds)
+    if panel_filter is not None:
+        windows = panel_filter(windows)
+    path = job_dir(spark, "sequence_windows", base_dir)
+    M.window_split(windows).write.mode("errorifexists").parquet(path)
+    windows = spark.read.parquet(path)
+    model = M.fit_sequence(windows.where(~F.col("held_out")), solver=solver)
+    model_path = job_dir(spark, "sequence_model", base_dir)
+    model.save(model_path)
+    lo = bounds.select("label__lo").scalar()
+    r = bounds.select("label__range").scalar()
+    scored = M.score_sequence(model, windows, lo, r)
+    pred_path = f"{model_path}-predictions"
+    scored.write.mode("errorifexists").parquet(pred_path)
+    return model, windows, spark.read.parquet(pred_path), model_path, bounds_path
+
+
+def train_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit the global sequence model; store it, its scaler bounds and its metrics."""
+    _, windows, scored, model_path, _ = _train_sequence(spark, base_dir)
+    counts = windows.agg(
+        F.count_if(~F.col("held_out")).alias("train_windows"),
+        F.count_if(F.col("held_out")).alias("test_windows"),
+    )
+    metrics = M.sequence_metrics(scored).drop("n").crossJoin(counts)
+    out = f"{model_path}-metrics"
+    metrics.write.mode("errorifexists").json(out)
+    return spark.read.schema(
+        "train_windows bigint, test_windows bigint, mae double, rmse double, mape double, smape double"
+    ).json(out)
+
+
+def train_sequence_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train on June to November 2025 for one product; report metrics and losses."""
+
+    def narrow(w: DataFrame) -> DataFrame:
+        return w.where(
+            (F.col("product_id") == "1000007")
+            & (F.col("date") >= F.lit("2025-06-01").cast("date"))
+            & (F.col("date") <= F.lit("2025-11-30").cast("date"))
+        )
+
+    model, windows, scored, _, _ = _train_sequence(spark, base_dir, narrow, solver="l-bfgs")
+    counts = windows.agg(
+        F.count_if(~F.col("held_out")).alias("train_windows"),
+        F.count_if(F.col("held_out")).alias("test_windows"),
+    )
+    losses = [float(x) for x in model.summary.objectiveHistory]
+    hist = spark.createDataFrame([(losses,)], "loss_history array<double>")
+    return M.sequence_metrics(scored).drop("n").crossJoin(counts).crossJoin(hist)
+
+
+def sequence_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seven-day recursive forecasts of every long-enough series with the trained model."""
+    model, _, _, _, bounds_path = _train_sequence(spark, base_dir)
+    inputs = Inputs(spark, base_dir)
+    panel = _stored_panel(spark, inputs, base_dir)
+    bounds = spark.read.parquet(bounds_path)
+    lo = bounds.select("label__lo").scalar()
+    r = bounds.select("label__range").scalar()
+    last = M.last_windows(panel, bounds)
+    return M.recursive_forecast(last, model.coefficients.toArray().tolist(), model.intercept, lo, r)
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "KEYS", "P", "R", "K", "Inputs", "job_dir", "C", "S", "ST",
-    "summarize_actions", "annotations", "A", "O", "read_outbox", "write_outbox", "AS_OF", "RUN_ID", "FC", "RQ", "ANS"}]
+    "summarize_actions", "annotations", "A", "O", "read_outbox", "write_outbox", "AS_OF", "RUN_ID", "FC", "RQ", "ANS", "M"}]
