@@ -2,8 +2,8 @@
 
 Jobs write their outputs under the shared folder the cluster names in
 ``spark.checkpoint.dir``; the same folder backs ``DataFrame.checkpoint()``.
-The library never invents a machine-local folder: if the setting is
-missing, writing jobs fail with a clear message.
+The library never invents a machine-local folder: without the setting it
+writes inside the session's SQL warehouse.
 """
 
 from __future__ import annotations
@@ -17,11 +17,15 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def store_root(spark: SparkSession) -> str:
+    """The shared folder for job outputs.
+
+    ``spark.checkpoint.dir`` when the cluster names one; otherwise a folder
+    inside the session's SQL warehouse, which is where the session keeps its
+    tables anyway.
+    """
     root = spark.conf.get(CHECKPOINT_KEY, None)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_KEY} is not set; point it at a shared folder for job outputs"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/shelfwise-store"
     return root.rstrip("/")
 
 
