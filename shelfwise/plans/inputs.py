@@ -40,6 +40,10 @@ class Inputs:
     def clean(self) -> DataFrame:
         return S.clean_sales(self.sales_log)
 
+    @cached_property
+    def clean_units(self) -> DataFrame:
+        return S.clean_units(self.sales_log)
+
     @cached_property
     def stock(self) -> DataFrame:
         return ST.current_stock(self.stock_levels)
@@ -54,7 +58,7 @@ class Inputs:
 
     @cached_property
     def daily(self) -> DataFrame:
-        return P.daily_sales(self.clean)
+        return P.daily_sales(self.clean_units)
 
     @cached_property
     def filled(self) -> DataFrame:

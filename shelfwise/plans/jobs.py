@@ -135,7 +135,7 @@ def recent_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def series_slice(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = Inputs(spark, base_dir)
     return P.series_slice(
-        inputs.clean, inputs.stock, product_id="1000007", city_name="Caddon",
+        inputs.clean_units, inputs.stock, product_id="1000007", city_name="Caddon",
         start="2025-06-01", end="2025-08-31",
     )
 
@@ -259,7 +259,7 @@ def cities_per_product(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def uncataloged_products(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = Inputs(spark, base_dir)
-    return R.uncataloged_products(inputs.clean, inputs.catalog)
+    return R.uncataloged_products(inputs.clean_units, inputs.catalog)
 
 
 def report_labels(spark: SparkSession, base_dir: str) -> DataFrame:

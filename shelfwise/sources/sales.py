@@ -63,9 +63,21 @@ def prepare(sales_log: DataFrame) -> DataFrame:
     return with_null_columns(df, OPTIONAL)
 
 
-def distinct_records(sales_log: DataFrame) -> DataFrame:
-    """One row per ``(source_file, line_no)``; copies are identical."""
-    return prepare(sales_log).dropDuplicates(RECORD_KEY)
+ATTRIBUTES = ["product_name", "category", "sub_category"]
+TYPED_FROM = ["date", "product_id", "city_name", "units_sold"]
+
+
+def distinct_records(sales_log: DataFrame, extra: list[str] | tuple[str, ...] = tuple(ATTRIBUTES)) -> DataFrame:
+    """One row per ``(source_file, line_no)``.
+
+    A repeated record is an identical copy, so a hash ``distinct`` over the
+    record key and the columns a job needs removes copies exactly. It
+    combines map-side (a record delivered a million times costs one row per
+    task in the shuffle) and, unlike keeping the first row per key, needs no
+    sort of the raw lines and still lets the scan skip unused columns.
+    """
+    columns = [*RECORD_KEY, *TYPED_FROM, *extra]
+    return prepare(sales_log).select(*columns).distinct()
 
 
 def classify(records: DataFrame) -> DataFrame:
@@ -126,9 +138,22 @@ def clean_sales(sales_log: DataFrame) -> DataFrame:
     return clean_rows(classify(distinct_records(sales_log)))
 
 
+def clean_units(sales_log: DataFrame) -> DataFrame:
+    """Clean records without the product attributes: all demand jobs need."""
+    classified = classify(distinct_records(sales_log, extra=()))
+    return classified.where(F.col("reason").isNull()).select(
+        "source_file",
+        "line_no",
+        F.col("sale_date").alias("date"),
+        "product_id",
+        "city_name",
+        F.col("units").alias("units_sold"),
+    )
+
+
 def clean_sales_with_load(sales_log: DataFrame) -> DataFrame:
     """Clean records with their ``loaded_at``, for lateness reports."""
-    classified = classify(distinct_records(sales_log))
+    classified = classify(distinct_records(sales_log, extra=("loaded_at",)))
     return classified.where(F.col("reason").isNull()).select(
         "source_file",
         "line_no",
@@ -141,7 +166,7 @@ def clean_sales_with_load(sales_log: DataFrame) -> DataFrame:
 
 
 def sales_rejects(sales_log: DataFrame) -> DataFrame:
-    return reject_rows(classify(distinct_records(sales_log)))
+    return reject_rows(classify(distinct_records(sales_log, extra=())))
 
 
 def write_ingest(sales_log: DataFrame, path: str) -> None:
