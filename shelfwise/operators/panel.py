@@ -134,13 +134,15 @@ def demand_panel(
     stock: DataFrame,
     since: Column | None = None,
     settings: Settings = DEFAULT,
+    bounds: Bounds | None = None,
 ) -> DataFrame:
     """The full panel, or its rows from ``since`` on.
 
     With ``since`` only the days needed are expanded: the requested tail plus
-    the 13 warm-up days the 14-day mean looks back over.
+    the 13 warm-up days the 14-day mean looks back over. ``bounds`` overrides
+    the date range, for building some series against the range of all.
     """
-    bounds = Bounds.of(daily)
+    bounds = bounds or Bounds.of(daily)
     series = attach_stock(series_maps(daily), stock)
     start = bounds.lo
     if since is not None:

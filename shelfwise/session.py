@@ -46,3 +46,10 @@ def job_dir(spark: SparkSession, job: str, source: str = "") -> str:
     """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:10] if source else "x"
     return f"{store_root(spark)}/shelfwise/{job}/{tag}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
