@@ -24,7 +24,7 @@ from shelfwise.operators import reports as R
 from shelfwise.operators import requests as RQ
 from shelfwise.operators import stock as K
 from shelfwise.plans.inputs import Inputs
-from shelfwise.session import job_dir
+from shelfwise.session import input_fingerprint, job_dir, path_exists, store_root
 from shelfwise.sources import catalog as C
 from shelfwise.sources import sales as S
 from shelfwise.sources import stock as ST
@@ -522,10 +522,31 @@ def minmax_scale(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _fit_boosted(spark: SparkSession, base_dir: str):
+    """Fit (or reuse) the boosted model of these exact inputs.
+
+    The model and its figures are stored under a digest of the input files,
+    so the training, prediction, importance and evaluation jobs over the same
+    inputs share one fit; changed inputs get a new one.
+    """
     frame = _stored_frame(spark, base_dir)
+    tables = [f"{base_dir.rstrip('/')}/{t}.parquet" for t in ("sales_log", "stock_levels")]
+    key = input_fingerprint(spark, tables)
+    path = f"{store_root(spark)}/shelfwise/boosted_model/{key}"
+    figures_path = f"{path}-figures"
+    model = M.load_pipeline(path) if path_exists(spark, figures_path) else None
+    if model is not None:
+        r = spark.read.json(figures_path).first()
+        rows = {"train": r["train_rows"], "valid": r["valid_rows"], "test": r["test_rows"]}
+        fit = M.BoostedFit(model, r["trees"], r["valid_mae"], r["test_mae"], rows)
+        return frame, fit, path
     fit = M.fit_boosted(frame)
-    path = job_dir(spark, "boosted_model", base_dir)
     fit.model.save(path)
+    figures = (fit.trees, fit.rows.get("train", 0), fit.rows.get("valid", 0), fit.rows.get("test", 0),
+               float(fit.valid_mae), float(fit.test_mae))
+    spark.createDataFrame(
+        [figures],
+        "trees int, train_rows bigint, valid_rows bigint, test_rows bigint, valid_mae double, test_mae double",
+    ).coalesce(1).write.json(figures_path)
     return frame, fit, path
 
 
@@ -559,7 +580,7 @@ def evaluate_boosted(spark: SparkSession, base_dir: str) -> DataFrame:
     metrics = FC.error_metrics(scored, actual="label", predicted="prediction").crossJoin(
         top.withColumnRenamed("feature", "top_feature")
     )
-    out = f"{path}-metrics"
+    out = job_dir(spark, "boosted_metrics", base_dir)
     metrics.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out).select("n", "mae", "rmse", "mape", "smape", "top_feature")
 
@@ -646,4 +667,4 @@ def sequence_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "KEYS", "P", "R", "K", "Inputs", "job_dir", "C", "S", "ST",
-    "summarize_actions", "annotations", "A", "O", "read_outbox", "write_outbox", "AS_OF", "RUN_ID", "FC", "RQ", "ANS", "M"}]
+    "summarize_actions", "annotations", "input_fingerprint", "path_exists", "store_root", "A", "O", "read_outbox", "write_outbox", "AS_OF", "RUN_ID", "FC", "RQ", "ANS", "M"}]

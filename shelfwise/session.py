@@ -53,3 +53,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the listed inputs' file names, sizes and modification times.
+
+    Outputs derived only from these inputs can be stored under it and reused
+    for as long as the inputs are unchanged.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for p in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hpath.getFileSystem(conf)
+        it = fs.listFiles(hpath, True)
+        while it.hasNext():
+            st = it.next()
+            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:16]
