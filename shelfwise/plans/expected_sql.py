@@ -137,3 +137,147 @@ FROM (SELECT CAST(timezone('UTC', loaded_at) AS DATE) AS load_day, date,
              datediff('day', date, CAST(timezone('UTC', loaded_at) AS DATE)) AS lag FROM clean)
 GROUP BY load_day
 """
+
+STOCK_STATUS_SQL = _PREFIX + """
+SELECT product_id, city_name, stock_quantity,
+  CASE WHEN stock_quantity < 10 THEN 'URGENT' WHEN stock_quantity < 50 THEN 'LOW' ELSE 'OK' END AS status
+FROM snapshot
+"""
+
+CITY_METRICS_SQL = _PREFIX + """
+SELECT product_id, city_name, CAST(trunc(round(stock_quantity, 6)) AS BIGINT) AS stock,
+  round_even(avg_3, 1) AS avg_3, round_even(avg_7, 1) AS avg_7, round_even(avg_14, 1) AS avg_14,
+  round_even(days_of_stock, 1) AS days_of_stock,
+  CASE WHEN stock_quantity < 0.2 * avg_3 THEN 'URGENT' ELSE 'OK' END AS status
+FROM snapshot
+"""
+
+OVERALL_KPIS_SQL = _PREFIX + """
+SELECT sum(units_sold) AS latest_units, sum(stock_quantity) AS total_stock,
+  count(DISTINCT product_id) AS products, count(DISTINCT city_name) AS cities
+FROM snapshot
+"""
+
+PRODUCT_KPIS_SQL = _PREFIX + """
+SELECT product_id, sum(units_sold) AS latest_units, sum(stock_quantity) AS total_stock,
+  count(*) AS cities, avg(avg_7) AS mean_avg_7
+FROM snapshot GROUP BY product_id
+"""
+
+_URGENT_PRODUCTS = """,
+urgent_products AS (
+  SELECT product_id, count(*) AS urgent_cities, sum(avg_7) * 7 AS need,
+    CASE WHEN round(sum(avg_7) * 7, 6) > 1000 THEN 'CRITICAL'
+         WHEN round(sum(avg_7) * 7, 6) > 500 THEN 'HIGH' ELSE 'MEDIUM' END AS priority
+  FROM snapshot WHERE stock_quantity < 0.2 * avg_3 GROUP BY product_id
+)
+"""
+
+PRIORITY_DISTRIBUTION_SQL = _PREFIX + _URGENT_PRODUCTS + """
+SELECT t.priority, count(u.product_id) AS products
+FROM (VALUES ('CRITICAL'), ('HIGH'), ('MEDIUM')) t(priority)
+LEFT JOIN urgent_products u ON u.priority = t.priority GROUP BY t.priority
+"""
+
+REORDER_QUANTITIES_SQL = _PREFIX + """
+SELECT * FROM (
+  SELECT product_id, count(*) AS urgent_cities,
+    CAST(trunc(round(sum(avg_7) * 7, 6)) AS BIGINT) AS qty
+  FROM snapshot WHERE stock_quantity < 0.2 * avg_3 GROUP BY product_id) WHERE qty > 0
+"""
+
+MOST_URGENT_PRODUCTS_SQL = _PREFIX + _URGENT_PRODUCTS + """
+SELECT CAST(rank AS INTEGER) AS rank, product_id, urgent_cities, need, priority, more FROM (
+  SELECT row_number() OVER (ORDER BY need DESC, product_id) AS rank, *,
+         greatest(count(*) OVER () - 5, 0) AS more
+  FROM urgent_products) WHERE rank <= 5
+"""
+
+COMPARE_CITIES_SQL = _PREFIX + """,
+totals AS (SELECT city_name, CAST(trunc(round(sum(units_sold), 6)) AS BIGINT) AS total
+           FROM snapshot GROUP BY city_name)
+SELECT a.city_name AS city_1, b.city_name AS city_2, a.total AS sales_1, b.total AS sales_2,
+  CASE WHEN a.total > b.total THEN a.city_name WHEN b.total > a.total THEN b.city_name ELSE 'Tie' END AS winner,
+  abs(a.total - b.total) AS difference,
+  CASE WHEN greatest(a.total, b.total) > 0
+       THEN abs(a.total - b.total) * 100.0 / greatest(a.total, b.total) ELSE 0.0 END AS pct
+FROM totals a JOIN totals b ON a.city_name < b.city_name
+"""
+
+HIGH_DEMAND_PRODUCTS_SQL = _PREFIX + """
+SELECT CAST(rank AS INTEGER) AS rank, product_id, units FROM (
+  SELECT row_number() OVER (ORDER BY units DESC, product_id) AS rank, product_id, units FROM (
+    SELECT product_id, sum(units_sold) AS units FROM filled
+    WHERE date >= (SELECT hi FROM bounds) - INTERVAL 6 DAY GROUP BY product_id)) WHERE rank <= 5
+"""
+
+TOP_PRODUCTS_SQL = _PREFIX + """
+SELECT CAST(rank AS INTEGER) AS rank, product_id, latest_units FROM (
+  SELECT row_number() OVER (ORDER BY latest_units DESC, product_id) AS rank, product_id, latest_units
+  FROM (SELECT product_id, sum(units_sold) AS latest_units FROM snapshot GROUP BY product_id))
+WHERE rank <= 5
+"""
+
+TOP_PRODUCTS_BY_CITY_SQL = _PREFIX + """
+SELECT city_name, CAST(rank AS INTEGER) AS rank, product_id, units_sold, stock_quantity FROM (
+  SELECT *, row_number() OVER (PARTITION BY city_name ORDER BY units_sold DESC, product_id) AS rank
+  FROM snapshot) WHERE rank <= 5
+"""
+
+TOP_CITIES_BY_PRODUCT_SQL = _PREFIX + """
+SELECT product_id, CAST(rank AS INTEGER) AS rank, city_name, units_sold, stock_quantity FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY units_sold DESC, city_name) AS rank
+  FROM snapshot) WHERE rank <= 5
+"""
+
+SNAPSHOT_PREVIEW_SQL = _PREFIX + "SELECT * FROM snapshot ORDER BY product_id, city_name LIMIT 20"
+
+UNSOLD_PRODUCTS_SQL = _PREFIX + """
+SELECT product_id, count(*) AS cities, sum(stock_quantity) AS total_stock FROM stock
+WHERE product_id NOT IN (SELECT DISTINCT product_id FROM daily) GROUP BY product_id
+"""
+
+CITIES_PER_PRODUCT_SQL = _PREFIX + """
+SELECT product_id, list_sort(list_distinct(list(city_name))) AS cities,
+  CAST(count(DISTINCT city_name) AS INTEGER) AS n_cities
+FROM daily GROUP BY product_id
+"""
+
+SERIES_PROFILE_SQL = _PREFIX + """
+SELECT product_id, city_name, count(*) AS days, count(*) FILTER (WHERE units_sold > 0) AS selling_days,
+  avg(units_sold) AS mean_units, avg(units_sold) FILTER (WHERE units_sold > 0) AS mean_selling,
+  CASE WHEN count(*) >= 2 THEN stddev_samp(units_sold) END AS std_units, max(date) AS last_date,
+  (count(*) FILTER (WHERE units_sold > 0) > 0
+   AND count(*) FILTER (WHERE units_sold > 0) < count(*) * 0.10) AS sparse
+FROM filled GROUP BY product_id, city_name
+"""
+
+ELIGIBLE_SERIES_SQL = _PREFIX + """
+SELECT product_id, city_name, count(*) AS rows, count(*) >= 7 AS report_ok,
+  count(*) >= 14 AS sequence_ok, count(*) >= 15 AS train_ok
+FROM panel GROUP BY product_id, city_name
+"""
+
+RECENT_HISTORY_SQL = _PREFIX + """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id, city_name ORDER BY date DESC) AS rn FROM panel)
+WHERE rn <= 30
+"""
+
+SERIES_SLICE_SQL = _PREFIX + """
+SELECT * FROM panel WHERE product_id = '1000007' AND city_name = 'Caddon'
+  AND date >= DATE '2025-06-01' AND date <= DATE '2025-08-31'
+"""
+
+HOLDOUT_SPLIT_SQL = _PREFIX + """
+SELECT date, CASE WHEN r <= v THEN 'train' WHEN r <= t THEN 'valid' ELSE 'test' END AS split FROM (
+  SELECT date, r, t, floor(0.8 * t + 1e-9) AS v FROM (
+    SELECT date, row_number() OVER (ORDER BY date) AS r, floor(0.8 * count(*) OVER () + 1e-9) AS t
+    FROM (SELECT DISTINCT date FROM filled)))
+"""
+
+SAMPLE_PANEL_ROWS_SQL = _PREFIX + """
+SELECT * EXCLUDE (h) FROM (
+  SELECT *, md5('42|' || product_id || '|' || city_name || '|' || strftime(date, '%Y-%m-%d')) AS h FROM panel)
+ORDER BY h, product_id, city_name, date LIMIT 10000
+"""
