@@ -281,3 +281,286 @@ SELECT * EXCLUDE (h) FROM (
   SELECT *, md5('42|' || product_id || '|' || city_name || '|' || strftime(date, '%Y-%m-%d')) AS h FROM panel)
 ORDER BY h, product_id, city_name, date LIMIT 10000
 """
+
+_CATALOG = """,
+catalog AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT product_id, product_name, category, sub_category, mrp, hsn_code, supplier_id,
+      row_number() OVER (PARTITION BY product_id ORDER BY product_name NULLS LAST,
+        category NULLS LAST, sub_category NULLS LAST, mrp NULLS LAST, hsn_code NULLS LAST,
+        supplier_id NULLS LAST) AS rn
+    FROM product_catalog
+    WHERE NOT (contains(product_id, '-') AND length(product_id) > 6
+               AND regexp_matches(product_id, '[0-9]')))
+  WHERE rn = 1
+)
+"""
+
+INGESTED_STOCK_SQL = """
+SELECT product_id, city_name, coalesce(stock_quantity, 0.0) AS stock_quantity, counted_at,
+  product_name, category, sub_category FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id, city_name ORDER BY counted_at DESC) AS rn
+  FROM stock_levels) WHERE rn = 1
+"""
+
+INGESTED_CATALOG_SQL = "WITH x AS (SELECT 1)" + _CATALOG + "SELECT * FROM catalog"
+
+CLEAN_PRODUCT_NAMES_SQL = "WITH x AS (SELECT 1)" + _CATALOG + """
+SELECT product_id, product_name, trim(CASE
+    WHEN cut IS NULL THEN lower(product_name) ELSE substr(lower(product_name), 1, cut - 1) END) AS clean_name
+FROM (SELECT *, least(nullif(instr(lower(product_name), ' 1 unit - rs'), 0),
+                      nullif(instr(lower(product_name), ' 1.0 unit - rs'), 0)) AS cut FROM catalog)
+"""
+
+DUPLICATE_LISTINGS_SQL = """
+SELECT product_id, count(*) AS listings,
+  coalesce(list_sort(list_distinct(list(product_name) FILTER (WHERE product_name IS NOT NULL))), []) AS names,
+  min(mrp) AS mrp_min, max(mrp) AS mrp_max
+FROM product_catalog
+WHERE NOT (contains(product_id, '-') AND length(product_id) > 6 AND regexp_matches(product_id, '[0-9]'))
+GROUP BY product_id HAVING count(*) > 1
+"""
+
+BUILD_CATALOG_SQL = "WITH " + _CLASSIFIED_SALES.strip() + """,
+src AS (
+  SELECT product_id, product_name, category, sub_category, 0 AS s FROM clean
+  UNION ALL
+  SELECT product_id, product_name, category, sub_category, 1 AS s FROM stock_levels
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY
+    CASE WHEN product_name IS NULL THEN 2 ELSE s END, product_name NULLS LAST,
+    category NULLS LAST, sub_category NULLS LAST) AS rn
+  FROM src
+  WHERE NOT (contains(product_id, '-') AND length(product_id) > 6 AND regexp_matches(product_id, '[0-9]'))
+)
+SELECT product_id,
+  CASE WHEN product_name IS NULL THEN 'Unknown' ELSE product_name END AS product_name,
+  CASE WHEN product_name IS NULL THEN 'Unknown' ELSE category END AS category,
+  CASE WHEN product_name IS NULL THEN 'Unknown' ELSE sub_category END AS sub_category,
+  CASE WHEN product_name IS NULL THEN 'none' WHEN s = 0 THEN 'sales' ELSE 'stock' END AS source
+FROM ranked WHERE rn = 1
+"""
+
+UNCATALOGED_PRODUCTS_SQL = _PREFIX + _CATALOG + """
+SELECT product_id, count(*) AS lines, sum(units_sold) AS units, min(date) AS first_date,
+  max(date) AS last_date
+FROM clean WHERE product_id NOT IN (SELECT product_id FROM catalog) GROUP BY product_id
+"""
+
+_ATTACHED = """,
+attached AS (
+  SELECT s.product_id, s.city_name,
+    coalesce(c.product_name, 'Product ' || s.product_id) AS product_name,
+    coalesce(c.category, 'Unknown') AS category, coalesce(c.sub_category, 'Unknown') AS sub_category,
+    c.product_id IS NOT NULL AS known, s.units_sold, s.stock_quantity, s.avg_7
+  FROM snapshot s LEFT JOIN catalog c ON c.product_id = s.product_id
+)
+"""
+
+ATTACH_PRODUCT_SQL = _PREFIX + _CATALOG + _ATTACHED + "SELECT * FROM attached"
+
+PRODUCT_BREAKDOWN_SQL = _PREFIX + _CATALOG + _ATTACHED + """
+SELECT city_name, product_id, substr(product_name, 1, 50) AS product_name,
+  CAST(trunc(round(units_sold, 6)) AS BIGINT) AS sales,
+  CAST(trunc(round(stock_quantity, 6)) AS BIGINT) AS stock, round_even(avg_7, 1) AS avg_7,
+  CASE WHEN stock_quantity < 10 THEN 'URGENT' WHEN stock_quantity < 50 THEN 'LOW' ELSE 'OK' END AS status
+FROM attached
+"""
+
+_ACTIONS = """
+actions AS (
+  SELECT record_id, logged_at, ok AS valid,
+    CASE WHEN ok THEN json_extract_string(payload, '$.action') END AS action,
+    CASE WHEN ok THEN json_extract_string(payload, '$.product_id') END AS product_id,
+    CASE WHEN ok THEN TRY_CAST(json_extract_string(payload, '$.qty') AS BIGINT) END AS qty,
+    CASE WHEN ok THEN json_extract_string(payload, '$.priority') END AS priority,
+    CASE WHEN ok THEN json_extract_string(payload, '$.reason') END AS reason,
+    CASE WHEN ok THEN TRY_CAST(json_extract_string(payload, '$.suggested_eta_days') AS INTEGER) END AS eta_days,
+    CASE WHEN ok THEN json_extract_string(payload, '$.requested_by') END AS requested_by,
+    CASE WHEN ok THEN json_extract_string(payload, '$.city_name') END AS city_name
+  FROM (SELECT *, CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END AS ok
+        FROM action_records)
+)
+"""
+
+READ_ACTION_LOG_SQL = "WITH " + _ACTIONS + "SELECT * FROM actions"
+
+ACTION_LOG_SUMMARY_SQL = "WITH " + _ACTIONS + """
+SELECT product_id, action, count(*) AS records, sum(qty) AS total_qty, max(logged_at) AS last_logged_at
+FROM actions WHERE valid GROUP BY product_id, action
+"""
+
+_ALLOCATION = """,
+req AS (SELECT request_id, product_id, total_qty FROM allocation_requests),
+dj AS (
+  SELECT r.request_id, r.product_id, r.total_qty, s.city_name, s.stock_quantity, s.avg_7, s.avg_3,
+    greatest(s.avg_7, 0.0) AS d,
+    count(*) OVER (PARTITION BY r.request_id) AS n,
+    sum(greatest(s.avg_7, 0.0)) OVER (PARTITION BY r.request_id) AS sd
+  FROM req r JOIN snapshot s ON s.product_id = r.product_id WHERE r.total_qty > 0
+),
+d0 AS (SELECT *, CAST(trunc(round(
+    (CASE WHEN sd = 0 THEN 1.0::DOUBLE / n ELSE d / sd END) * total_qty, 6)) AS BIGINT) AS a0 FROM dj),
+d1 AS (SELECT *, CASE WHEN total_qty >= n THEN greatest(a0, 1) ELSE a0 END AS a1 FROM d0),
+d2 AS (SELECT *, sum(a1) OVER (PARTITION BY request_id) AS t FROM d1),
+by_demand AS (
+  SELECT request_id, product_id, total_qty, city_name, stock_quantity, avg_7, avg_3,
+    CASE WHEN t > total_qty THEN CAST(trunc(round(CAST(a1 AS DOUBLE) * total_qty / t, 6)) AS BIGINT)
+         ELSE a1 END AS recommended_allocation
+  FROM d2
+),
+ej AS (
+  SELECT r.request_id, r.product_id, r.total_qty, s.city_name, s.stock_quantity,
+    row_number() OVER (PARTITION BY r.request_id ORDER BY s.city_name) AS rk,
+    count(*) OVER (PARTITION BY r.request_id) AS n
+  FROM req r JOIN stock s ON s.product_id = r.product_id
+  WHERE r.total_qty > 0 AND r.product_id NOT IN (SELECT product_id FROM snapshot)
+),
+equally AS (
+  SELECT request_id, product_id, total_qty, city_name, stock_quantity, 0.0 AS avg_7, 0.0 AS avg_3,
+    total_qty // n + CASE WHEN rk <= total_qty % n THEN 1 ELSE 0 END AS recommended_allocation
+  FROM ej
+),
+plan AS (
+  SELECT request_id, product_id, total_qty, NULL::VARCHAR AS method,
+    CASE WHEN product_id IS NULL OR trim(product_id) = '' THEN 'missing_product'
+         WHEN total_qty IS NULL OR total_qty <= 0 THEN 'missing_quantity'
+         ELSE 'unknown_product' END AS error,
+    NULL::VARCHAR AS city_name, NULL::DOUBLE AS stock_quantity, NULL::DOUBLE AS avg_7,
+    NULL::DOUBLE AS avg_3, NULL::BIGINT AS recommended_allocation
+  FROM req
+  WHERE product_id IS NULL OR trim(product_id) = '' OR total_qty IS NULL OR total_qty <= 0
+     OR (product_id NOT IN (SELECT product_id FROM snapshot)
+         AND product_id NOT IN (SELECT product_id FROM stock))
+  UNION ALL
+  SELECT request_id, product_id, total_qty, 'demand', NULL, city_name, stock_quantity, avg_7, avg_3,
+    recommended_allocation FROM by_demand
+  UNION ALL
+  SELECT request_id, product_id, total_qty, 'equal', NULL, city_name, stock_quantity, avg_7, avg_3,
+    recommended_allocation FROM equally
+)
+"""
+
+ALLOCATE_BY_DEMAND_SQL = _PREFIX + _ALLOCATION + "SELECT * FROM by_demand"
+
+ALLOCATE_EQUALLY_SQL = _PREFIX + _ALLOCATION + "SELECT * FROM equally"
+
+ALLOCATION_PLAN_SQL = _PREFIX + _ALLOCATION + "SELECT * FROM plan"
+
+ALLOCATION_DETAIL_SQL = _PREFIX + _ALLOCATION + """
+SELECT request_id, city_name, CAST(trunc(round(stock_quantity, 6)) AS BIGINT) AS current_stock,
+  recommended_allocation,
+  CAST(trunc(round(stock_quantity, 6)) AS BIGINT) + recommended_allocation AS new_stock,
+  CASE WHEN sum(recommended_allocation) OVER (PARTITION BY request_id) <> 0
+       THEN recommended_allocation * 100.0 / sum(recommended_allocation) OVER (PARTITION BY request_id)
+  END AS share_pct,
+  CASE WHEN stock_quantity < 10 THEN 'URGENT' WHEN stock_quantity < 50 THEN 'LOW' ELSE 'OK' END AS status
+FROM plan WHERE city_name IS NOT NULL
+"""
+
+ALLOCATION_SUMMARY_SQL = _PREFIX + _ALLOCATION + """
+SELECT request_id, product_id, total_qty, method, count(*) AS cities,
+  sum(recommended_allocation) AS allocated, total_qty - sum(recommended_allocation) AS balance,
+  total_qty // count(*) AS per_city,
+  count(*) FILTER (WHERE stock_quantity < 0.2 * avg_3) AS urgent_cities,
+  min(city_name) FILTER (WHERE stock_quantity < 0.2 * avg_3) AS first_urgent_city
+FROM plan WHERE city_name IS NOT NULL GROUP BY request_id, product_id, total_qty, method
+"""
+
+TOP_ALLOCATIONS_SQL = _PREFIX + _ALLOCATION + """
+SELECT request_id, CAST(rank AS INTEGER) AS rank, city_name, recommended_allocation FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY recommended_allocation DESC, city_name) AS rank
+  FROM plan WHERE city_name IS NOT NULL) WHERE rank <= 3
+"""
+
+PRICE_ORDERS_SQL = _PREFIX + _CATALOG + """,
+q AS (
+  SELECT * FROM (
+    SELECT product_id, CAST(trunc(round(sum(avg_7) * 7, 6)) AS BIGINT) AS qty
+    FROM snapshot WHERE stock_quantity < 0.2 * avg_3 GROUP BY product_id) WHERE qty > 0
+),
+p AS (
+  SELECT q.product_id, q.qty, CAST(coalesce(c.mrp, 100.00) AS DECIMAL(18, 2)) AS rate
+  FROM q LEFT JOIN catalog c ON c.product_id = q.product_id
+),
+a AS (SELECT *, CAST(qty * rate AS DECIMAL(18, 2)) AS amount FROM p),
+t AS (SELECT *, CAST(round(amount * 0.18, 2) AS DECIMAL(18, 2)) AS tax FROM a),
+u AS (SELECT *, CAST(amount + tax AS DECIMAL(18, 2)) AS total FROM t),
+v AS (SELECT *, CAST(round(total * 0.01, 2) AS DECIMAL(18, 2)) AS discount FROM u)
+SELECT product_id, qty, rate, amount, tax, total, discount,
+  CAST(total - discount AS DECIMAL(18, 2)) AS grand_total FROM v
+"""
+
+TAG_INTENTS_SQL = """
+SELECT request_id,
+  CASE
+    WHEN contains(t, 'train') AND contains(t, 'lstm') THEN 'lstm_train'
+    WHEN contains(t, 'predict') AND contains(t, 'lstm') THEN 'lstm_predict'
+    WHEN contains(t, 'compare') AND contains(t, 'sales') THEN 'compare_cities'
+    WHEN contains(t, 'compare') OR contains(t, 'comparison') OR contains(t, 'vs')
+      OR contains(t, 'versus') OR contains(t, 'between') THEN 'compare_cities'
+    WHEN contains(t, 'forecast') OR contains(t, 'predict') OR contains(t, 'future')
+      OR contains(t, 'demand') THEN 'lstm_predict'
+    WHEN contains(t, 'allocate') OR contains(t, 'distribute') OR contains(t, 'allocation') THEN 'allocation'
+    WHEN contains(t, 'send') OR contains(t, 'email') OR contains(t, 'notify') THEN 'email'
+    WHEN contains(t, 'urgent') OR contains(t, 'low stock') OR contains(t, 'reorder')
+      OR contains(t, 'purchase order') OR contains(t, 'po') THEN 'urgent_stock'
+    WHEN contains(t, 'sales') OR contains(t, 'performance') OR contains(t, 'analysis')
+      OR contains(t, 'show me') THEN 'analysis'
+    ELSE 'unknown' END AS intent,
+  CASE
+    WHEN contains(t, 'train') AND contains(t, 'lstm') THEN NULL
+    WHEN contains(t, 'predict') AND contains(t, 'lstm') THEN NULL
+    WHEN contains(t, 'compare') AND contains(t, 'sales') THEN NULL
+    WHEN contains(t, 'compare') OR contains(t, 'comparison') OR contains(t, 'vs')
+      OR contains(t, 'versus') OR contains(t, 'between') THEN NULL
+    WHEN contains(t, 'forecast') OR contains(t, 'predict') OR contains(t, 'future')
+      OR contains(t, 'demand') THEN NULL
+    WHEN contains(t, 'allocate') OR contains(t, 'distribute') OR contains(t, 'allocation') THEN 'allocation'
+    WHEN contains(t, 'send') OR contains(t, 'email') OR contains(t, 'notify') THEN 'send_email'
+    WHEN contains(t, 'urgent') OR contains(t, 'low stock') OR contains(t, 'reorder')
+      OR contains(t, 'purchase order') OR contains(t, 'po') THEN 'urgent_po'
+    WHEN contains(t, 'sales') OR contains(t, 'performance') OR contains(t, 'analysis')
+      OR contains(t, 'show me') THEN 'analysis'
+  END AS action
+FROM (SELECT request_id, lower(text) AS t FROM chat_requests)
+"""
+
+LINK_CITIES_SQL = _PREFIX + """,
+cities AS (SELECT DISTINCT city_name FROM snapshot),
+hits AS (
+  SELECT r.request_id, list_sort(list(c.city_name) FILTER (WHERE c.city_name IS NOT NULL)) AS cities
+  FROM chat_requests r LEFT JOIN cities c ON contains(lower(r.text), lower(c.city_name))
+  GROUP BY r.request_id
+)
+SELECT request_id, coalesce(cities, []) AS cities, cities[1] AS city,
+  CASE WHEN len(cities) >= 2 THEN cities[1] END AS city_1,
+  CASE WHEN len(cities) >= 2 THEN cities[2] END AS city_2
+FROM hits
+"""
+
+FORECAST_CALENDAR_SQL = _PREFIX + """
+SELECT product_id, city_name, CAST(i AS INTEGER) AS step,
+  CAST((SELECT hi FROM bounds) + INTERVAL (i + 1) DAY AS DATE) AS ds
+FROM (SELECT DISTINCT product_id, city_name FROM daily) CROSS JOIN range(0, 7) r(i)
+"""
+
+MEAN_FORECAST_SQL = _PREFIX + """,
+h AS (
+  SELECT product_id, city_name, count(*) AS n, avg(units_sold) AS m, max(date) AS last
+  FROM filled WHERE date > (SELECT hi FROM bounds) - INTERVAL 10 DAY GROUP BY 1, 2
+),
+s AS (
+  SELECT h.*, i,
+    CASE WHEN i % 7 IN (5, 6) THEN 0.6 ELSE 1.0 END AS w,
+    CASE WHEN i % 7 IN (2, 3, 4) THEN CASE WHEN n < 3 THEN 1.3 ELSE 1.2 END ELSE 1.0 END AS k,
+    1.0 + CASE WHEN n < 3 THEN 0.01 ELSE 0.005 END * i AS tr,
+    CASE WHEN n < 3 THEN 0.6 ELSE 0.5 END AS lo_f, CASE WHEN n < 3 THEN 1.4 ELSE 1.5 END AS hi_f
+  FROM h CROSS JOIN range(0, 7) r(i)
+),
+y AS (SELECT *, round_even(greatest(0.5, m * w::DOUBLE * k::DOUBLE * tr::DOUBLE), 0) AS yhat FROM s)
+SELECT product_id, city_name, CAST(i AS INTEGER) AS step, CAST(last + INTERVAL (i + 1) DAY AS DATE) AS ds,
+  yhat, round_even(yhat * lo_f::DOUBLE, 0) AS yhat_lower, round_even(yhat * hi_f::DOUBLE, 0) AS yhat_upper
+FROM y
+"""

@@ -5,8 +5,10 @@ from __future__ import annotations
 import glob
 import math
 import os
+from decimal import Decimal
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -22,14 +24,18 @@ def duckdb_frame(base_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, Decimal):
+        return round(float(v), 6)
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
+    if isinstance(v, np.generic):
+        return _norm(v.item())
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return round(v, 6)
     if hasattr(v, "isoformat") and not isinstance(v, str):
         return str(v)[:10] if len(str(v)) >= 10 and " " not in str(v)[:10] else str(v)
-    if hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     try:
