@@ -564,3 +564,161 @@ SELECT product_id, city_name, CAST(i AS INTEGER) AS step, CAST(last + INTERVAL (
   yhat, round_even(yhat * lo_f::DOUBLE, 0) AS yhat_lower, round_even(yhat * hi_f::DOUBLE, 0) AS yhat_upper
 FROM y
 """
+
+# Seasonal fit of y = a[weekday] + b t per series over a history of filled rows,
+# written as a second, independent statement of the least-squares algebra.
+_SEASONAL = """,
+fit_rows AS (
+  SELECT product_id, city_name, date, greatest(units_sold, 0.1) AS y, isodow(date) - 1 AS wd,
+    CAST(datediff('day', min(date) OVER (PARTITION BY product_id, city_name), date) AS DOUBLE) AS t
+  FROM history
+),
+centred AS (
+  SELECT *, avg(t) OVER (PARTITION BY product_id, city_name, wd) AS tbar,
+    avg(y) OVER (PARTITION BY product_id, city_name, wd) AS ybar
+  FROM fit_rows
+),
+slope AS (
+  SELECT product_id, city_name, count(*) AS n, min(date) AS first, max(date) AS last,
+    CASE WHEN sum((t - tbar) * (t - tbar)) > 0
+         THEN sum((t - tbar) * (y - ybar)) / sum((t - tbar) * (t - tbar)) END AS b
+  FROM centred GROUP BY 1, 2
+),
+levels AS (
+  SELECT c.product_id, c.city_name, c.wd, any_value(c.ybar) - any_value(s.b) * any_value(c.tbar) AS a
+  FROM centred c JOIN slope s USING (product_id, city_name) GROUP BY 1, 2, 3
+),
+spread AS (
+  SELECT c.product_id, c.city_name, sum((c.y - l.a - s.b * c.t) * (c.y - l.a - s.b * c.t)) AS sse,
+    avg(DISTINCT l.a) AS a_mean
+  FROM centred c JOIN levels l USING (product_id, city_name, wd) JOIN slope s USING (product_id, city_name)
+  GROUP BY 1, 2
+),
+level_mean AS (SELECT product_id, city_name, avg(a) AS a_mean FROM levels GROUP BY 1, 2),
+steps AS (
+  SELECT s.*, p.sse, m.a_mean, i, CAST(s.last + INTERVAL (i + 1) DAY AS DATE) AS ds
+  FROM slope s JOIN spread p USING (product_id, city_name) JOIN level_mean m USING (product_id, city_name)
+  CROSS JOIN range(0, 7) r(i)
+  WHERE s.n >= 15 AND s.b IS NOT NULL
+),
+fitted AS (
+  SELECT st.product_id, st.city_name, CAST(st.i AS INTEGER) AS step, st.ds,
+    coalesce(l.a, st.a_mean) + st.b * datediff('day', st.first, st.ds) AS yhat,
+    1.2816 * sqrt(st.sse / (st.n - 8)) AS half
+  FROM steps st LEFT JOIN levels l
+    ON l.product_id = st.product_id AND l.city_name = st.city_name AND l.wd = isodow(st.ds) - 1
+),
+seasonal AS (
+  SELECT product_id, city_name, step, ds, yhat, yhat - half AS yhat_lower, yhat + half AS yhat_upper
+  FROM fitted
+),
+shaped AS (
+  SELECT product_id, city_name, step, ds,
+    greatest(0.0, round_even(yhat * CASE WHEN step % 7 IN (5, 6) THEN 0.7
+                                         WHEN step % 7 IN (2, 3, 4) THEN 1.2 ELSE 1.0 END, 0)) AS yhat,
+    greatest(0.0, round_even(yhat_lower, 0)) AS yhat_lower,
+    greatest(0.0, round_even(yhat_upper, 0)) AS yhat_upper
+  FROM seasonal
+)
+"""
+
+_FULL_HISTORY = ",\nhistory AS (SELECT product_id, city_name, date, units_sold FROM filled)"
+
+SEASONAL_FORECAST_SQL = _PREFIX + _FULL_HISTORY + _SEASONAL + "SELECT * FROM seasonal"
+
+SHAPED_FORECAST_SQL = _PREFIX + _FULL_HISTORY + _SEASONAL + "SELECT * FROM shaped"
+
+DEMAND_FORECAST_SQL = _PREFIX + _FULL_HISTORY + _SEASONAL + """
+SELECT product_id, city_name, step, ds, 'seasonal' AS method, yhat, yhat_lower, yhat_upper FROM shaped
+"""
+
+FORECAST_BANDS_SQL = _PREFIX + _FULL_HISTORY + _SEASONAL + """
+SELECT product_id, city_name, step, ds, yhat, yhat * 0.8 AS band_low, yhat * 1.2 AS band_high FROM shaped
+"""
+
+FORECAST_SUMMARY_SQL = _PREFIX + _FULL_HISTORY + _SEASONAL + """
+SELECT product_id, city_name, avg(yhat) AS mean_yhat, max(yhat) AS peak_yhat, min(yhat) AS min_yhat,
+  sum(yhat) AS total_yhat, arg_min(ds, (-yhat, ds)) AS peak_date
+FROM shaped GROUP BY 1, 2
+"""
+
+_BACKTEST = _PREFIX + """,
+history AS (SELECT product_id, city_name, date, units_sold FROM filled
+            WHERE date <= (SELECT hi FROM bounds) - INTERVAL 7 DAY)""" + _SEASONAL + """,
+pairs AS (
+  SELECT s.product_id, s.city_name, f.units_sold AS y, s.yhat AS p
+  FROM shaped s JOIN filled f ON f.product_id = s.product_id AND f.city_name = s.city_name AND f.date = s.ds
+)
+"""
+
+FORECAST_BACKTEST_SQL = _BACKTEST + """
+SELECT product_id, city_name, count(*) AS n, avg(abs(y - p)) AS mae, sqrt(avg((y - p) * (y - p))) AS rmse,
+  100.0 * avg(abs((y - p) / y)) FILTER (WHERE y <> 0) AS mape,
+  100.0 * avg(2.0 * abs(y - p) / (abs(y) + abs(p) + 1e-8)) AS smape
+FROM pairs GROUP BY 1, 2
+"""
+
+FORECAST_ERRORS_SQL = _BACKTEST + """
+SELECT count(*) AS n, avg(abs(y - p)) AS mae, sqrt(avg((y - p) * (y - p))) AS rmse,
+  100.0 * avg(abs((y - p) / y)) FILTER (WHERE y <> 0) AS mape,
+  100.0 * avg(2.0 * abs(y - p) / (abs(y) + abs(p) + 1e-8)) AS smape
+FROM pairs
+"""
+
+PRODUCT_FORECAST_SQL = _PREFIX + """,
+firsts AS (
+  SELECT product_id, city_name FROM (
+    SELECT product_id, city_name, row_number() OVER (PARTITION BY product_id ORDER BY city_name) AS r
+    FROM (SELECT DISTINCT product_id, city_name FROM daily)) WHERE r <= 5
+),
+history AS (SELECT f.product_id, f.city_name, f.date, f.units_sold FROM filled f
+            JOIN firsts USING (product_id, city_name))""" + _SEASONAL + """
+SELECT product_id, city_name, sum(yhat) AS total, sum(yhat) / 7.0 AS daily_avg
+FROM shaped GROUP BY 1, 2
+"""
+
+EXTRACT_REQUEST_FIELDS_SQL = """
+SELECT request_id,
+  TRY_CAST(CASE WHEN regexp_matches(t, '([0-9]+)\\s*units?')
+                THEN regexp_extract(t, '([0-9]+)\\s*units?', 1) END AS BIGINT) AS quantity,
+  CASE WHEN regexp_matches(t, '([0-9]+)\\s*days?')
+       THEN TRY_CAST(regexp_extract(t, '([0-9]+)\\s*days?', 1) AS INTEGER) ELSE 7 END AS periods,
+  CAST(CASE WHEN train2 THEN try_strptime(isos[1], '%Y-%m-%d')
+            WHEN iso THEN try_strptime(regexp_extract(t, iso_re, 1), '%Y-%m-%d')
+            ELSE try_strptime(regexp_extract(t, slash_re, 1), '%m/%d/%Y') END AS DATE) AS start_date,
+  CAST(CASE WHEN train2 THEN try_strptime(isos[2], '%Y-%m-%d')
+            WHEN iso THEN try_strptime(regexp_extract(t, iso_re, 2), '%Y-%m-%d')
+            ELSE try_strptime(regexp_extract(t, slash_re, 2), '%m/%d/%Y') END AS DATE) AS end_date
+FROM (
+  SELECT *, regexp_matches(t, iso_re) AS iso,
+    contains(t, 'train') AND contains(t, 'lstm') AND len(isos) >= 2 AS train2
+  FROM (
+    SELECT request_id, lower(text) AS t,
+      '([0-9]{4}-[0-9]{2}-[0-9]{2})\\s*to\\s*([0-9]{4}-[0-9]{2}-[0-9]{2})' AS iso_re,
+      '([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})\\s*to\\s*([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})' AS slash_re,
+      regexp_extract_all(lower(text), '[0-9]{4}-[0-9]{2}-[0-9]{2}') AS isos
+    FROM chat_requests))
+"""
+
+TRAINING_FRAME_SQL = _PREFIX + """
+SELECT * EXCLUDE (prev) FROM (
+  SELECT product_id, city_name, date, CAST(isodow(date) - 1 AS INTEGER) AS weekday,
+    lag(avg_3) OVER w AS avg_3, lag(avg_7) OVER w AS avg_7, lag(avg_14) OVER w AS avg_14,
+    lag(stock_quantity) OVER w AS stock_quantity, lag(days_of_stock) OVER w AS days_of_stock,
+    units_sold AS label, lag(date) OVER w AS prev
+  FROM panel WINDOW w AS (PARTITION BY product_id, city_name ORDER BY date))
+WHERE prev IS NOT NULL
+"""
+
+RESTOCK_PAYLOADS_SQL = _PREFIX + """
+SELECT *, CAST(json_object('action', action, 'product_id', product_id, 'qty', qty, 'priority', priority,
+  'reason', reason, 'suggested_eta_days', suggested_eta_days, 'requested_by', requested_by) AS VARCHAR)
+  AS payload
+FROM (
+  SELECT product_id, city_name, 'raise_po' AS action, qty, 'urgent' AS priority,
+    'stock_quantity ' || CAST(trunc(round(stock_quantity, 6)) AS BIGINT) || ' < 20% of 3-day avg ('
+      || printf('%.1f', round_even(avg_3, 1)) || ')' AS reason,
+    7 AS suggested_eta_days, 'warehouse_agent_v1' AS requested_by
+  FROM (SELECT *, CAST(trunc(round(avg_7 * 7, 6)) AS BIGINT) AS qty FROM snapshot
+        WHERE stock_quantity < 0.2 * avg_3))
+"""

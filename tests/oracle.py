@@ -22,37 +22,51 @@ def duckdb_frame(base_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    """A comparable plain value: floats, strings, dates as text, tuples."""
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, np.ndarray):
         return tuple(_norm(x) for x in v.tolist())
-    if isinstance(v, np.generic):
-        return _norm(v.item())
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
-    if hasattr(v, "isoformat") and not isinstance(v, str):
-        return str(v)[:10] if len(str(v)) >= 10 and " " not in str(v)[:10] else str(v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
+    if isinstance(v, np.generic):
         return _norm(v.item())
-    if isinstance(v, int) and not isinstance(v, bool):
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, float):
+        return None if math.isnan(v) else v
+    if isinstance(v, int):
         return float(v)
+    if isinstance(v, pd.Timestamp) or hasattr(v, "isoformat"):
+        text = str(v)
+        return text[:10] if len(text) >= 10 else text
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 
+def _sort_key(row: tuple) -> tuple:
+    def one(x):
+        if isinstance(x, float):
+            return (1, f"{x:.5f}")
+        return (0 if x is None else 2, str(x))
+
+    return tuple(one(x) for x in row)
+
+
 def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = [tuple(_norm(v) for v in row) for row in df[columns].itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def assert_same(spark_df, base_dir: str, sql: str) -> None:
@@ -63,4 +77,4 @@ def assert_same(spark_df, base_dir: str, sql: str) -> None:
     g, w = rows_of(got, cols), rows_of(want, cols)
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
-        assert a == b, (a, b)
+        assert _close(a, b), (a, b)

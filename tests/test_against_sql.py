@@ -64,6 +64,17 @@ CASES = [
     ("link_cities", E.LINK_CITIES_SQL),
     ("forecast_calendar", E.FORECAST_CALENDAR_SQL),
     ("mean_forecast", E.MEAN_FORECAST_SQL),
+    ("seasonal_forecast", E.SEASONAL_FORECAST_SQL),
+    ("shape_forecast", E.SHAPED_FORECAST_SQL),
+    ("demand_forecast", E.DEMAND_FORECAST_SQL),
+    ("forecast_bands", E.FORECAST_BANDS_SQL),
+    ("forecast_summary", E.FORECAST_SUMMARY_SQL),
+    ("forecast_backtest", E.FORECAST_BACKTEST_SQL),
+    ("forecast_errors", E.FORECAST_ERRORS_SQL),
+    ("product_forecast", E.PRODUCT_FORECAST_SQL),
+    ("extract_request_fields", E.EXTRACT_REQUEST_FIELDS_SQL),
+    ("training_frame", E.TRAINING_FRAME_SQL),
+    ("reorder_payloads", E.RESTOCK_PAYLOADS_SQL),
 ]
 
 
@@ -75,7 +86,7 @@ def test_job_matches_sql(spark, mid_dir, name, sql):
 ODD_CASES = [c for c in CASES if c[0] in {
     "ingest_sales", "sales_rejects", "demand_panel", "latest_snapshot", "ingest_stock_levels",
     "ingest_catalog", "build_catalog", "allocation_plan", "price_orders", "read_action_log",
-    "link_cities", "compare_cities",
+    "link_cities", "compare_cities", "demand_forecast", "extract_request_fields",
 }]
 
 
