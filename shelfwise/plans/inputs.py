@@ -12,6 +12,7 @@ from shelfwise.sources import sales as S
 from shelfwise.sources import stock as ST
 from shelfwise.sources.action_log import parse_action_records
 from shelfwise.sources.tables import read_table
+from shelfwise.session import ensure_checkpoint_dir
 
 
 class Inputs:
@@ -30,7 +31,23 @@ class Inputs:
 
     @cached_property
     def sales_log(self) -> DataFrame:
-        return self.raw("sales_log")
+        """The raw sales lines, spread over the cores when they arrive in too
+        few input splits.
+
+        Parsing and classifying lines is the costliest step per row. A large
+        load arrives as many files and so as many scan tasks; a single small
+        file with one or two row groups would leave most cores idle, so only
+        then are its rows spread before parsing.
+        """
+        df = self.raw("sales_log")
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            # Hash on the record key: deterministic on retry, and the
+            # deduplication downstream reuses this partitioning instead of
+            # shuffling again. Only small inputs (fewer splits than cores)
+            # take this path, so no key can pile up on one task.
+            df = df.repartition(cores, "source_file", "line_no")
+        return df
 
     @cached_property
     def stock_levels(self) -> DataFrame:
@@ -58,7 +75,15 @@ class Inputs:
 
     @cached_property
     def daily(self) -> DataFrame:
-        return P.daily_sales(self.clean_units)
+        """Daily totals, checkpointed to the shared checkpoint folder.
+
+        Every panel, snapshot and report starts from these, and the global
+        date range is read from them too; checkpointing computes them once
+        per job (one pass over the raw lines) and cuts the lineage, so a lost
+        executor recomputes from the checkpoint rather than the raw files.
+        """
+        ensure_checkpoint_dir(self.spark)
+        return P.daily_sales(self.clean_units).checkpoint(eager=True)
 
     @cached_property
     def filled(self) -> DataFrame:

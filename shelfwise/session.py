@@ -31,11 +31,10 @@ def store_root(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint()`` use the configured shared folder."""
-    root = store_root(spark)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{root}/rdd-checkpoints")
-    return root
+        sc.setCheckpointDir(f"{store_root(spark)}/checkpoints")
+    return sc.getCheckpointDir()
 
 
 def job_dir(spark: SparkSession, job: str, source: str = "") -> str:
