@@ -308,3 +308,13 @@ def portfolio_forecast(
         (F.col("forecast") / F.lit(float(horizon))).alias("daily_avg"),
         grand.alias("all_total"),
     )
+
+
+def method_mix(pairs: DataFrame) -> DataFrame:
+    """Per forecast method: series served and their pooled backtest errors."""
+    series = pairs.groupBy("method").agg(
+        F.count_distinct(*KEYS).alias("series")
+    )
+    return series.join(error_metrics(pairs, by=["method"]), "method").select(
+        "method", "series", "n", "mae", "rmse", "mape", "smape"
+    )

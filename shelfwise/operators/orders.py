@@ -105,8 +105,11 @@ def _escape(c: Column) -> Column:
     return F.replace(out, F.lit('"'), F.lit("&quot;"))
 
 
-def order_documents(orders: DataFrame) -> DataFrame:
-    """Mail-merge each order: subject, an HTML body with numbered items, a file name."""
+def order_documents(orders: DataFrame, keep: tuple[Column, ...] = ()) -> DataFrame:
+    """Mail-merge each order: subject, an HTML body with numbered items, a file name.
+
+    ``keep`` adds further columns of the order to the output.
+    """
     supplier_name = F.coalesce(F.col("supplier.supplier_name"), F.lit("Unknown supplier"))
     rows = F.transform(
         F.col("items"),
@@ -167,19 +170,19 @@ def order_documents(orders: DataFrame) -> DataFrame:
         body.alias("body"),
         file_name.alias("file_name"),
         "grand_total",
+        *keep,
     )
 
 
 def outbox_messages(orders: DataFrame, run_id: str) -> DataFrame:
     """Outbox rows for orders: one email per order, addressed to the supplier."""
-    docs = order_documents(orders).select("po_number", "body", "subject")
-    df = orders.join(docs, "po_number", "inner")
+    df = order_documents(orders, keep=(F.col("supplier.contact_email").alias("recipient"),))
     return df.select(
         F.lit(run_id).alias("run_id"),
         F.concat(F.lit(run_id + "/"), F.col("po_number")).alias("message_id"),
         "po_number",
         F.lit("email").alias("channel"),
-        F.col("supplier.contact_email").alias("recipient"),
+        "recipient",
         "subject",
         "grand_total",
         "body",
@@ -212,3 +215,26 @@ def reorder_payloads(restock: DataFrame, settings: Settings = DEFAULT) -> DataFr
         {"ignoreNullFields": "false"},
     )
     return df.withColumn("payload", payload)
+
+
+def supplier_exposure(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Per supplier: urgent products ordered, units and order value.
+
+    Shows which suppliers carry most of the current shortage; orders without
+    a known supplier are grouped under a null supplier.
+    """
+    df = orders.select(
+        F.col("supplier.supplier_id").alias("supplier_id"),
+        "product_id",
+        F.col("items")[0]["quantity"].alias("qty"),
+        "grand_total",
+    )
+    agg = df.groupBy("supplier_id").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.sum("qty").alias("units"),
+        F.sum("grand_total").cast(MONEY).alias("order_value"),
+    )
+    names = suppliers.select("supplier_id", "supplier_name", "city_name")
+    return agg.join(F.broadcast(names), "supplier_id", "left").select(
+        "supplier_id", "supplier_name", "city_name", "products", "units", "order_value"
+    )

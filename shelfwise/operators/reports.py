@@ -246,3 +246,28 @@ def report_labels(snapshot: DataFrame, catalog: DataFrame, name_width: int = 30)
         F.date_format("date", "yyyy-MM-dd").alias("date_label"),
         F.concat(F.format_number(lo, 1), F.lit("-"), F.format_number(hi, 1)).alias("demand_range"),
     )
+
+
+def city_name_variants(daily: DataFrame) -> DataFrame:
+    """City names that differ only by case or surrounding spaces, with their sales.
+
+    Keys are compared exactly everywhere else, so 'Caddon', 'caddon' and
+    'Caddon ' are three cities; this report lists such groups so the master
+    data can be fixed at the source. One row per spelling of a city that has
+    more than one spelling; ``canonical`` is the best-selling spelling (ties:
+    smallest by code point).
+    """
+    per_name = daily.groupBy("city_name").agg(
+        F.sum("units_sold").alias("units"), F.count(F.lit(1)).alias("series_days")
+    ).withColumn("normalized", F.lower(F.trim(F.col("city_name"))))
+    w = Window.partitionBy("normalized")
+    best = F.min_by("city_name", F.struct((-F.col("units")).alias("neg"), F.col("city_name"))).over(w)
+    out = per_name.select(
+        "normalized",
+        "city_name",
+        "units",
+        "series_days",
+        F.count(F.lit(1)).over(w).alias("spellings"),
+        best.alias("canonical"),
+    )
+    return out.where(F.col("spellings") > 1)

@@ -665,6 +665,27 @@ def sequence_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     last = M.last_windows(panel, bounds)
     return M.recursive_forecast(last, model.coefficients.toArray().tolist(), model.intercept, lo, r)
 
+
+# ------------------------------------------------------- further reports
+
+
+def city_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spellings of the same city (case, spaces) with their sales, for cleanup."""
+    return R.city_name_variants(Inputs(spark, base_dir).daily)
+
+
+def supplier_exposure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Urgent orders per supplier: products, units and order value."""
+    inputs = Inputs(spark, base_dir)
+    orders = _orders(inputs, K.reorder_quantities(inputs.snapshot))
+    return O.supplier_exposure(orders, inputs.suppliers)
+
+
+def forecast_method_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Series per forecast method and each method's backtest errors."""
+    pairs = FC.backtest_pairs(Inputs(spark, base_dir).daily, holdout=7)
+    return FC.method_mix(pairs)
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "KEYS", "P", "R", "K", "Inputs", "job_dir", "C", "S", "ST",
     "summarize_actions", "annotations", "input_fingerprint", "path_exists", "store_root", "A", "O", "read_outbox", "write_outbox", "AS_OF", "RUN_ID", "FC", "RQ", "ANS", "M"}]
