@@ -13,8 +13,9 @@ and each micro-batch is applied with ``foreachBatch``:
 3. the daily totals of every sale date the batch touched are recomputed
    from the clean table and written as a new version of those dates; no
    line is dropped for arriving late, however late;
-4. the urgent-stock alerts are recomputed from the latest daily totals and
-   written as a new version, so series that stopped being urgent disappear.
+4. the urgent-stock alerts are recomputed from the last 14 days of daily
+   totals and the list of series, and written as a new version, so series
+   that stopped being urgent disappear.
 
 Every table is append-only: a newer version of a date (daily) or of the
 whole alert set supersedes the older one when read. Progress is kept in the
@@ -60,6 +61,7 @@ class SalesStreamTables:
         self.rejects = f"{self.root}/rejects"
         self.daily = f"{self.root}/daily"
         self.alerts = f"{self.root}/alerts"
+        self.series = f"{self.root}/series"
 
     def read_clean(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.clean).select(*S.CLEAN_COLUMNS)
@@ -75,6 +77,10 @@ class SalesStreamTables:
             *KEYS, "date", "units_sold", "lines"
         )
 
+    def read_series(self, spark: SparkSession) -> DataFrame:
+        """Every series seen so far with its first sale date."""
+        return spark.read.parquet(self.series).groupBy(*KEYS).agg(F.min("first").alias("first"))
+
     def read_alerts(self, spark: SparkSession) -> DataFrame:
         versions = spark.read.parquet(self.alerts)
         last = versions.select(F.max("batch_id")).scalar()
@@ -131,15 +137,35 @@ def apply_batch(
         daily.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(
             "batch_id", "date"
         ).parquet(tables.daily)
+        firsts = daily.groupBy(*KEYS).agg(F.min("date").alias("first"))
+        firsts.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(
+            "batch_id"
+        ).parquet(tables.series)
     if stock is not None and _exists(spark, tables.daily):
-        daily_now = tables.read_daily(spark).select(*KEYS, "date", "units_sold")
-        snap = P.latest_snapshot(daily_now, stock)
+        snap = P.latest_snapshot(_snapshot_input(spark, tables), stock)
         alerts = K.urgent_stock(snap).select(*KEYS, "date", "avg_3", "avg_7", "stock_quantity")
         alerts.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(
             "batch_id"
         ).parquet(tables.alerts)
 
 
+def _snapshot_input(spark: SparkSession, tables: SalesStreamTables) -> DataFrame:
+    """Daily rows enough for the latest snapshot, without reading all history.
+
+    The snapshot needs every series, the global first and last day, and the
+    units of the last 14 days. The last 14 days come from the daily table
+    (pruned by date); every series adds a zero-unit row at its first sale
+    day, which keeps the series list and the global first day exact and
+    adds nothing to any sum.
+    """
+    series = tables.read_series(spark)
+    hi = spark.read.parquet(tables.daily).agg(F.max("date")).first()[0]
+    recent = tables.read_daily(spark).where(F.col("date") >= F.date_sub(F.lit(hi), 13))
+    anchors = series.select(*KEYS, F.col("first").alias("date"), F.lit(0.0).alias("units_sold"))
+    rows = recent.select(*KEYS, "date", "units_sold").unionByName(anchors)
+    return rows.groupBy(*KEYS, "date").agg(F.sum("units_sold").alias("units_sold"))
+
+
 def start_sales_stream(
     spark: SparkSession,
     landing: str,
