@@ -457,13 +457,9 @@ def extract_request_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     return RQ.extract_request_fields(Inputs(spark, base_dir).chat_requests)
 
 
-def _matching_catalog(spark: SparkSession, inputs: Inputs, base_dir: str) -> str:
+def _matching_catalog(spark: SparkSession, inputs: Inputs, base_dir: str) -> list[str]:
     """Store the catalog with cleaned names for the matching tasks to read."""
-    path = job_dir(spark, "matching_catalog", base_dir)
-    RQ.with_clean_names(inputs.catalog).select("product_id", "product_name", "clean_name").write.mode(
-        "errorifexists"
-    ).parquet(path)
-    return path
+    return RQ.write_matching_catalog(inputs.catalog, job_dir(spark, "matching_catalog", base_dir))
 
 
 def link_products(spark: SparkSession, base_dir: str) -> DataFrame:

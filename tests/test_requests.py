@@ -62,3 +62,14 @@ def test_products(spark, tmp_path):
     assert got[10].product_id is None and got[11].score is None
     clean = {r.product_id: r.clean_name for r in RQ.with_clean_names(catalog).collect()}
     assert clean == {"101": "soft honey (4.5 kg)", "102": "seed mix"}
+
+
+def test_products_in_chunks_match_one_piece(spark, mid_dir, tmp_path):
+    from shelfwise.plans.inputs import Inputs
+
+    inputs = Inputs(spark, mid_dir)
+    whole = RQ.link_products(inputs.chat_requests, RQ.write_matching_catalog(inputs.catalog, str(tmp_path / "a")))
+    chunks = RQ.write_matching_catalog(inputs.catalog, str(tmp_path / "b"), chunk=4)
+    assert len(chunks) > 1
+    split = RQ.link_products(inputs.chat_requests, chunks)
+    assert sorted(whole.collect()) == sorted(split.collect())
