@@ -1,4 +1,4 @@
-"""Reference SQL for the deterministic jobs, written independently for DuckDB.
+"""Independent DuckDB statements of what the deterministic jobs return.
 
 Each constant states what a job returns over the raw tables registered as
 views under their own names. The tests run them on DuckDB and compare with
