@@ -722,3 +722,109 @@ FROM (
   FROM (SELECT *, CAST(trunc(round(avg_7 * 7, 6)) AS BIGINT) AS qty FROM snapshot
         WHERE stock_quantity < 0.2 * avg_3))
 """
+
+AUGMENTED_SPARSE_SQL = _PREFIX + """,
+prof AS (
+  SELECT product_id, city_name, count(*) AS days, count(*) FILTER (WHERE units_sold > 0) AS selling,
+    avg(units_sold) FILTER (WHERE units_sold > 0) AS m
+  FROM filled GROUP BY 1, 2
+),
+hashed AS (
+  SELECT f.*, p.m, p.selling > 0 AND p.selling < p.days * 0.10 AS sparse,
+    md5('42|' || f.product_id || '|' || f.city_name || '|' || strftime(f.date, '%Y-%m-%d')) AS h
+  FROM filled f JOIN prof p USING (product_id, city_name)
+),
+ranked AS (
+  SELECT *, CASE WHEN units_sold = 0 THEN row_number() OVER (
+      PARTITION BY product_id, city_name, units_sold = 0 ORDER BY h, date) END AS zr,
+    CAST(('0x' || substr(h, 1, 8))::BIGINT AS DOUBLE) / 4294967296.0 AS v,
+    CASE WHEN isodow(date) IN (6, 7) THEN 0.6 WHEN isodow(date) IN (3, 4, 5) THEN 1.2 ELSE 1.0 END AS f
+  FROM hashed
+)
+SELECT product_id, city_name, date,
+  CASE WHEN sparse AND units_sold = 0 AND zr <= 5
+       THEN greatest(0.0, round_even(m * f::DOUBLE * (0.7 + 0.6 * v), 0)) ELSE units_sold END AS units_sold,
+  coalesce(sparse AND units_sold = 0 AND zr <= 5, false) AS imputed
+FROM ranked
+"""
+
+_FEATURE_BOUNDS = """,
+fb AS (
+  SELECT min(avg_3) AS lo3, max(avg_3) - min(avg_3) AS r3, min(avg_7) AS lo7, max(avg_7) - min(avg_7) AS r7,
+    min(avg_14) AS lo14, max(avg_14) - min(avg_14) AS r14,
+    min(stock_quantity) AS los, max(stock_quantity) - min(stock_quantity) AS rs,
+    min(days_of_stock) AS lod, max(days_of_stock) - min(days_of_stock) AS rd,
+    min(label) AS lol, max(label) - min(label) AS rl
+  FROM src
+),
+scaled AS (
+  SELECT s.product_id, s.city_name, s.date,
+    (s.avg_3 - lo3) / CASE WHEN r3 = 0 THEN 1.0 ELSE r3 END AS avg_3,
+    (s.avg_7 - lo7) / CASE WHEN r7 = 0 THEN 1.0 ELSE r7 END AS avg_7,
+    (s.avg_14 - lo14) / CASE WHEN r14 = 0 THEN 1.0 ELSE r14 END AS avg_14,
+    (s.stock_quantity - los) / CASE WHEN rs = 0 THEN 1.0 ELSE rs END AS stock_quantity,
+    (s.days_of_stock - lod) / CASE WHEN rd = 0 THEN 1.0 ELSE rd END AS days_of_stock,
+    (s.label - lol) / CASE WHEN rl = 0 THEN 1.0 ELSE rl END AS label
+  FROM src s CROSS JOIN fb
+)
+"""
+
+MINMAX_SCALED_SQL = _PREFIX + """,
+src AS (
+  SELECT * EXCLUDE (prev) FROM (
+    SELECT product_id, city_name, date,
+      lag(avg_3) OVER w AS avg_3, lag(avg_7) OVER w AS avg_7, lag(avg_14) OVER w AS avg_14,
+      lag(stock_quantity) OVER w AS stock_quantity, lag(days_of_stock) OVER w AS days_of_stock,
+      units_sold AS label, lag(date) OVER w AS prev
+    FROM panel WINDOW w AS (PARTITION BY product_id, city_name ORDER BY date))
+  WHERE prev IS NOT NULL
+)""" + _FEATURE_BOUNDS + "SELECT * FROM scaled"
+
+SEQUENCE_WINDOWS_SQL = _PREFIX + """,
+src AS (SELECT product_id, city_name, date, avg_3, avg_7, avg_14, stock_quantity, days_of_stock,
+               units_sold AS label FROM panel)""" + _FEATURE_BOUNDS + """
+SELECT product_id, city_name, date, steps, label FROM (
+  SELECT product_id, city_name, date, label,
+    list([avg_3, avg_7, avg_14, stock_quantity, days_of_stock]) OVER (
+      PARTITION BY product_id, city_name ORDER BY date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING) AS steps
+  FROM scaled)
+WHERE len(steps) = 14
+"""
+
+PORTFOLIO_FORECAST_SQL = _PREFIX + """,
+top10 AS (
+  SELECT product_id FROM (
+    SELECT product_id, row_number() OVER (ORDER BY sum(units_sold) DESC, product_id) AS r
+    FROM snapshot GROUP BY product_id) WHERE r <= 10
+),
+leads AS (
+  SELECT product_id, arg_min(city_name, (-total, city_name)) AS city_name
+  FROM (SELECT product_id, city_name, sum(units_sold) AS total FROM daily GROUP BY 1, 2)
+  GROUP BY product_id
+),
+picked AS (SELECT l.product_id, l.city_name FROM leads l JOIN top10 USING (product_id)),
+history AS (SELECT f.product_id, f.city_name, f.date, f.units_sold FROM filled f
+            JOIN picked USING (product_id, city_name))""" + _SEASONAL + """,
+totals AS (SELECT product_id, city_name, sum(yhat) AS forecast FROM shaped GROUP BY 1, 2)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY forecast DESC, product_id) AS INTEGER) AS rank,
+    product_id, city_name, forecast, forecast / 7.0 AS daily_avg, sum(forecast) OVER () AS all_total
+  FROM totals) WHERE rank <= 5
+"""
+
+MANUAL_ORDERS_SQL = _PREFIX + _CATALOG + """,
+q AS (
+  SELECT * FROM (
+    SELECT product_id, sum(CAST(trunc(round(avg_7 * 7, 6)) AS BIGINT)) AS qty
+    FROM snapshot WHERE stock_quantity < 0.2 * avg_3 GROUP BY product_id) WHERE qty > 0
+),
+p AS (
+  SELECT q.product_id, q.qty, CAST(coalesce(c.mrp, 100.00) AS DECIMAL(18, 2)) AS rate
+  FROM q LEFT JOIN catalog c ON c.product_id = q.product_id
+),
+a AS (SELECT *, CAST(qty * rate AS DECIMAL(18, 2)) AS amount FROM p),
+u AS (SELECT *, CAST(amount + CAST(round(amount * 0.18, 2) AS DECIMAL(18, 2)) AS DECIMAL(18, 2)) AS total FROM a),
+v AS (SELECT *, CAST(round(total * 0.01, 2) AS DECIMAL(18, 2)) AS discount FROM u)
+SELECT 'PO-20260201-' || product_id AS po_number, product_id, qty, rate, total AS total_amount, discount,
+  CAST(total - discount AS DECIMAL(18, 2)) AS grand_total FROM v
+"""

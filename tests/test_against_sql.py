@@ -75,6 +75,11 @@ CASES = [
     ("extract_request_fields", E.EXTRACT_REQUEST_FIELDS_SQL),
     ("training_frame", E.TRAINING_FRAME_SQL),
     ("reorder_payloads", E.RESTOCK_PAYLOADS_SQL),
+    ("augment_sparse", E.AUGMENTED_SPARSE_SQL),
+    ("minmax_scale", E.MINMAX_SCALED_SQL),
+    ("sequence_windows", E.SEQUENCE_WINDOWS_SQL),
+    ("portfolio_forecast", E.PORTFOLIO_FORECAST_SQL),
+    ("manual_purchase_orders", E.MANUAL_ORDERS_SQL),
 ]
 
 

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+import pytest
 
 from shelfwise.operators import requests as RQ
 
@@ -73,3 +76,46 @@ def test_products_in_chunks_match_one_piece(spark, mid_dir, tmp_path):
     assert len(chunks) > 1
     split = RQ.link_products(inputs.chat_requests, chunks)
     assert sorted(whole.collect()) == sorted(split.collect())
+
+
+def _brute_force_best(text, intent, products):
+    """Score every product against one text directly from the rules."""
+    if text is None:
+        return None
+    t = text.lower()
+    words = [w for w in t.split() if len(w) > 3]
+    scores = {}
+    for pid, name, clean in products:
+        s = 100 if pid in t else 0
+        if clean is not None:
+            s += 80 if clean in t else 0
+            s += 60 if t in clean else 0
+            name_words = clean.split()
+            s += 20 * sum(1 for w in words if any(w in nw for nw in name_words))
+        scores[pid] = s
+    if intent in ("lstm_train", "lstm_predict"):
+        full = [pid for pid, name, _ in products if name is not None and name.lower() in t]
+        if full:
+            return max(full), scores[max(full)]
+    positive = [(s, pid) for pid, s in scores.items() if s > 0]
+    if not positive:
+        return None
+    top = max(s for s, _ in positive)
+    return min(pid for s, pid in positive if s == top), top
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_products_match_brute_force(spark, folder, tmp_path):
+    from shelfwise.plans.inputs import Inputs
+
+    inputs = Inputs(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
+    paths = RQ.write_matching_catalog(inputs.catalog, str(tmp_path / "cat"))
+    got = {r.request_id: (r.product_id, r.score) for r in RQ.link_products(inputs.chat_requests, paths).collect()}
+    products = [
+        (r.product_id, r.product_name, r.clean_name)
+        for r in RQ.with_clean_names(inputs.catalog).collect()
+    ]
+    intents = {r.request_id: r.intent for r in RQ.tag_intents(inputs.chat_requests).collect()}
+    for r in inputs.chat_requests.collect():
+        want = _brute_force_best(r.text, intents[r.request_id], products)
+        assert got[r.request_id] == (want if want is not None else (None, None)), r.request_id
