@@ -63,3 +63,28 @@ def test_recursive_forecast_steps(spark, small_dir):
     fc = jobs.sequence_forecast(spark, small_dir)
     per_series = fc.groupBy("product_id", "city_name").agg(F.count(F.lit(1)).alias("n"), F.min("step"), F.max("step"))
     assert per_series.where("n != 7").count() == 0
+
+
+def test_recursive_forecast_equals_numpy_recursion(spark):
+    import numpy as np
+
+    # Made-up scaled windows for two series.
+    rng = np.random.default_rng(7)
+    windows = [rng.random((14, 5)) for _ in range(2)]
+    rows = [
+        ("P", f"C{i}", __import__("datetime").date(2025, 3, 1), [list(map(float, r)) for r in w], 30)
+        for i, w in enumerate(windows)
+    ]
+    last = spark.createDataFrame(
+        rows, "product_id string, city_name string, last date, steps array<array<double>>, history_rows bigint"
+    )
+    coefs = rng.normal(size=70).tolist()
+    intercept = 0.3
+    out = M.recursive_forecast(last, coefs, intercept, F.lit(2.0), F.lit(10.0)).orderBy("city_name", "step").collect()
+    for i, w in enumerate(windows):
+        win = w.copy()
+        for step in range(7):
+            p = intercept + float(np.dot(np.array(coefs), win.reshape(-1)))
+            got = out[i * 7 + step]
+            assert got.step == step and got.yhat == pytest.approx(2.0 + 10.0 * p, rel=1e-9)
+            win = np.vstack([win[1:], np.full((1, 5), p)])

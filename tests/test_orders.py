@@ -50,3 +50,22 @@ def test_reorder_payload_keeps_field_order(spark):
         "action", "product_id", "qty", "priority", "reason", "suggested_eta_days", "requested_by",
     ]
     assert payload["reason"] == "stock_quantity 1 < 20% of 3-day avg (7.0)"
+
+
+def test_outbox_rerun_replaces_only_its_run(spark, tmp_path):
+    from shelfwise.sources.outbox import read_outbox, write_outbox
+
+    schema = (
+        "message_id string, po_number string, channel string, recipient string, subject string, "
+        "grand_total decimal(18,2), body string"
+    )
+    path = str(tmp_path / "outbox")
+
+    def msgs(*ids):
+        return spark.createDataFrame([(i, i, "email", None, "s", Decimal("1.00"), "b") for i in ids], schema)
+
+    write_outbox(msgs("a1", "a2"), path, "run-a")
+    write_outbox(msgs("b1"), path, "run-b")
+    write_outbox(msgs("a3"), path, "run-a")
+    got = {(r.run_id, r.message_id) for r in read_outbox(spark, path).collect()}
+    assert got == {("run-a", "a3"), ("run-b", "b1")}
