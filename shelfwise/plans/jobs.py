@@ -26,6 +26,7 @@ from shelfwise.operators import stock as K
 from shelfwise.plans.inputs import Inputs
 from shelfwise.session import input_fingerprint, job_dir, path_exists, store_root
 from shelfwise.sources import catalog as C
+from shelfwise.sources import model_store as MS
 from shelfwise.sources import sales as S
 from shelfwise.sources import stock as ST
 from shelfwise.sources.action_log import action_log_summary as summarize_actions
@@ -529,7 +530,7 @@ def _fit_boosted(spark: SparkSession, base_dir: str):
     key = input_fingerprint(spark, tables)
     path = f"{store_root(spark)}/shelfwise/boosted_model/{key}"
     figures_path = f"{path}-figures"
-    model = M.load_pipeline(path) if path_exists(spark, figures_path) else None
+    model = MS.load_pipeline(path) if path_exists(spark, figures_path) else None
     if model is not None:
         r = spark.read.json(figures_path).first()
         rows = {"train": r["train_rows"], "valid": r["valid_rows"], "test": r["test_rows"]}
@@ -559,7 +560,7 @@ def train_boosted(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def predict_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     frame, _, path = _fit_boosted(spark, base_dir)
-    model = M.load_pipeline(path)
+    model = MS.load_pipeline(path)
     return M.predict(model, frame)
 
 
@@ -684,4 +685,4 @@ def forecast_method_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "KEYS", "P", "R", "K", "Inputs", "job_dir", "C", "S", "ST",
-    "summarize_actions", "annotations", "input_fingerprint", "path_exists", "store_root", "A", "O", "read_outbox", "write_outbox", "AS_OF", "RUN_ID", "FC", "RQ", "ANS", "M"}]
+    "summarize_actions", "annotations", "input_fingerprint", "path_exists", "store_root", "A", "O", "read_outbox", "write_outbox", "AS_OF", "RUN_ID", "FC", "RQ", "ANS", "M", "MS"}]

@@ -127,7 +127,15 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def read_catalog_json(spark: SparkSession, path: str) -> DataFrame:
-    """A product master delivered as a JSON array (or JSON lines), ids as text."""
-    df = spark.read.option("multiLine", "true").option("primitivesAsString", "true").json(path)
-    return prepare_master(df)
+def write_catalog_json(catalog: DataFrame, path: str) -> None:
+    """The product dimension as JSON lines, for tools that read the catalog as JSON."""
+    catalog.write.mode("errorifexists").json(path)
+
+
+def read_catalog_json(spark: SparkSession, path: str, array: bool = False) -> DataFrame:
+    """A product master as JSON lines, or as one JSON array per file
+    (``array=True``); ids and other primitives are read as text, then typed."""
+    reader = spark.read.option("primitivesAsString", "true")
+    if array:
+        reader = reader.option("multiLine", "true")
+    return prepare_master(reader.json(path))
