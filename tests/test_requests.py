@@ -119,3 +119,23 @@ def test_products_match_brute_force(spark, folder, tmp_path):
     for r in inputs.chat_requests.collect():
         want = _brute_force_best(r.text, intents[r.request_id], products)
         assert got[r.request_id] == (want if want is not None else (None, None)), r.request_id
+
+
+def test_every_request_gets_one_answer_or_error(spark, small_dir):
+    import json
+
+    from shelfwise.plans import jobs
+
+    out = jobs.answer_requests(spark, small_dir).collect()
+    requests = jobs.Inputs(spark, small_dir).chat_requests.count()
+    assert len(out) == requests and len({r.request_id for r in out}) == requests
+    errors = {
+        "not_understood", "two_cities_needed", "product_needed", "no_data",
+        "missing_product", "missing_quantity", "unknown_product",
+    }
+    for r in out:
+        assert (r.status == "ok") == (r.error is None)
+        if r.status == "ok":
+            json.loads(r.answer)
+        else:
+            assert r.error in errors and r.answer is None
