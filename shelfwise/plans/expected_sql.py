@@ -828,3 +828,28 @@ v AS (SELECT *, CAST(round(total * 0.01, 2) AS DECIMAL(18, 2)) AS discount FROM
 SELECT 'PO-20260201-' || product_id AS po_number, product_id, qty, rate, total AS total_amount, discount,
   CAST(total - discount AS DECIMAL(18, 2)) AS grand_total FROM v
 """
+
+PURCHASE_ORDERS_SQL = _PREFIX + _CATALOG + """,
+q AS (
+  SELECT * FROM (
+    SELECT product_id, CAST(trunc(round(sum(avg_7) * 7, 6)) AS BIGINT) AS qty
+    FROM snapshot WHERE stock_quantity < 0.2 * avg_3 GROUP BY product_id) WHERE qty > 0
+),
+p AS (
+  SELECT q.product_id, q.qty, CAST(coalesce(c.mrp, 100.00) AS DECIMAL(18, 2)) AS rate,
+    c.product_name, c.hsn_code, c.supplier_id
+  FROM q LEFT JOIN catalog c ON c.product_id = q.product_id
+),
+a AS (SELECT *, CAST(qty * rate AS DECIMAL(18, 2)) AS amount FROM p),
+u AS (SELECT *, CAST(amount + CAST(round(amount * 0.18, 2) AS DECIMAL(18, 2)) AS DECIMAL(18, 2)) AS total FROM a),
+v AS (SELECT *, CAST(round(total * 0.01, 2) AS DECIMAL(18, 2)) AS discount FROM u)
+SELECT 'PO-20260201-' || v.product_id AS po_number, v.product_id, '01-02-2026' AS po_date,
+  DATE '2026-02-08' AS expiry_date, 'HIGH' AS priority,
+  CASE WHEN s.supplier_id IS NOT NULL THEN {'supplier_id': s.supplier_id, 'supplier_name': s.supplier_name,
+    'address': s.address, 'tax_code': s.tax_code, 'contact_email': s.contact_email} END AS supplier,
+  [{'product_code': v.product_id, 'product_name': coalesce(v.product_name, 'Product ' || v.product_id),
+    'hsn_code': coalesce(v.hsn_code, '34019011'), 'quantity': v.qty, 'units': 'units', 'rate': v.rate,
+    'tax': 18, 'amount': v.total}] AS items,
+  v.total AS total_amount, v.discount, CAST(v.total - v.discount AS DECIMAL(18, 2)) AS grand_total
+FROM v LEFT JOIN supplier_terms s ON s.supplier_id = v.supplier_id
+"""

@@ -39,11 +39,11 @@ def _norm(v):
         return None if math.isnan(v) else v
     if isinstance(v, int):
         return float(v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, pd.Timestamp) or hasattr(v, "isoformat"):
         text = str(v)
         return text[:10] if len(text) >= 10 else text
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v
 
 

@@ -80,6 +80,7 @@ CASES = [
     ("sequence_windows", E.SEQUENCE_WINDOWS_SQL),
     ("portfolio_forecast", E.PORTFOLIO_FORECAST_SQL),
     ("manual_purchase_orders", E.MANUAL_ORDERS_SQL),
+    ("purchase_orders", E.PURCHASE_ORDERS_SQL),
 ]
 
 
