@@ -469,8 +469,10 @@ def link_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def link_cities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cities named in each request; the known cities are those of the latest
+    snapshot, which are exactly the cities of the daily totals."""
     inputs = Inputs(spark, base_dir)
-    return RQ.link_cities(inputs.chat_requests, inputs.snapshot)
+    return RQ.link_cities(inputs.chat_requests, inputs.daily)
 
 
 def answer_requests(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -482,7 +484,7 @@ def answer_requests(spark: SparkSession, base_dir: str) -> DataFrame:
         .join(RQ.extract_request_fields(reqs), "request_id")
         .join(RQ.link_products(reqs, _matching_catalog(spark, inputs, base_dir))
               .select("request_id", "product_id"), "request_id")
-        .join(RQ.link_cities(reqs, inputs.snapshot).drop("cities"), "request_id")
+        .join(RQ.link_cities(reqs, inputs.daily).drop("cities"), "request_id")
     )
     return ANS.answer_requests(parsed, inputs.snapshot, inputs.daily, inputs.stock)
 
