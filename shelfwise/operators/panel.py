@@ -247,6 +247,36 @@ def series_profile(filled: DataFrame) -> DataFrame:
     ).withColumn("sparse", sparse)
 
 
+def series_profile_from_daily(daily: DataFrame) -> DataFrame:
+    """``series_profile`` of the filled calendar, without expanding it.
+
+    Every series spans the global range of D days; days without a daily row
+    are zeros, so they add nothing to sums, count as non-selling days, and
+    contribute ``mean ** 2`` each to the squared deviations.
+    """
+    bounds = Bounds.of(daily)
+    series = series_maps(daily).withColumns({"_d": bounds.days().cast("long"), "_hi": bounds.hi})
+    values = F.map_values("units_by_day")
+    d = F.col("_d")
+    total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
+    mean = total / d
+    positives = F.filter(values, lambda v: v > 0)
+    selling = F.size(positives).cast("long")
+    df = series.select(*KEYS, d.alias("days"), selling.alias("selling_days"), mean.alias("mean_units"),
+                       F.when(selling > 0, F.aggregate(positives, F.lit(0.0), lambda a, v: a + v) / selling)
+                       .alias("mean_selling"), F.col("_hi").alias("last_date"), values.alias("_v"))
+    m = F.col("mean_units")
+    observed = F.aggregate(F.col("_v"), F.lit(0.0), lambda acc, v: acc + (v - m) * (v - m))
+    missing = (F.col("days") - F.size("_v")).cast("double") * m * m
+    variance = (observed + missing) / (F.col("days") - 1).cast("double")
+    sparse = (F.col("selling_days") > 0) & (F.col("selling_days") < F.col("days") * F.lit(0.10))
+    return df.select(
+        *KEYS, "days", "selling_days", "mean_units", "mean_selling",
+        F.when(F.col("days") >= 2, F.sqrt(variance)).alias("std_units"),
+        "last_date", sparse.alias("sparse"),
+    )
+
+
 def eligible_series(daily: DataFrame) -> DataFrame:
     """Whether each series has enough rows for reports, sequences and training."""
     bounds = Bounds.of(daily)

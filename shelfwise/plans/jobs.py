@@ -121,7 +121,7 @@ def latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def series_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return P.series_profile(Inputs(spark, base_dir).filled)
+    return P.series_profile_from_daily(Inputs(spark, base_dir).daily)
 
 
 def eligible_series(spark: SparkSession, base_dir: str) -> DataFrame:

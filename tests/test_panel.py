@@ -145,3 +145,15 @@ def test_sparse_augmentation_only_touches_zero_days(spark, mid_dir):
     assert changed.where(F.col("f.units_sold") != 0).count() == 0
     per_series = aug.where("imputed").groupBy("product_id", "city_name").count()
     assert per_series.where(F.col("count") > 5).count() == 0
+
+
+def test_profile_without_calendar_equals_profile_of_calendar(example):
+    _, _, daily, _ = example
+    full = {(r.product_id, r.city_name): r for r in P.series_profile(P.fill_calendar(daily)).collect()}
+    quick = {(r.product_id, r.city_name): r for r in P.series_profile_from_daily(daily).collect()}
+    assert full.keys() == quick.keys()
+    for k, a in full.items():
+        b = quick[k]
+        assert (a.days, a.selling_days, a.last_date, a.sparse) == (b.days, b.selling_days, b.last_date, b.sparse)
+        for f in ("mean_units", "mean_selling", "std_units"):
+            assert (a[f] is None and b[f] is None) or a[f] == pytest.approx(b[f], rel=1e-12)
