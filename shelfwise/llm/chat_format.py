@@ -20,7 +20,9 @@ from itertools import groupby
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 #: Strings that structure a formatted conversation and so never stand in a message as they are.
 CONTROL = ["<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>", "<<ROLE>>", "<</ROLE>>"]
@@ -318,10 +320,7 @@ def format_conversations(conversations: DataFrame, template: str = TEMPLATE) ->
 
     kind = conversations.schema["conv_id"].dataType.simpleString()
     ddl = _FORMATTED.format(kind=kind)
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
-
-    schema = to_arrow_schema(_parse_datatype_string(ddl))
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
     return (
         conversations.select("conv_id", "turn", "role", "text")
         .repartition("conv_id")

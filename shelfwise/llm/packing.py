@@ -36,6 +36,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[int, np.ndarray] = {}
+        self.sizes: dict[str, int] = {}
 
     def _learn(self, words: Words, names: list[int], at: list[int]) -> None:
         new = [(name, i) for name, i in zip(names, at, strict=True) if name not in self.known]
@@ -49,17 +50,21 @@ class WordTokenizer:
             for (name, _), a, b in zip(part, place[:-1].tolist(), place[1:].tolist(), strict=True):
                 self.known[name] = ids[a:b]
 
-    def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row and the number of ids of each text."""
-        words = Words(column, cased=True)
-        if not len(words.hashes):
-            return np.zeros(0, np.uint32), np.zeros(len(words), np.int64)
+    def _table(self, words: Words) -> tuple[list[np.ndarray], np.ndarray]:
+        """The ids of each distinct word, and which of them each word is."""
         names, at, which = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.known) > _CACHED_WORDS:
             self.known.clear()
         names = names.tolist()
         self._learn(words, names, at.tolist())
-        pieces = [self.known[name] for name in names]
+        return [self.known[name] for name in names], which
+
+    def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row and the number of ids of each text."""
+        words = Words(column, cased=True)
+        if not len(words.hashes):
+            return np.zeros(0, np.uint32), np.zeros(len(words), np.int64)
+        pieces, which = self._table(words)
         size = np.array([len(x) for x in pieces])
         table, head = np.concatenate(pieces), np.cumsum(size) - size
         counts = size[which]
@@ -67,6 +72,22 @@ class WordTokenizer:
         ids = table[np.repeat(head[which] - (ends - counts), counts) + np.arange(ends[-1])]
         return ids, np.diff(np.concatenate([[0], ends])[words.first])
 
+    def word_counts(self, words: Words) -> np.ndarray:
+        """The number of ids of each word; the words' names must tell case apart."""
+        pieces, which = self._table(words)
+        return np.array([len(x) for x in pieces], np.int64)[which]
+
+    def count(self, text: str) -> int:
+        """The number of ids of a short text."""
+        if len(self.sizes) > _CACHED_WORDS:
+            self.sizes.clear()
+        total = 0
+        for word in text.split():
+            if word not in self.sizes:
+                self.sizes[word] = len(self.tokenizer.encode(word, add_special_tokens=False).ids)
+            total += self.sizes[word]
+        return total
+
 
 def first_fit_decreasing(sizes: list[int], room: int) -> tuple[list[int], list[int]]:
     """The bin of each piece and its offset there; bins hold ``room``, and no piece is larger.
