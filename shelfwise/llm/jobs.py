@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfwise.llm import contamination, near_duplicates, packing, quality, toxicity
+from shelfwise.llm import contamination, language_model, near_duplicates, packing, quality, sharding, toxicity
 from shelfwise.llm.rows import part_of
 
 #: Scores from here on count as label 1.
@@ -15,6 +15,20 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document, none over 64 MB of text."""
+    sizes = _table(spark, folder, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"))
+    return sharding.assign_shards(sizes, F.col("n_bytes"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to a language model of six in seven of them."""
+    docs = _table(spark, folder, "documents")
+    held = F.coalesce(part_of("doc_id", 7) == 2, F.lit(False))
+    scores = language_model.score_texts(docs, usable=~held)
+    return scores.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are copies or near copies of each other: four-word shingles, 80% of the union shared."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"), shingle_words=4, percent=80)
