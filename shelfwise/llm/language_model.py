@@ -18,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -37,13 +38,28 @@ _BUCKETS = 18
 _LEVELS = 41
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers, compressed byte by byte: their high bytes are mostly alike."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T), 1)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 @dataclass
 class _Block:
-    """Some texts as numbers of their distinct words, each text with an end; ``first`` says where each begins."""
+    """Some texts as numbers of their distinct words, each text with an end; ``first`` says where each begins.
+
+    N-grams are named by ``bits`` of their hash.
+    """
 
     tokens: np.ndarray
     first: np.ndarray
     names: np.ndarray
+    bits: int
 
     def __post_init__(self) -> None:
         """``ngrams``: the distinct n-grams, in order, with n in the lowest bits; ``which``: for n from 1 to 3, that of each word."""
@@ -56,13 +72,13 @@ class _Block:
         two[self.first] = _START
         a = _FACTORS
         names = [word * a[0], word * a[1] + one * a[2], word * a[3] + one * a[4] + two * a[5]]
-        tagged = np.concatenate([mix(x) & ~np.uint64(3) | np.uint64(n + 1) for n, x in enumerate(names)])
+        tagged = np.concatenate([mix(x) >> np.uint64(64 - self.bits) << np.uint64(2) | np.uint64(n + 1) for n, x in enumerate(names)])
         self.ngrams, which = np.unique(tagged, return_inverse=True)
         self.which = which.reshape(3, -1)
 
     @classmethod
-    def of(cls, row: dict) -> _Block:
-        return cls(np.frombuffer(row["tokens"], np.int32), np.frombuffer(row["first"], np.int64), np.frombuffer(row["names"], np.uint64))
+    def of(cls, row: dict, bits: int) -> _Block:
+        return cls(_unpacked(row["tokens"], np.int32), _unpacked(row["first"], np.int64), _unpacked(row["names"], np.uint64), bits)
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,42 +89,41 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             batch = whole.filter(pa.array(role == kind))
             words = Words(batch.column("text"))
             hashes = np.insert(words.hashes, words.first[1:], _END)
-            names, tokens = np.unique(hashes, return_inverse=True)
+            names, tokens, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+            often = np.argsort(-counts, kind="stable")  # frequent words get small numbers, which pack well
+            number = np.empty(len(names), np.int32)
+            number[often] = np.arange(len(names))
             row = {
                 "block": [made],
                 "role": pa.array([kind], pa.int32()),
                 "docs": pa.array([batch.column("doc").to_pylist()], pa.list_(batch.schema.field("doc").type)),
-                "tokens": [tokens.astype(np.int32).tobytes()],
-                "first": [(words.first[:-1] + np.arange(len(words))).astype(np.int64).tobytes()],
-                "names": [names.tobytes()],
+                "tokens": [_packed(number[tokens])],
+                "first": [_packed((words.first[:-1] + np.arange(len(words))).astype(np.int64))],
+                "names": [_packed(names[often])],
                 "size": [len(tokens)],
             }
             made += 1
             yield pa.RecordBatch.from_pydict(row)
 
 
-def _cuts(ngrams: np.ndarray, ranges: int) -> np.ndarray:
-    """Where each range of hashes begins among sorted n-grams, and the end."""
-    return np.searchsorted((ngrams >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64))
-
+def _ask(ranges: int, bits: int):
+    width = np.uint64((4 << bits) // ranges + 1)
 
-def _ask(ranges: int):
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                block = _Block.of(row)
+                block = _Block.of(row, bits)
                 counts = np.bincount(block.which.ravel(), minlength=len(block.ngrams)).astype(np.uint32) if row["role"] else np.zeros(0, np.uint32)
-                cuts = _cuts(block.ngrams, ranges).tolist()
+                cuts = np.searchsorted(block.ngrams, np.arange(ranges + 1, dtype=np.uint64) * width).tolist()
                 parts = [(r, a, b) for r, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
                 yield pa.RecordBatch.from_pydict(
                     {
                         "range": pa.array([r for r, _, _ in parts], pa.int64()),
                         "block": pa.array([row["block"]] * len(parts), pa.int64()),
                         "role": pa.array([row["role"]] * len(parts), pa.int32()),
-                        # differences of sorted hashes, byte by byte: their high bytes are zero and pack well
-                        "ngrams": [np.diff(block.ngrams[a:b], prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes() for _, a, b in parts],
-                        "counts": [counts[a:b].tobytes() for _, a, b in parts],
+                        "ngrams": [_packed(np.diff(block.ngrams[a:b], prepend=np.uint64(0))) for _, a, b in parts],
+                        "counts": [_packed(counts[a:b]) for _, a, b in parts],
                     }
                 )
 
@@ -118,13 +133,13 @@ def _ask(ranges: int):
 def _answer(table: pa.Table) -> pa.Table:
     """Counts over all training blocks, and over those for tuning alone, of what each block asked for."""
     rows = table.to_pylist()
-    ngrams = [np.cumsum(np.ascontiguousarray(np.frombuffer(r["ngrams"], np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64) for r in rows]
+    ngrams = [np.cumsum(_unpacked(r["ngrams"], np.uint64), dtype=np.uint64) for r in rows]
     every, which = np.unique(np.concatenate(ngrams), return_inverse=True)
     parts = np.split(which, np.cumsum([len(n) for n in ngrams])[:-1])
     total, tuning = np.zeros(len(every), np.int64), np.zeros(len(every), np.int64)
     for row, part in zip(rows, parts, strict=True):
         if row["role"]:
-            counts = np.frombuffer(row["counts"], np.uint32)
+            counts = _unpacked(row["counts"], np.uint32)
             total[part] += counts
             if row["role"] == 2:
                 tuning[part] += counts
@@ -133,8 +148,8 @@ def _answer(table: pa.Table) -> pa.Table:
         {
             "block": pa.array([r["block"] for r in rows], pa.int64()),
             "range": pa.array([r["range"] for r in rows], pa.int64()),
-            "total": [total[p].tobytes() for p in parts],
-            "tuning": [tuning[p].tobytes() if r["role"] == 2 else b"" for r, p in zip(rows, parts, strict=True)],
+            "total": [_packed(total[p]) for p in parts],
+            "tuning": [_packed(tuning[p]) if r["role"] == 2 else b"" for r, p in zip(rows, parts, strict=True)],
             "known": pa.array([known] + [0] * (len(rows) - 1), pa.int64()),
         }
     )
@@ -210,16 +225,18 @@ def score_texts(docs: DataFrame, usable: Column, key: str = "doc_id", text: str
         of(F.col("size"), F.col("role") == 2).alias("tuning_tokens"), of(F.size("docs"), F.col("role") == 2).alias("tuning_texts"),
     ).first()
     ranges = 1 + 3 * size["all"] // RANGE_NGRAMS
-    asked = blocks.select("block", "role", "tokens", "first", "names").mapInArrow(_ask(ranges), "range long, block long, role int, ngrams binary, counts binary")
+    # the names grow with the texts, so that two n-grams share one in a few million cases at most
+    bits = min(61, (3 * size["all"]).bit_length() + 22)
+    asked = blocks.select("block", "role", "tokens", "first", "names").mapInArrow(_ask(ranges, bits), "range long, block long, role int, ngrams binary, counts binary")
     answers = stored(asked.groupBy("range").applyInArrow(_answer, "block long, range long, total binary, tuning binary, known long"), "answers")
     known = answers.agg(F.sum("known")).first()[0] or 0
 
     def counts_of(table: pa.Table, column: str) -> np.ndarray:
         rows = sorted(zip(table.column("range").to_pylist(), table.column(column).to_pylist(), strict=True))
-        return np.frombuffer(b"".join(x for _, x in rows), np.int64)
+        return np.concatenate([_unpacked(x, np.int64) for _, x in rows])
 
     def tune(left: pa.Table, right: pa.Table) -> pa.Table:
-        block = _Block.of(left.to_pylist()[0])
+        block = _Block.of(left.to_pylist()[0], bits)
         rest = counts_of(right, "total") - counts_of(right, "tuning")
         cells, counts = _cells(_Estimates.of(block, rest, size["tokens"] - size["tuning_tokens"], size["texts"] - size["tuning_texts"], known))
         return pa.table({"cell": cells, "n": counts})
@@ -234,7 +251,7 @@ def score_texts(docs: DataFrame, usable: Column, key: str = "doc_id", text: str
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         row = left.to_pylist()[0]
-        block, counts = _Block.of(row), counts_of(right, "total")
+        block, counts = _Block.of(row, bits), counts_of(right, "total")
         estimates = _Estimates.of(block, counts, size["tokens"], size["texts"], known)
         own = counts[block.which[0]]
         add = lambda x: np.add.reduceat(x, block.first)
