@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from shelfwise.llm.rows import stored
 from shelfwise.llm.words import Words, mix, slices, stream
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 #: N-grams that one range adds up, about.
 RANGE_NGRAMS = 3_000_000
 #: One in so many training texts is taken away to fit the weights.
