@@ -67,7 +67,7 @@ def _parse(names: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def fingerprints(column: pa.Array) -> list[str]:
     """A fingerprint of each text; null counts as empty, which has an empty one.
 
-    The smallest hashes of the text's distinct phrases, in hexadecimal and in order.
+    The smallest hashes of the text's distinct phrases, in order, as eight hexadecimal digits each.
     """
     data, offsets = text_bytes(column)
     some = np.flatnonzero(np.diff(offsets))
@@ -79,8 +79,7 @@ def fingerprints(column: pa.Array) -> list[str]:
         names, first = _parse(names, first)
     values = (names >> np.uint64(32)).astype(">u4")
     for i, a, b in zip(some.tolist(), first.tolist(), [*first[1:].tolist(), len(values)], strict=True):
-        own = np.unique(values[a:b])[:KEPT].astype(">u4").tobytes().hex()
-        out[i] = " ".join(own[k : k + 8] for k in range(0, len(own), 8))
+        out[i] = np.unique(values[a:b])[:KEPT].astype(">u4").tobytes().hex()
     return out
 
 
@@ -107,7 +106,12 @@ def likeness(a: str, b: str) -> Column:
 
     From 0 to 1; 1 for two empty texts and 0 for an empty and another.
     """
-    x, y = (F.filter(F.split(F.coalesce(c, F.lit("")), " "), lambda v: v != "") for c in (F.col(a), F.col(b)))
+    def names(column: str) -> Column:
+        text = F.coalesce(column, F.lit(""))
+        places = F.filter(F.sequence(F.lit(0), F.lit(KEPT - 1)), lambda i: i * 8 < F.length(text))
+        return F.transform(places, lambda i: F.substring(text, i * 8 + 1, F.lit(8)))
+
+    x, y = names(a), names(b)
     least = F.slice(F.array_sort(F.array_union(x, y)), 1, KEPT)
     both = F.array_intersect(F.array_intersect(least, x), y)
     return F.when(F.size(least) == 0, F.lit(1.0)).otherwise(F.size(both) / F.size(least))

@@ -11,71 +11,106 @@ each sequence.
 from __future__ import annotations
 
 import os
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from shelfwise.llm.words import Words, slices
+from shelfwise.llm.words import NOT_ALNUM, SPACE, Words, slices
 
 SEQUENCE_TOKENS = 4096
 #: Text of one group, about.
 GROUP_BYTES = 16 << 20
 _CACHED_WORDS = 500_000
+_KNOWN_WORDS = 1_500_000
+_ENCODED_WORDS = 300
+
+_ALNUM = ~NOT_ALNUM & (np.arange(256) < 128)
+_PUNCTUATION = NOT_ALNUM & (np.arange(256) > 32) & (np.arange(256) < 127)
+
+
+def _after_alnum(data: np.ndarray) -> np.ndarray:
+    """ASCII punctuation after an ASCII letter or digit: no token reaches over there, except special ones, which have bars."""
+    out = np.zeros(len(data), bool)
+    out[1:] = _PUNCTUATION[data[1:]] & _ALNUM[data[:-1]]
+    bars = np.flatnonzero(data == 124)
+    if len(bars):
+        spaces = np.flatnonzero(SPACE[data])
+        ends = np.append(spaces, len(data))
+        run = np.unique(np.searchsorted(spaces, bars))
+        change = np.zeros(len(data) + 1, np.int8)
+        np.add.at(change, np.append(0, spaces + 1)[run], 1)
+        np.add.at(change, ends[run], -1)
+        out &= np.cumsum(change[:-1]) == 0
+    return out
 
 
 class WordTokenizer:
-    """Token ids of texts for a tokenizer that drops white space, encoding each distinct word once.
+    """Token ids of texts for a tokenizer that ignores case and drops white space, encoding each distinct word once.
 
     Such a tokenizer never joins characters across white space, so the ids of
-    a text are those of its words in a row.
+    a text are those of its words in a row. Punctuation after a word is a
+    word of its own here.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[int, np.ndarray] = {}
         self.sizes: dict[str, int] = {}
-
-    def _learn(self, words: Words, names: list[int], at: list[int]) -> None:
-        new = [(name, i) for name, i in zip(names, at, strict=True) if name not in self.known]
-        for k in range(0, len(new), 4000):
-            part = new[k : k + 4000]
-            texts = [words.data[words.start[i] : words.end[i]].tobytes().decode() for _, i in part]
-            found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-            starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
-            place = np.searchsorted(np.array([a for a, _ in found.offsets], np.int64), starts)
-            ids = np.array(found.ids, np.uint32)
-            for (name, _), a, b in zip(part, place[:-1].tolist(), place[1:].tolist(), strict=True):
-                self.known[name] = ids[a:b]
-
-    def _table(self, words: Words) -> tuple[list[np.ndarray], np.ndarray]:
-        """The ids of each distinct word, and which of them each word is."""
+        self._forget()
+
+    def _forget(self) -> None:
+        """``ids`` holds those of all known words in a row; ``names``, in order, with ``head`` and ``size`` say where."""
+        self.names, self.head, self.size, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _encoded(self, column: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
+        """The words, and where in ``ids`` those of each word begin and how many they are."""
+        if len(self.names) > _KNOWN_WORDS:
+            self._forget()
+        words = Words(column, inner=_after_alnum)
+        bars = np.unique(np.searchsorted(words.start, np.flatnonzero(words.data == 124), side="right") - 1)
+        words.hashes[bars] = words.named(words.start[bars], words.end[bars], cased=True)  # special tokens are in lower case
         names, at, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        names = names.tolist()
-        self._learn(words, names, at.tolist())
-        return [self.known[name] for name in names], which
+        place = np.searchsorted(self.names, names)
+        new = np.ones(len(names), bool)
+        if len(self.names):
+            new = self.names[np.minimum(place, len(self.names) - 1)] != names
+        if new.any():
+            self._learn(names[new], words, at[new])
+            place = np.searchsorted(self.names, names)
+        return words, self.head[place][which], self.size[place][which]
+
+    def _learn(self, names: np.ndarray, words: Words, at: np.ndarray) -> None:
+        ids, sizes, starts, ends = [self.ids], [], words.start[at], words.end[at]
+        for k in range(0, len(at), _ENCODED_WORDS):
+            start, size = starts[k : k + _ENCODED_WORDS], ends[k : k + _ENCODED_WORDS] - starts[k : k + _ENCODED_WORDS] + 1
+            head = np.cumsum(size) - size
+            joined = words.data[np.minimum(np.arange(size.sum()) + np.repeat(start - head, size), len(words.data) - 1)]
+            joined[head + size - 1] = 32
+            found = self.tokenizer.encode(joined.tobytes().decode(), add_special_tokens=False)
+            chars = np.cumsum((joined & 0xC0) != 0x80)[head + size - 1]
+            ids.append(np.array(found.ids, np.uint32))
+            sizes.append(np.diff(np.searchsorted(np.array([a for a, _ in found.offsets], np.int64), chars), prepend=0))
+        size = np.concatenate(sizes)
+        order = np.argsort(every := np.append(self.names, names))
+        self.names = every[order]
+        self.head = np.append(self.head, len(self.ids) + np.cumsum(size) - size)[order]
+        self.size = np.append(self.size, size)[order]
+        self.ids = np.concatenate(ids)
 
     def __call__(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row and the number of ids of each text."""
-        words = Words(column, cased=True)
-        if not len(words.hashes):
-            return np.zeros(0, np.uint32), np.zeros(len(words), np.int64)
-        pieces, which = self._table(words)
-        size = np.array([len(x) for x in pieces])
-        table, head = np.concatenate(pieces), np.cumsum(size) - size
-        counts = size[which]
+        words, head, counts = self._encoded(column)
         ends = np.cumsum(counts)
-        ids = table[np.repeat(head[which] - (ends - counts), counts) + np.arange(ends[-1])]
-        return ids, np.diff(np.concatenate([[0], ends])[words.first])
+        ids = self.ids[np.repeat(head - (ends - counts), counts) + np.arange(ends[-1] if len(ends) else 0)]
+        return ids, np.diff(np.append(0, ends)[words.first])
 
-    def word_counts(self, words: Words) -> np.ndarray:
-        """The number of ids of each word; the words' names must tell case apart."""
-        pieces, which = self._table(words)
-        return np.array([len(x) for x in pieces], np.int64)[which]
+    def ids_before(self, column: pa.Array, at: np.ndarray) -> np.ndarray:
+        """The number of ids before each byte in ``at``, over all texts in a row; words start or end there."""
+        words, _, counts = self._encoded(column)
+        return np.append(0, np.cumsum(counts))[np.searchsorted(words.start, at)]
 
     def count(self, text: str) -> int:
         """The number of ids of a short text."""
@@ -89,6 +124,12 @@ class WordTokenizer:
         return total
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a process, which so knows the words of those before."""
+    return WordTokenizer(path)
+
+
 def first_fit_decreasing(sizes: list[int], room: int) -> tuple[list[int], list[int]]:
     """The bin of each piece and its offset there; bins hold ``room``, and no piece is larger.
 
@@ -128,15 +169,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, tokens: int = S
     """
     size = docs.select(F.sum(F.octet_length(text)).alias("n")).first()["n"] or 0
     groups = max(1, -(-size // group_bytes))
-    made: dict[str, WordTokenizer] = {}
 
     def pack(group: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        if tokenizer not in made:
-            made[tokenizer] = WordTokenizer(tokenizer)
+        encode = word_tokenizer(tokenizer)
         rows: dict[str, list] = {name: [] for name in ("doc", "start", "length", "ids", "doc_tokens")}
         at = 0
         for batch in slices(iter(table.to_batches()), "text"):
-            ids, counts = made[tokenizer](batch.column("text"))
+            ids, counts = encode(batch.column("text"))
             begin = 0
             for doc, n in enumerate(counts.tolist(), at):
                 own = np.append(ids[begin : begin + n], np.uint32(end_id)).astype("<u4")

@@ -26,7 +26,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     the files rather than computing the rows again.
     """
     path = f"{store_root(df.sparkSession)}/shelfwise/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

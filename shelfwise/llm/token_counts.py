@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, IntegerType, LongType, StringType, StructType
 
-from shelfwise.llm.packing import WordTokenizer
+from shelfwise.llm.packing import word_tokenizer
 from shelfwise.llm.words import Words, slices
 
 #: Words of a new segment.
@@ -97,17 +97,15 @@ def count_tokens(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFra
     kept, schema = _with(docs, _COUNTED)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordTokenizer(tokenizer)
+        encode = word_tokenizer(tokenizer)
         for batch in slices(batches, text):
-            words = Words(batch.column(text), cased=True)
-            ends = np.append(0, np.cumsum(encode.word_counts(words)))
-            starts_char = np.append(0, np.cumsum((words.data & 0xC0) != 0x80))
-            chars, tokens = [], []
+            words = Words(batch.column(text))
+            before = np.append(0, np.cumsum((words.data & 0xC0) != 0x80))
+            places = []
             for i, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True)):
-                cuts = np.arange(a + SEGMENT_WORDS, b, SEGMENT_WORDS)
-                places = np.concatenate([words.offsets[i : i + 1], words.start[cuts], words.offsets[i + 1 : i + 2]])
-                chars.append(np.diff(starts_char[places]))
-                tokens.append(np.diff(ends[np.concatenate([[a], cuts, [b]])]))
+                places.append(np.concatenate([words.offsets[i : i + 1], words.start[a + SEGMENT_WORDS : b : SEGMENT_WORDS], words.offsets[i + 1 : i + 2]]))
+            ids = np.split(encode.ids_before(batch.column(text), np.concatenate(places)), np.cumsum([len(p) for p in places])[:-1])
+            chars, tokens = [np.diff(before[p]) for p in places], [np.diff(x) for x in ids]
             sums = pa.array([int(t.sum()) for t in tokens], pa.int64())
             yield pa.RecordBatch.from_arrays([*batch.columns, sums, _lists(chars), _lists(tokens)], names=schema.names)
 
@@ -131,7 +129,7 @@ def apply_edits(counted: DataFrame, tokenizer: str, edits: str = "edits", text:
     others = kept.columns
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordTokenizer(tokenizer)
+        encode = word_tokenizer(tokenizer)
         for batch in slices(batches, text):
             texts, total, chars, tokens, encoded = [], [], [], [], []
             for old, c, t, changes in zip(*(batch.column(x).to_pylist() for x in (text, "segment_chars", "segment_tokens", edits)), strict=True):

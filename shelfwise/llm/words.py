@@ -9,7 +9,7 @@ probability of about 2**-64.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -80,10 +80,10 @@ class Words:
 
     ``start`` and ``end`` are byte offsets into ``data``; ``breaks`` says which
     bytes part words. With ``cased``, words that differ in case have different
-    names.
+    names. ``inner`` may name bytes at which a new word starts without a break.
     """
 
-    def __init__(self, column: pa.Array, breaks: np.ndarray = SPACE, cased: bool = False):
+    def __init__(self, column: pa.Array, breaks: np.ndarray = SPACE, cased: bool = False, inner: Callable[[np.ndarray], np.ndarray] | None = None):
         self.data, self.offsets = text_bytes(column)
         n = len(self.data)
         solid = np.zeros(n + 1, bool)
@@ -92,10 +92,12 @@ class Words:
         edge[self.offsets] = True
         opens = solid.copy()
         opens[1:] &= ~solid[:-1] | edge[1:]
-        closes = solid[:-1] & (~solid[1:] | edge[1:])
+        if inner:
+            opens[:n] |= solid[:n] & inner(self.data)
+        closes = solid[:-1] & (~solid[1:] | opens[1:])
         self.start, self.end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
         self.first = np.searchsorted(self.start, self.offsets)
-        self.hashes = self._hash(_BYTE_VALUES if cased else _BYTE_VALUES[LOWER])
+        self.hashes = self.named(self.start, self.end, cased)
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -104,19 +106,21 @@ class Words:
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
 
-    def _hash(self, values: np.ndarray) -> np.ndarray:
-        out = np.empty(len(self.start), np.uint64)
+    def named(self, start: np.ndarray, end: np.ndarray, cased: bool) -> np.ndarray:
+        """Hashes of the bytes from each ``start`` to its ``end``."""
+        values = _BYTE_VALUES if cased else _BYTE_VALUES[LOWER]
+        out = np.empty(len(start), np.uint64)
         places = _PLACE_VALUES
-        if len(out) and (longest := int((self.end - self.start).max())) > len(places):
+        if len(out) and (longest := int((end - start).max())) > len(places):
             places = stream(longest, 23) | np.uint64(1)
         i = 0
         while i < len(out):
-            a = self.start[i]
-            j = max(i + 1, int(np.searchsorted(self.end, a + _STEP_BYTES, side="right")))
-            lengths = self.end[i:j] - self.start[i:j]
+            a = start[i]
+            j = max(i + 1, int(np.searchsorted(end, a + _STEP_BYTES, side="right")))
+            lengths = end[i:j] - start[i:j]
             heads = np.cumsum(lengths) - lengths
             place = np.arange(lengths.sum()) - np.repeat(heads, lengths)
-            at = place + np.repeat(self.start[i:j], lengths)
+            at = place + np.repeat(start[i:j], lengths)
             out[i:j] = np.add.reduceat(values[self.data[at]] * places[place], heads)
             i = j
         return mix(out)
