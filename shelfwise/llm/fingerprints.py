@@ -13,8 +13,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise.llm.words import mix, slices, stream, text_bytes
@@ -101,17 +102,17 @@ def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     return kept.mapInArrow(add, schema)
 
 
-def likeness(a: str, b: str) -> Column:
+@F.pandas_udf("double")
+def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """The estimated share of phrases, among those of either text, that two fingerprint columns have in common.
 
-    From 0 to 1; 1 for two empty texts and 0 for an empty and another.
+    From 0 to 1; 1 for two empty texts and 0 for an empty and another. A null
+    fingerprint counts as an empty one.
     """
-    def names(column: str) -> Column:
-        text = F.coalesce(column, F.lit(""))
-        places = F.filter(F.sequence(F.lit(0), F.lit(KEPT - 1)), lambda i: i * 8 < F.length(text))
-        return F.transform(places, lambda i: F.substring(text, i * 8 + 1, F.lit(8)))
-
-    x, y = names(a), names(b)
-    least = F.slice(F.array_sort(F.array_union(x, y)), 1, KEPT)
-    both = F.array_intersect(F.array_intersect(least, x), y)
-    return F.when(F.size(least) == 0, F.lit(1.0)).otherwise(F.size(both) / F.size(least))
+
+    def compare(x: str | None, y: str | None) -> float:
+        one, other = ({text[i : i + 8] for i in range(0, len(text), 8)} for text in (x or "", y or ""))
+        least = sorted(one | other)[:KEPT]
+        return len(one.intersection(least) & other) / len(least) if least else 1.0
+
+    return pd.Series(list(map(compare, a, b)), dtype="float64")
