@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from shelfwise.llm.words import mix, slices, stream, text_bytes
 
@@ -102,7 +102,7 @@ def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     return kept.mapInArrow(add, schema)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """The estimated share of phrases, among those of either text, that two fingerprint columns have in common.
 
