@@ -28,13 +28,16 @@ FORECAST_COLUMNS = ["product_id", "city_name", "step", "ds", "yhat", "yhat_lower
 Z80 = 1.2816
 
 
-def history(daily: DataFrame, days: int | None = None, end_offset: int = 0) -> DataFrame:
+def history(
+    daily: DataFrame, days: int | None = None, end_offset: int = 0, bounds: Bounds | None = None
+) -> DataFrame:
     """The filled rows each forecast learns from.
 
     ``days`` keeps the last ``days`` of the range; ``end_offset`` drops that
-    many days from its end (to hold them out for scoring).
+    many days from its end (to hold them out for scoring). ``bounds`` is the
+    date range of all series, for a ``daily`` that has only some of them.
     """
-    bounds = Bounds.of(daily)
+    bounds = bounds or Bounds.of(daily)
     end = F.date_sub(bounds.hi, end_offset) if end_offset else bounds.hi
     start = bounds.lo if days is None else F.greatest(bounds.lo, F.date_sub(end, days - 1))
     return expand(series_maps(daily), start, end).select(*KEYS, "date", "units_sold")
@@ -276,7 +279,7 @@ def product_forecast(daily: DataFrame, max_cities: int = 5, min_rows: int = 7, h
     w = Window.partitionBy("product_id").orderBy("city_name")
     first = series.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= max_cities)
     picked = daily.join(first.select(*KEYS), KEYS, "left_semi")
-    hist = history(picked)
+    hist = history(picked, bounds=Bounds.of(daily))
     stats_rows = hist.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_rows"))
     fc = demand_forecast(hist, horizon)
     totals = fc.groupBy(*KEYS).agg(F.sum("yhat").alias("total"))
@@ -293,7 +296,7 @@ def portfolio_forecast(
     """
     chosen = top.select("product_id").join(leads.select(*KEYS), "product_id", "inner")
     picked = daily.join(chosen, KEYS, "left_semi")
-    hist = history(picked)
+    hist = history(picked, bounds=Bounds.of(daily))
     rows = hist.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("_rows"))
     fc = demand_forecast(hist, horizon).join(rows.where(F.col("_rows") >= min_rows), KEYS, "left_semi")
     totals = fc.groupBy(*KEYS).agg(F.sum("yhat").alias("forecast"))

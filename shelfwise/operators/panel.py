@@ -77,21 +77,39 @@ def _units_on(day: Column) -> Column:
 
 
 def expand(series: DataFrame, start: Column, end: Column, extra: list[str] | None = None) -> DataFrame:
-    """Rows for every day from ``start`` to ``end`` of every series."""
+    """Rows for every day from ``start`` to ``end`` of every series; none if the range is empty.
+
+    The days with sales are put in order once, and each brings the zero days
+    up to the next one, so the work grows with the number of days.
+    """
     extra = extra or []
     # Bounds may be scalar subqueries, which higher-order functions cannot
     # hold; they become plain columns first.
     series = series.withColumns({"_start": start, "_end": end})
-    days = F.sequence(F.col("_start"), F.col("_end"))
-    rows = F.transform(
-        days,
-        lambda d: F.struct(
-            d.alias("date"),
-            _units_on(d).alias("units_sold"),
-            F.try_element_at(F.col("units_by_day"), d).isNull().alias("filled"),
-        ),
+    sold = F.filter(
+        F.array_sort(F.map_entries("units_by_day")),
+        lambda e: (e["key"] >= F.col("_start")) & (e["key"] <= F.col("_end")),
     )
-    return series.select(*KEYS, *extra, F.inline(rows))
+    series = series.withColumn("_sold", sold)
+    begin = F.struct(F.col("_start").alias("key"), F.lit(None).cast("double").alias("value"))
+    ends = F.concat(F.transform("_sold", lambda e: e["key"]), F.array(F.date_add("_end", 1)))
+    spans = F.arrays_zip(F.concat(F.array(begin), F.col("_sold")).alias("from"), ends.alias("until"))
+
+    def days(span: Column) -> Column:
+        first, until = span["from"]["key"], span["until"]
+        dates = F.when(until > first, F.sequence(first, F.date_sub(until, 1))).otherwise(F.array().cast("array<date>"))
+        units = F.coalesce(span["from"]["value"], F.lit(0.0))
+        real = span["from"]["value"].isNotNull()
+        return F.transform(
+            dates,
+            lambda d: F.struct(
+                d.alias("date"),
+                F.when(d == first, units).otherwise(F.lit(0.0)).alias("units_sold"),
+                (~(real & (d == first))).alias("filled"),
+            ),
+        )
+
+    return series.withColumn("_spans", spans).select(*KEYS, *extra, F.inline(F.flatten(F.transform("_spans", days))))
 
 
 def fill_calendar(daily: DataFrame, bounds: Bounds | None = None) -> DataFrame:
@@ -155,28 +173,29 @@ def demand_panel(
     return panel.select(*PANEL_COLUMNS)
 
 
-def _trailing_mean(n: int, lo: Column, hi: Column) -> Column:
-    days = F.sequence(F.greatest(lo, F.date_sub(hi, n - 1)), hi)
-    total = F.aggregate(days, F.lit(0.0), lambda acc, d: acc + _units_on(d))
-    return total / F.size(days)
+def _units_since(last: Column, days: int) -> Column:
+    return F.sum(F.when(F.col("date") > F.date_sub(last, days), F.col("units_sold")).otherwise(F.lit(0.0)))
 
 
 def latest_snapshot(daily: DataFrame, stock: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """The last panel row of every series, computed without the full calendar.
 
     Every series spans the global range, so its last row is the global last
-    day; its trailing means read at most 14 map entries.
+    day, and its trailing means are sums over the last days, which combine
+    before the shuffle.
     """
     bounds = Bounds.of(daily)
-    series = attach_stock(series_maps(daily), stock).withColumns(
-        {"_lo": bounds.lo, "_hi": bounds.hi}
+    hi = F.col("_hi")
+    sums = (
+        daily.withColumns({"_days": bounds.days(), "_hi": bounds.hi})
+        .groupBy(*KEYS, "_days", "_hi")
+        .agg(*[_units_since(hi, n).alias(f"_sum_{n}") for n in (1, *settings.spans)])
     )
-    lo, hi = F.col("_lo"), F.col("_hi")
-    snap = series.select(
+    snap = attach_stock(sums, stock).select(
         *KEYS,
         hi.alias("date"),
-        _units_on(hi).alias("units_sold"),
-        *[_trailing_mean(n, lo, hi).alias(f"avg_{n}") for n in settings.spans],
+        F.col("_sum_1").alias("units_sold"),
+        *[(F.col(f"_sum_{n}") / F.least(F.lit(n), "_days")).alias(f"avg_{n}") for n in settings.spans],
         "stock_quantity",
     )
     return snap.withColumn("days_of_stock", days_of_stock(settings)).select(*PANEL_COLUMNS)

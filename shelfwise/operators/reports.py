@@ -15,10 +15,6 @@ from shelfwise.functions.columns import KEYS, bround, stock_status, whole
 from shelfwise.operators.panel import Bounds
 from shelfwise.settings import DEFAULT, Settings
 
-# Cities compared pairwise are the distinct cities of one snapshot; their number is
-# checked against this bound before the pairs are formed on one broadcast side.
-MAX_COMPARED_CITIES = 20_000
-
 
 def _ranked(df: DataFrame, order: list, n: int) -> DataFrame:
     top = df.orderBy(*order).limit(n)
@@ -56,24 +52,16 @@ def city_totals(snapshot: DataFrame) -> DataFrame:
     return snapshot.groupBy("city_name").agg(whole(F.sum("units_sold")).alias("total"))
 
 
-def compare_cities(snapshot: DataFrame, max_cities: int = MAX_COMPARED_CITIES) -> DataFrame:
+def compare_cities(snapshot: DataFrame) -> DataFrame:
     """Every unordered pair of cities: totals, winner, gap and gap percent.
 
-    The result has one row per pair, so its size is quadratic in the number
-    of cities by definition. The city side is one row per city; its count is
-    checked before it is broadcast to form the pairs.
+    The result has one row per pair, so it grows with the square of the
+    number of cities; Spark chooses how to form the pairs by their number.
     """
-    # One row per city: small, so it is kept in memory for the check and the pairs.
-    totals = city_totals(snapshot).cache()
-    n_cities = totals.count()
-    if n_cities > max_cities:
-        raise ValueError(
-            f"{n_cities} cities would give {n_cities * (n_cities - 1) // 2} pairs; "
-            "compare a chosen list of pairs with compare_city_pairs instead"
-        )
+    totals = city_totals(snapshot)
     a = totals.select(F.col("city_name").alias("city_1"), F.col("total").alias("sales_1"))
     b = totals.select(F.col("city_name").alias("city_2"), F.col("total").alias("sales_2"))
-    pairs = a.join(F.broadcast(b), F.col("city_1") < F.col("city_2"), "inner")
+    pairs = a.join(b, F.col("city_1") < F.col("city_2"), "inner")
     return _pair_outcome(pairs)
 
 

@@ -18,8 +18,8 @@ from shelfwise.session import ensure_checkpoint_dir
 class Inputs:
     """Raw tables of ``base_dir`` and the lazy frames derived from them.
 
-    Nothing here runs a Spark job; each property is a plan that Catalyst
-    optimises together with whatever the caller builds on top.
+    Each property is a plan that Catalyst optimises together with whatever the
+    caller builds on top; only ``daily`` runs a job, for its checkpoint.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str):
@@ -31,23 +31,8 @@ class Inputs:
 
     @cached_property
     def sales_log(self) -> DataFrame:
-        """The raw sales lines, spread over the cores when they arrive in too
-        few input splits.
-
-        Parsing and classifying lines is the costliest step per row. A large
-        load arrives as many files and so as many scan tasks; a single small
-        file with one or two row groups would leave most cores idle, so only
-        then are its rows spread before parsing.
-        """
-        df = self.raw("sales_log")
-        cores = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            # Hash on the record key: deterministic on retry, and the
-            # deduplication downstream reuses this partitioning instead of
-            # shuffling again. Only small inputs (fewer splits than cores)
-            # take this path, so no key can pile up on one task.
-            df = df.repartition(cores, "source_file", "line_no")
-        return df
+        """The raw sales lines."""
+        return self.raw("sales_log")
 
     @cached_property
     def stock_levels(self) -> DataFrame:

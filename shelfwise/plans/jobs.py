@@ -339,17 +339,12 @@ def order_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _raise_run(spark: SparkSession, base_dir: str, quantities_of, job: str) -> str:
-    """Build orders and write them to the outbox partition of the run, twice.
-
-    The second write is a rerun of the same run id; it must replace the
-    partition, leaving one copy of every message.
-    """
+    """Build orders and write them to the outbox partition of the run."""
     inputs = Inputs(spark, base_dir)
     orders = _orders(inputs, quantities_of(inputs))
     path = job_dir(spark, job, base_dir)
     messages = O.outbox_messages(orders, RUN_ID)
     write_outbox(messages, path, RUN_ID)
-    write_outbox(messages, path, RUN_ID)
     return path
 
 
@@ -520,44 +515,40 @@ def minmax_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.scale(frame, bounds, M.SCALED).select(*KEYS, "date", *M.SCALED)
 
 
-def _fit_boosted(spark: SparkSession, base_dir: str):
-    """Fit (or reuse) the boosted model of these exact inputs.
+_FIGURES = "trees int, train_rows bigint, valid_rows bigint, test_rows bigint, valid_mae double, test_mae double"
+
+
+def _fit_boosted(spark: SparkSession, base_dir: str, reuse: bool = True):
+    """The boosted model of these exact inputs: with ``reuse`` the last one fitted, if any.
 
-    The model and its figures are stored under a digest of the input files,
-    so the training, prediction, importance and evaluation jobs over the same
-    inputs share one fit; changed inputs get a new one.
+    Every model is saved in a folder of its own, and the record that names it
+    is written last, so an interrupted save is never found. Records lie under
+    a digest of the input files; changed inputs get a new model.
     """
     frame = _stored_frame(spark, base_dir)
     tables = [f"{base_dir.rstrip('/')}/{t}.parquet" for t in ("sales_log", "stock_levels")]
-    key = input_fingerprint(spark, tables)
-    path = f"{store_root(spark)}/shelfwise/boosted_model/{key}"
-    figures_path = f"{path}-figures"
-    model = MS.load_pipeline(path) if path_exists(spark, figures_path) else None
-    if model is not None:
-        r = spark.read.json(figures_path).first()
+    records = f"{store_root(spark)}/shelfwise/boosted_models/{input_fingerprint(spark, tables)}"
+    if reuse and path_exists(spark, f"{records}/_SUCCESS"):
+        r = spark.read.schema(f"{_FIGURES}, path string, fitted_at timestamp").json(records).orderBy(F.desc("fitted_at")).first()
         rows = {"train": r["train_rows"], "valid": r["valid_rows"], "test": r["test_rows"]}
-        fit = M.BoostedFit(model, r["trees"], r["valid_mae"], r["test_mae"], rows)
-        return frame, fit, path
+        return frame, M.BoostedFit(MS.load_pipeline(r["path"]), r["trees"], r["valid_mae"], r["test_mae"], rows), r["path"]
     fit = M.fit_boosted(frame)
+    path = job_dir(spark, "boosted_model", base_dir)
     fit.model.save(path)
-    figures = (fit.trees, fit.rows.get("train", 0), fit.rows.get("valid", 0), fit.rows.get("test", 0),
-               float(fit.valid_mae), float(fit.test_mae))
-    spark.createDataFrame(
-        [figures],
-        "trees int, train_rows bigint, valid_rows bigint, test_rows bigint, valid_mae double, test_mae double",
-    ).coalesce(1).write.json(figures_path)
+    record = spark.createDataFrame([_figures(fit)], _FIGURES).withColumns({"path": F.lit(path), "fitted_at": F.current_timestamp()})
+    record.coalesce(1).write.mode("append").json(records)
     return frame, fit, path
 
 
+def _figures(fit: M.BoostedFit) -> tuple:
+    counts = (fit.rows.get(part, 0) for part in ("train", "valid", "test"))
+    return fit.trees, *counts, float(fit.valid_mae), float(fit.test_mae)
+
+
 def train_boosted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit boosted trees with early stopping on validation MAE; store the model."""
-    _, fit, _ = _fit_boosted(spark, base_dir)
-    row = (fit.trees, fit.rows.get("train", 0), fit.rows.get("valid", 0), fit.rows.get("test", 0),
-           float(fit.valid_mae), float(fit.test_mae))
-    return spark.createDataFrame(
-        [row],
-        "trees int, train_rows bigint, valid_rows bigint, test_rows bigint, valid_mae double, test_mae double",
-    )
+    _, fit, _ = _fit_boosted(spark, base_dir, reuse=False)
+    return spark.createDataFrame([_figures(fit)], _FIGURES)
 
 
 def predict_demand(spark: SparkSession, base_dir: str) -> DataFrame:

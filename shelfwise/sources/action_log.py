@@ -27,7 +27,9 @@ def _whole_number(text):
 
 
 def parse_action_records(action_records: DataFrame) -> DataFrame:
-    parsed = F.from_json(F.col("payload"), "map<string,string>")
+    # Read as a list, a payload with anything after its object is malformed or has two items.
+    listed = F.from_json(F.concat(F.lit("["), "payload", F.lit("]")), "array<map<string,string>>")
+    parsed = F.when(F.size(listed) == 1, listed[0])
     fields = action_records.select("record_id", "logged_at", parsed.alias("m"))
     valid = F.col("m").isNotNull()
 

@@ -1,11 +1,13 @@
 """The outbox: messages handed to mail or ordering systems, one partition per run.
 
-Writing a run replaces only that run's partition (dynamic partition
-overwrite), so rerunning a run is idempotent and other runs stay untouched.
+Writing a run replaces only that run's partition, also when the rerun has no
+messages, so rerunning a run is idempotent and other runs stay untouched.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,17 +25,14 @@ OUTBOX_COLUMNS = [
 
 def write_outbox(messages: DataFrame, path: str, run_id: str) -> None:
     """Write ``messages`` as the partition of ``run_id``, replacing it if present."""
-    out = messages.withColumn("run_id", F.lit(run_id)).select(*OUTBOX_COLUMNS)
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_id")
-        .parquet(path)
-    )
+    if not re.fullmatch(r"[\w.-]+", run_id):
+        raise ValueError(f"a run id has only letters, digits, dots, dashes and underscores: {run_id!r}")
+    columns = [c for c in OUTBOX_COLUMNS if c != "run_id"]
+    messages.select(*columns).write.mode("overwrite").parquet(f"{path}/run_id={run_id}")
 
 
 def read_outbox(spark: SparkSession, path: str, run_id: str | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
+    df = spark.read.parquet(path).withColumn("run_id", F.col("run_id").cast("string"))
     if run_id is not None:
         df = df.where(F.col("run_id") == run_id)
     return df.select(*OUTBOX_COLUMNS)

@@ -61,6 +61,7 @@ class SalesStreamTables:
         self.rejects = f"{self.root}/rejects"
         self.daily = f"{self.root}/daily"
         self.alerts = f"{self.root}/alerts"
+        self.alerted = f"{self.root}/alerted"
         self.series = f"{self.root}/series"
 
     def read_clean(self, spark: SparkSession) -> DataFrame:
@@ -73,7 +74,7 @@ class SalesStreamTables:
         """The latest version of every sale date."""
         versions = spark.read.parquet(self.daily)
         latest = versions.groupBy("date").agg(F.max("batch_id").alias("batch_id"))
-        return versions.join(F.broadcast(latest), ["date", "batch_id"]).select(
+        return versions.join(latest, ["date", "batch_id"]).select(
             *KEYS, "date", "units_sold", "lines"
         )
 
@@ -82,8 +83,9 @@ class SalesStreamTables:
         return spark.read.parquet(self.series).groupBy(*KEYS).agg(F.min("first").alias("first"))
 
     def read_alerts(self, spark: SparkSession) -> DataFrame:
+        """The alerts of the last batch, which may have none."""
         versions = spark.read.parquet(self.alerts)
-        last = versions.select(F.max("batch_id")).scalar()
+        last = spark.read.parquet(self.alerted).select(F.max("batch_id")).scalar()
         return versions.where(F.col("batch_id") == last).select(
             *KEYS, "date", "avg_3", "avg_7", "stock_quantity"
         )
@@ -102,6 +104,11 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str, part: str) -> N
     new.write.mode("append").partitionBy(part).parquet(path)
 
 
+def _put_batch(rows: DataFrame, path: str, batch_id: int, *parts: str) -> None:
+    """Write a batch's rows as its own partition, so a batch that runs again replaces what it wrote."""
+    rows.write.mode("overwrite").partitionBy(*parts).parquet(f"{path}/batch_id={batch_id}")
+
+
 def apply_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -134,19 +141,14 @@ def apply_batch(
         daily = stored.groupBy(*KEYS, "date").agg(
             F.sum("units_sold").alias("units_sold"), F.count(F.lit(1)).alias("lines")
         )
-        daily.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(
-            "batch_id", "date"
-        ).parquet(tables.daily)
+        _put_batch(daily, tables.daily, batch_id, "date")
         firsts = daily.groupBy(*KEYS).agg(F.min("date").alias("first"))
-        firsts.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(
-            "batch_id"
-        ).parquet(tables.series)
+        _put_batch(firsts, tables.series, batch_id)
     if stock is not None and _exists(spark, tables.daily):
         snap = P.latest_snapshot(_snapshot_input(spark, tables), stock)
         alerts = K.urgent_stock(snap).select(*KEYS, "date", "avg_3", "avg_7", "stock_quantity")
-        alerts.withColumn("batch_id", F.lit(batch_id)).write.mode("append").partitionBy(
-            "batch_id"
-        ).parquet(tables.alerts)
+        _put_batch(alerts, tables.alerts, batch_id)
+        _put_batch(spark.range(1), tables.alerted, batch_id)
 
 
 def _snapshot_input(spark: SparkSession, tables: SalesStreamTables) -> DataFrame:
