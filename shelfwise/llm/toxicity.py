@@ -71,6 +71,15 @@ def _noisy_or(z: np.ndarray, doc: np.ndarray, texts: int) -> np.ndarray:
     return np.bincount(doc, weights=np.logaddexp(0, z), minlength=texts)
 
 
+def _gathered(to: np.ndarray, size: int, values: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """Sums of ``values[of]`` by ``to``, a million pairs at a time to save memory."""
+    total = np.zeros(size)
+    for i in range(0, len(to), 1 << 20):
+        part = slice(i, i + (1 << 20))
+        total += np.bincount(to[part], weights=values[of[part]], minlength=size)
+    return total
+
+
 @dataclass
 class ToxicityModel:
     weights: np.ndarray
@@ -109,22 +118,32 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
         key = np.unique(np.concatenate([s.astype(np.int64) << BITS | c for s, c in found.columns()]))
         per_doc = np.unique(found.doc[key >> BITS].astype(np.int64) << BITS | key & ((1 << BITS) - 1))
         seen += np.bincount(per_doc & ((1 << BITS) - 1), minlength=1 << BITS).astype(np.int32)
-        keys.append(key + (sum(map(len, doc)) << BITS))
-        doc.append(found.doc + at)
+        keys.append(key)
+        doc.append((found.doc + at).astype(np.int32))
         at += batch.num_rows
-    doc, key = np.concatenate(doc), np.concatenate(keys)
-    column = (key & ((1 << BITS) - 1)).astype(np.int32)
-    kept = seen[column] >= LEAST_DOCUMENTS
-    names, column = np.unique(column[kept], return_inverse=True)
-    sentence, column = (key[kept] >> BITS).astype(np.int32), column.astype(np.int32)
+    del texts, batch, found, key, per_doc
+    # sentences and columns are numbered slice by slice, so the machine never holds both forms of all of them
+    names = np.flatnonzero(seen >= LEAST_DOCUMENTS)
+    number = np.zeros(1 << BITS, np.int32)
+    number[names] = np.arange(len(names))
+    pairs, before = [], 0
+    for own in doc:
+        key = keys.pop(0)
+        kept = seen[key & ((1 << BITS) - 1)] >= LEAST_DOCUMENTS
+        key = key[kept]
+        pairs.append(np.stack([(key >> BITS) + before, number[key & ((1 << BITS) - 1)]]).astype(np.int32))
+        before += len(own)
+    doc = np.concatenate(doc)
+    sentence, column = np.concatenate(pairs, axis=1)
+    del pairs, key, kept
     w, g2 = np.zeros(len(names)), np.full(len(names), 1e-8)
     bias, bias2 = model.bias, 1e-8
     for epoch in range(EPOCHS):  # AdaGrad on the likelihood of the labels; small weights shrink to zero
-        z = bias + np.bincount(sentence, weights=w[column], minlength=len(doc))
+        z = bias + _gathered(sentence, len(doc), w, column)
         total = _noisy_or(z, doc, n)
         slope = np.where(y == 1, np.minimum(np.exp(-total) / np.maximum(-np.expm1(-total), 1e-9), 50), -1.0)
         pull = slope[doc] / (1 + np.exp(-np.clip(z, -30, 30))) / n
-        g = np.bincount(column, weights=pull[sentence], minlength=len(w))
+        g = _gathered(column, len(w), pull, sentence)
         g2 += g * g
         step = RATE / np.sqrt(g2)
         w = w + step * g
