@@ -9,6 +9,7 @@ figures into a probability of being good.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -31,7 +32,7 @@ def _blocks(text: bytes) -> list[bytes]:
     return [text[i : i + BLOCK_BYTES] for i in range(0, len(text), BLOCK_BYTES)]
 
 
-def _dictionary(texts: list[bytes]) -> bytes:
+def _dictionary(texts: Iterable[bytes]) -> bytes:
     """A dictionary of the texts' common parts; of few texts, the texts themselves."""
     samples, total = [], 0
     for block in (b for t in texts for b in _blocks(t)):
@@ -89,12 +90,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = None
     good texts, and 0.5 without any label.
     """
     texts, y = labelled_sample(docs, labels, "quality", F.lit(True) if usable is None else usable, rows)
-    raw = [t.encode() for t in texts]
     prior = (y.sum() + 1) / (len(y) + 2)
     half = np.arange(len(y)) % 2 == 0
     if any(len(np.unique(y[part])) < 2 for part in (half, ~half)):
         return QualityModel(b"", b"", None, prior)
-    bad, good = (_dictionary([raw[i] for i in np.flatnonzero(half & (y == label))]) for label in (0, 1))
+    bad, good = (_dictionary(texts[i].encode() for i in np.flatnonzero(half & (y == label))) for label in (0, 1))
     model = QualityModel(bad, good, np.zeros(10), prior)
     x, target = model._features(pa.array([texts[i] for i in np.flatnonzero(~half)])), y[~half]
     w = model.weights

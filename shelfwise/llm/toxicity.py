@@ -26,6 +26,8 @@ BITS = 20
 #: Columns seen in fewer labelled documents than this are left out.
 LEAST_DOCUMENTS = 8
 EPOCHS = 90
+#: Text that is encoded at once while fitting.
+FITTED_BYTES = 1 << 20
 RATE = 0.5
 SPARSITY = 1e-4
 
@@ -112,30 +114,33 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
     model = ToxicityModel(np.zeros(1 << BITS, np.float32), float(np.log((y.sum() + 0.5) / (n + 1)) - 2))
     if len(np.unique(y)) < 2:
         return model
-    keys, doc, seen, at = [], [], np.zeros(1 << BITS, np.int32), 0
-    for batch in slices(iter([pa.record_batch({"text": pa.array(texts, pa.string())})])):
-        found = Sentences(batch.column("text"))
-        key = np.unique(np.concatenate([s.astype(np.int64) << BITS | c for s, c in found.columns()]))
-        per_doc = np.unique(found.doc[key >> BITS].astype(np.int64) << BITS | key & ((1 << BITS) - 1))
-        seen += np.bincount(per_doc & ((1 << BITS) - 1), minlength=1 << BITS).astype(np.int32)
-        keys.append(key)
-        doc.append((found.doc + at).astype(np.int32))
-        at += batch.num_rows
-    del texts, batch, found, key, per_doc
-    # sentences and columns are numbered slice by slice, so the machine never holds both forms of all of them
+    held = pa.record_batch({"text": pa.array(texts, pa.string())})
+    del texts
+    low = (1 << BITS) - 1
+
+    def encoded() -> Iterator[tuple[Sentences, np.ndarray]]:
+        for batch in slices(iter([held]), most=FITTED_BYTES):
+            found = Sentences(batch.column("text"))
+            yield found, np.unique(np.concatenate([s.astype(np.int64) << BITS | c for s, c in found.columns()]))
+
+    # read twice, so only what is used is ever held
+    seen = np.zeros(1 << BITS, np.int32)
+    for found, key in encoded():
+        per_doc = np.unique(found.doc[key >> BITS].astype(np.int64) << BITS | key & low)
+        seen += np.bincount(per_doc & low, minlength=1 << BITS).astype(np.int32)
     names = np.flatnonzero(seen >= LEAST_DOCUMENTS)
     number = np.zeros(1 << BITS, np.int32)
     number[names] = np.arange(len(names))
-    pairs, before = [], 0
-    for own in doc:
-        key = keys.pop(0)
-        kept = seen[key & ((1 << BITS) - 1)] >= LEAST_DOCUMENTS
-        key = key[kept]
-        pairs.append(np.stack([(key >> BITS) + before, number[key & ((1 << BITS) - 1)]]).astype(np.int32))
-        before += len(own)
-    doc = np.concatenate(doc)
+    pairs, docs_of, at, before = [], [], 0, 0
+    for found, key in encoded():
+        key = key[seen[key & low] >= LEAST_DOCUMENTS]
+        pairs.append(np.stack([(key >> BITS) + before, number[key & low]]).astype(np.int32))
+        docs_of.append((found.doc + at).astype(np.int32))
+        at, before = at + found.texts, before + len(found)
+    del held, found, key
+    doc = np.concatenate(docs_of)
     sentence, column = np.concatenate(pairs, axis=1)
-    del pairs, key, kept
+    del pairs
     w, g2 = np.zeros(len(names)), np.full(len(names), 1e-8)
     bias, bias2 = model.bias, 1e-8
     for epoch in range(EPOCHS):  # AdaGrad on the likelihood of the labels; small weights shrink to zero
