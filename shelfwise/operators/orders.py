@@ -66,7 +66,7 @@ def purchase_orders(
         F.col("supplier_id").alias("_supplier_id"),
         F.struct(*[F.col(c) for c in SUPPLIER_FIELDS]).alias("supplier"),
     )
-    df = priced.join(cat, "product_id", "left").join(F.broadcast(sup), "_supplier_id", "left")
+    df = priced.join(cat, "product_id", "left").join(sup, "_supplier_id", "left")
     po_number = F.concat(F.lit("PO-"), F.date_format(day, "yyyyMMdd"), F.lit("-"), F.col("product_id"))
     name = F.coalesce(F.col("_name"), F.concat(F.lit("Product "), F.col("product_id")))
     item = F.struct(
@@ -235,6 +235,6 @@ def supplier_exposure(orders: DataFrame, suppliers: DataFrame) -> DataFrame:
         F.sum("grand_total").cast(MONEY).alias("order_value"),
     )
     names = suppliers.select("supplier_id", "supplier_name", "city_name")
-    return agg.join(F.broadcast(names), "supplier_id", "left").select(
+    return agg.join(names, "supplier_id", "left").select(
         "supplier_id", "supplier_name", "city_name", "products", "units", "order_value"
     )
