@@ -202,23 +202,24 @@ def cities_per_product(daily: DataFrame) -> DataFrame:
 
 
 def uncataloged_products(clean: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Products that sell but are missing from the product master."""
-    missing = clean.join(catalog.select("product_id"), "product_id", "left_anti")
-    return missing.groupBy("product_id").agg(
+    """Products that sell but are missing from the product master.
+
+    Lines are summed per product first, so a hot product isn't moved line by line.
+    """
+    sold = clean.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("units_sold").alias("units"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
     )
+    return sold.join(catalog.select("product_id"), "product_id", "left_anti")
 
 
 def report_labels(snapshot: DataFrame, catalog: DataFrame, name_width: int = 30) -> DataFrame:
     """Display labels: 'name (id)', shortened names, title-cased cities, grouped
     thousands, ISO dates and low-high ranges of the three-day to 14-day means."""
-    named = attach_product(snapshot, catalog).join(
-        snapshot.select(*KEYS, "date", "avg_3", "avg_14"), KEYS
-    )
-    name = F.trim(F.col("product_name"))
+    named = snapshot.join(catalog.select("product_id", "product_name"), "product_id", "left")
+    name = F.trim(F.coalesce("product_name", F.concat(F.lit("Product "), F.col("product_id"))))
     short = F.when(
         F.length(name) > name_width, F.concat(F.substring(name, 1, name_width - 3), F.lit("..."))
     ).otherwise(name)

@@ -20,6 +20,7 @@ from shelfwise.operators import orders as O
 from shelfwise.operators import forecast as FC
 from shelfwise.operators import models as M
 from shelfwise.operators import panel as P
+from shelfwise.operators import planning as PL
 from shelfwise.operators import reports as R
 from shelfwise.operators import requests as RQ
 from shelfwise.operators import stock as K
@@ -676,6 +677,42 @@ def forecast_method_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     pairs = FC.backtest_pairs(Inputs(spark, base_dir).daily, holdout=7)
     return FC.method_mix(pairs)
 
+
+
+# --------------------------------------------------------------- planning
+
+
+def projected_stockouts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each series runs out at forecast demand, and the units the week lacks."""
+    inputs = Inputs(spark, base_dir)
+    return PL.projected_stockouts(inputs.snapshot, _demand_forecast(inputs))
+
+
+def outstanding_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per urgent product, what is on order and what is still to be ordered."""
+    inputs = Inputs(spark, base_dir)
+    as_of = _dt.datetime.combine(AS_OF, _dt.time())
+    return PL.outstanding_orders(K.reorder_quantities(inputs.snapshot), inputs.actions, as_of)
+
+
+def stock_cover_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days of stock per series over the last 30 days."""
+    inputs = Inputs(spark, base_dir)
+    return PL.stock_cover_trend(inputs.daily, ST.prepare_counts(inputs.stock_levels), days=30)
+
+
+def stock_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each stock count against the count before it and the sales between them."""
+    inputs = Inputs(spark, base_dir)
+    return PL.stock_reconciliation(inputs.daily, ST.prepare_counts(inputs.stock_levels))
+
+
+def category_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly units by category and sub-category with subtotals."""
+    inputs = Inputs(spark, base_dir)
+    return PL.category_sales(inputs.daily, inputs.catalog)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "KEYS", "P", "R", "K", "Inputs", "job_dir", "C", "S", "ST",
+    "DataFrame", "SparkSession", "F", "KEYS", "P", "PL", "R", "K", "Inputs", "job_dir", "C", "S", "ST",
     "summarize_actions", "annotations", "input_fingerprint", "path_exists", "store_root", "A", "O", "read_outbox", "write_outbox", "AS_OF", "RUN_ID", "FC", "RQ", "ANS", "M", "MS"}]

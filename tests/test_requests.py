@@ -130,7 +130,7 @@ def test_every_request_gets_one_answer_or_error(spark, small_dir):
     requests = jobs.Inputs(spark, small_dir).chat_requests.count()
     assert len(out) == requests and len({r.request_id for r in out}) == requests
     errors = {
-        "not_understood", "two_cities_needed", "product_needed", "no_data",
+        "not_understood", "two_cities_needed", "product_needed", "no_data", "bad_dates",
         "missing_product", "missing_quantity", "unknown_product",
     }
     for r in out:
