@@ -52,6 +52,16 @@ def test_cities(spark):
     assert got[11].cities == []
 
 
+def test_cities_match_every_name_against_every_text(spark):
+    # Made-up names and texts: short, nested, non-ASCII and repeated ones.
+    names = ["Avon", "avon", "Av", "X", "Caddon", "Caddonfield", "Émil Sur", "東京"]
+    texts = ["AVON", "to caddonfield", "x", "", "émil sur 東京", "東", None, "av on", "AVON"]
+    places = spark.createDataFrame([(n,) for n in names * 2], "city_name string")
+    requests = spark.createDataFrame(list(enumerate(texts)), "request_id bigint, text string")
+    got = {r.request_id: r.cities for r in RQ.link_cities(requests, places).collect()}
+    assert got == {i: sorted(n for n in names if t is not None and n.lower() in t.lower()) for i, t in enumerate(texts)}
+
+
 def test_products(spark, tmp_path):
     catalog = spark.createDataFrame(
         [("101", " Soft Honey (4.5 kg) 1 unit - Rs 99"), ("102", "Seed Mix")],
