@@ -625,15 +625,28 @@ def train_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
     ).json(out)
 
 
-def train_sequence_range(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train on June to November 2025 for one product; report metrics and losses."""
+#: Days to predict that a slice must have to be trained and scored on.
+LEAST_DAYS = 15
+
+
+def train_sequence_range(
+    spark: SparkSession, base_dir: str, product_id: str | None = "1000007", city_name: str | None = None,
+    start: str = "2025-06-01", end: str = "2025-11-30",
+) -> DataFrame:
+    """Train on the days from ``start`` to ``end``, of one product or city if named; report metrics and losses.
+
+    Raises ``ValueError`` if the slice has data on fewer than ``LEAST_DAYS`` days.
+    """
 
     def narrow(w: DataFrame) -> DataFrame:
-        return w.where(
-            (F.col("product_id") == "1000007")
-            & (F.col("date") >= F.lit("2025-06-01").cast("date"))
-            & (F.col("date") <= F.lit("2025-11-30").cast("date"))
-        )
+        for key, value in zip(KEYS, (product_id, city_name), strict=True):
+            if value is not None:
+                w = w.where(F.col(key) == value)
+        w = w.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+        days = w.agg(F.count_distinct("date")).first()[0]
+        if days < LEAST_DAYS:
+            raise ValueError(f"{days} days from {start} to {end} are too few to train on; {LEAST_DAYS} are needed")
+        return w
 
     model, windows, scored, _, _ = _train_sequence(spark, base_dir, narrow, solver="l-bfgs")
     counts = windows.agg(

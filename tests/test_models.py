@@ -88,3 +88,10 @@ def test_recursive_forecast_equals_numpy_recursion(spark):
             got = out[i * 7 + step]
             assert got.step == step and got.yhat == pytest.approx(2.0 + 10.0 * p, rel=1e-9)
             win = np.vstack([win[1:], np.full((1, 5), p)])
+
+
+def test_range_training_takes_a_slice_and_rejects_short_ones(spark, small_dir):
+    got = jobs.train_sequence_range(spark, small_dir, start="2025-08-01", end="2025-10-31").first()
+    assert got.train_windows > got.test_windows > 0 and got.mae >= 0 and got.loss_history
+    with pytest.raises(ValueError, match="too few"):
+        jobs.train_sequence_range(spark, small_dir, start="2025-08-01", end="2025-08-10")
