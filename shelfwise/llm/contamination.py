@@ -2,11 +2,12 @@
 
 Texts are read as words of letters and digits in two ways: as they are
 (lower-cased), and as a template in which numbers, units after numbers and
-capitalised words are typed placeholders. Windows of neighbouring words are
-hashed in both readings and joined with the benchmark's windows. Windows that
-line up count together; in the template reading, each value of the question
-must stand for one value of the document throughout, else it is another text
-of the same build.
+runs of capitalised words are typed placeholders. Windows of neighbouring
+words are hashed in both readings and joined with the benchmark's windows.
+Windows that line up count together, in the template reading also those that
+are the same as they are. There, each value of the question must stand for one
+value of the document throughout, else it is another text of the same build; a
+name may be longer in one place than in another.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from shelfwise.llm.words import LOWER, NOT_ALNUM, Words, mix, sequences, slices, stream
 
@@ -33,7 +34,7 @@ _UNIT_NAMES = np.sort(Words(pa.array([" ".join(UNITS)])).hashes)
 
 
 class _Tokens:
-    """The words of some texts, numbers such as 1,200.5 as one; ``template`` has the placeholders, ``slot`` tells where."""
+    """The words of some texts, numbers such as 1,200.5 as one, and the symbols of their templates, in which a run of names is one."""
 
     def __init__(self, column: pa.Array):
         words = Words(column, NOT_ALNUM)
@@ -45,7 +46,7 @@ class _Tokens:
             gap = words.data[np.minimum(words.end[:-1], len(words.data) - 1)]
             glued[1:] = number[1:] & number[:-1] & (words.start[1:] == words.end[:-1] + 1) & np.isin(gap, [44, 46]) & (doc[1:] == doc[:-1])
         own = np.flatnonzero(~glued)
-        self.words = mix(np.add.reduceat(words.hashes * (np.uint64(1) + np.uint64(2) * glued), own)) if len(own) else words.hashes
+        self.words = mix(_joined(words.hashes, own)) if len(own) else words.hashes
         self.doc = doc[own]
         self.first = np.searchsorted(own, words.first)
         number, head = number[own], head[own]
@@ -54,51 +55,84 @@ class _Tokens:
         unit = after & np.isin(words.hashes[own], _UNIT_NAMES)
         second = np.append(words.data, np.uint8(0))[words.start[own] + 1]
         single = words.end[own] - words.start[own] == 1
-        name = (head >= 65) & (head < 91) & (single | (LOWER[second] == second))
-        self.slot = number | unit | name
-        self.template = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, self.words)))
+        name = (head >= 65) & (head < 91) & (single | (LOWER[second] == second)) & ~unit
+        slot = number | unit | name
+        #: Words before each that are no placeholders.
+        self.fixed = np.concatenate([[0], np.cumsum(~slot)])
+        more = np.zeros(len(own), bool)
+        more[1:] = name[1:] & name[:-1] & (self.doc[1:] == self.doc[:-1])
+        #: The first word of each symbol and, at the end, the number of words; the symbol of each word.
+        self.start = np.append(np.flatnonzero(~more), len(own))
+        self.symbol = np.cumsum(~more) - 1
+        heads = self.start[:-1]
+        self.slot = slot[heads]
+        self.values = _joined(self.words, heads)
+        self.template = np.where(number, _NUMBER, np.where(unit, _UNIT, np.where(name, _NAME, self.words)))[heads]
+
+
+def _joined(hashes: np.ndarray, heads: np.ndarray) -> np.ndarray:
+    """A name of each run of hashes that begins at one of ``heads``; a run of one keeps its own."""
+    rest = np.ones(len(hashes), np.uint64)
+    rest[heads] = 0
+    return np.add.reduceat(hashes * (np.uint64(1) + np.uint64(2) * rest), heads) if len(heads) else hashes[:0]
 
 
 def _windows(tokens: _Tokens, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each reading: whether it is the template, each window's name and its first word. Half a template's words must be no placeholders."""
-    n = len(tokens.words) - size + 1
-    if n < 1:
-        return
-    whole = tokens.doc[size - 1 :] == tokens.doc[:n]
+    """For each reading: whether it is the template, each window's name and its first word or symbol.
+
+    A template's windows have placeholders and other words; those of short
+    questions, which stand for the whole, have no more placeholders than others.
+    """
     slots = np.concatenate([[0], np.cumsum(tokens.slot)])
-    open_ = slots[size:] - slots[:n]
-    for template, values, use in ((0, tokens.words, whole), (1, tokens.template, whole & (open_ > 0) & (2 * open_ <= size))):
+    for template, values, doc in ((0, tokens.words, tokens.doc), (1, tokens.template, tokens.doc[tokens.start[:-1]])):
+        n = len(values) - size + 1
+        if n < 1:
+            continue
+        use = doc[size - 1 :] == doc[:n]
+        if template:
+            open_ = slots[size:] - slots[:n]
+            use &= (open_ > 0) & (open_ <= (size - 1 if size == WINDOW else size // 2))
         at = np.flatnonzero(use)
         yield template, mix(sequences(values, size)[at] + np.uint64(size * 2 + template)), at
 
 
-_WINDOW_SCHEMA = "window long, template int, place long, slots array<struct<at:int,value:long>>"
+_WINDOW_SCHEMA = "window long, template int, size int, place long, until long, fixed long, fixed_until long, symbol long, slots array<struct<words:int,value:long>>"
 
 
 def _rows(batch: pa.RecordBatch, key: str, sizes: list[int], passes: np.ndarray | None, own_size: bool) -> Iterator[pa.RecordBatch]:
     tokens = _Tokens(batch.column("text"))
     counts = np.diff(tokens.first)
+    symbols = np.bincount(tokens.doc[tokens.start[:-1]], minlength=len(counts)) if len(tokens.doc) else counts
+    before = np.cumsum(symbols) - symbols
     for size in sizes:
         for template, names, at in _windows(tokens, size):
             if own_size:  # a question shorter than the window has itself as its only window
-                use = np.minimum(counts[tokens.doc[at]], WINDOW) == size
+                lengths = symbols[tokens.doc[tokens.start[at]]] if template else counts[tokens.doc[at]]
+                use = np.minimum(lengths, WINDOW) == size
                 names, at = names[use], at[use]
             if passes is not None:
                 bit = (names >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
                 use = passes[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 == 1
                 names, at = names[use], at[use]
-            slots = [[] if not template else [{"at": k, "value": int(tokens.words[i + k].view(np.int64))} for k in range(size) if tokens.slot[i + k]] for i in at.tolist()]
-            doc = tokens.doc[at]
+            slots = [[] if not template else [{"words": int(tokens.start[k + 1] - tokens.start[k]), "value": int(tokens.values[k].view(np.int64))} for k in range(i, i + size) if tokens.slot[k]] for i in at.tolist()]
+            place, until, symbol = (tokens.start[at], tokens.start[at + size], at) if template else (at, at + size, tokens.symbol[at])
+            doc = tokens.doc[place]
+            first = tokens.first[doc]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(key).take(pa.array(doc)),
                     pa.array(counts[doc], pa.int64()),
                     pa.array(names.view(np.int64)),
                     pa.array(np.full(len(at), template, np.int32)),
-                    pa.array(at - tokens.first[doc], pa.int64()),
-                    pa.array(slots, pa.list_(pa.struct([("at", pa.int32()), ("value", pa.int64())]))),
+                    pa.array(np.full(len(at), size, np.int32)),
+                    pa.array(place - first, pa.int64()),
+                    pa.array(until - first, pa.int64()),
+                    pa.array(tokens.fixed[place] - tokens.fixed[first], pa.int64()),
+                    pa.array(tokens.fixed[until] - tokens.fixed[first], pa.int64()),
+                    pa.array(symbol - before[doc], pa.int64()),
+                    pa.array(slots, pa.list_(pa.struct([("words", pa.int32()), ("value", pa.int64())]))),
                 ],
-                names=[key, "words", "window", "template", "place", "slots"],
+                names=[key, "words", "window", "template", "size", "place", "until", "fixed", "fixed_until", "symbol", "slots"],
             )
 
 
@@ -106,6 +140,23 @@ def _schema(df: DataFrame, key: str) -> str:
     return f"`{key}` {df.schema[key].dataType.simpleString()}, words long, {_WINDOW_SCHEMA}"
 
 
+def _covered(windows: Column) -> Column:
+    """Question words in some windows, less those of a window but one for each gap between them, and how many are no placeholders."""
+    start = F.struct(F.lit(None).cast("long").alias("end"), F.lit(0).cast("long").alias("words"), F.lit(0).cast("long").alias("fixed_end"), F.lit(0).cast("long").alias("fixed"))
+
+    def add(so_far: Column, w: Column) -> Column:
+        end, gap = F.coalesce(so_far["end"], w["place"]), F.when(w["place"] > so_far["end"], WINDOW - 1).otherwise(0)
+        more = lambda until, place, last: F.greatest(until - F.greatest(place, last), F.lit(0))
+        return F.struct(
+            F.greatest(end, w["until"]).alias("end"),
+            (so_far["words"] + more(w["until"], w["place"], end) - gap).alias("words"),
+            F.greatest(so_far["fixed_end"], w["fixed_until"]).alias("fixed_end"),
+            (so_far["fixed"] + more(w["fixed_until"], w["fixed"], so_far["fixed_end"])).alias("fixed"),
+        )
+
+    return F.aggregate(F.array_sort(windows), start, add)
+
+
 def find_questions(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id", text: str = "text") -> DataFrame:
     """Which documents contain which benchmark texts.
 
@@ -113,13 +164,14 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", i
     (words in windows that line up), ``question_words``, ``first_word`` (where
     in the document the match begins, in words) and ``changed`` (found only
     with other numbers, names or units). At least 13 words must line up, or
-    the whole of a shorter question. Null and empty texts contain nothing and
+    the whole of a shorter question; with other values, a third of that many
+    must be no numbers, names or units. Null and empty texts contain nothing and
     are found nowhere; repeated rows give one row.
     """
     questions = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")).where("text is not null")
     asked = questions.mapInArrow(lambda batches: (r for b in slices(batches) for r in _rows(b, "item", list(range(1, WINDOW + 1)), None, True)), _schema(questions, "item")).distinct()
     shift = 64 - FILTER_BITS
-    marks = asked.select(F.shiftrightunsigned("window", shift).cast("int").alias("bit"), F.least("words", F.lit(WINDOW)).alias("size")).distinct().toArrow()
+    marks = asked.select(F.shiftrightunsigned("window", shift).cast("int").alias("bit"), "size").distinct().toArrow()
     bits = np.zeros(1 << FILTER_BITS, bool)
     bits[marks["bit"].to_numpy()] = True
     passes, sizes = np.packbits(bits, bitorder="little"), sorted(set(marks["size"].to_pylist()))
@@ -127,17 +179,26 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", i
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     seen = texts.mapInArrow(lambda batches: (r for b in slices(batches) for r in _rows(b, "doc", sizes, shared.value, False)), _schema(texts, "doc"))
     met = seen.alias("d").join(asked.alias("q"), ["window", "template"])
-    pairs = F.transform(F.arrays_zip(F.col("q.slots").alias("q"), F.col("d.slots").alias("d")), lambda x: F.struct(x["q"]["value"].alias("q"), x["d"]["value"].alias("d")))
+    # each value of the question, by the length of what stands for it
+    pairs = F.transform(
+        F.arrays_zip(F.col("q.slots").alias("q"), F.col("d.slots").alias("d")),
+        lambda x: F.struct(F.struct(x["q"]["value"], x["d"]["words"]).alias("q"), x["d"]["value"].alias("d")),
+    )
+    line = lambda template, place: F.struct(F.lit(template).alias("template"), (F.col(f"d.{place}") - F.col(f"q.{place}")).alias("shift"))
+    lines = F.when(F.col("template") == 0, F.array(line(0, "place"), line(1, "symbol"))).otherwise(F.array(line(1, "symbol")))
     lined = (
-        met.groupBy("doc", "item", "template", (F.col("d.place") - F.col("q.place")).alias("shift"))
+        met.select("doc", "item", lines.alias("lines"), F.struct("q.place", "q.until", "q.fixed", "q.fixed_until").alias("part"), F.col("q.words").alias("words"), F.col("d.place").alias("place"), pairs.alias("pairs"))
+        .withColumn("line", F.explode("lines"))
+        .groupBy("doc", "item", "line")
         .agg(
-            F.count_distinct("q.place").alias("windows"),
-            F.max("q.words").alias("question_words"),
-            F.min("d.place").alias("first_word"),
-            F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
+            _covered(F.collect_set("part")).alias("covered"),
+            F.max("words").alias("question_words"),
+            F.min("place").alias("first_word"),
+            F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"),
         )
-        .withColumn("matched_words", F.col("windows") + F.least("question_words", F.lit(WINDOW)) - 1)
+        .select("doc", "item", "line.template", F.col("covered.words").alias("matched_words"), "covered.fixed", "question_words", "first_word", "pairs")
         .where(F.col("matched_words") >= F.least("question_words", F.lit(LEAST_WORDS)))
+        .where((F.col("template") == 0) | (3 * F.col("fixed") >= F.least("question_words", F.lit(LEAST_WORDS))))
         .where(F.size(F.array_distinct(F.transform("pairs", lambda p: p["q"]))) == F.size("pairs"))
     )
     best = F.max(F.struct("matched_words", -F.col("template"), -F.col("first_word"), "question_words"))

@@ -210,6 +210,26 @@ def test_questions_are_found_with_other_values(spark):
     assert found == {(0, 1): False, (1, 1): True, (6, 2): False, (7, 2): False}
 
 
+def test_short_and_dense_questions_are_found_with_other_values(spark):
+    # made-up questions, each followed by texts that ask the same with other values
+    cases = [
+        ("If a farmer sells eggs every day how many remain after 30 days", [("30", "40")]),
+        ("On the way home from school Anna counts the lamps of every street she takes", [("Anna", "Anna Maria")]),
+        ("A box of 3 cm by 4 cm by 5 cm holds 6 g and 7 mg of salt how heavy are 8 kg", [("3 cm by 4 cm by 5 cm", "13 inch by 14 inch by 15 inch"), ("6 g", "16 lb"), ("8 kg", "18 oz")]),
+        ("Sort these marks of a class 3 4 5 6 7 8 9 10 11", [("3 4 5 6 7 8 9 10 11", "21 22 23 24 25 26 27 28 29")]),
+    ]
+    texts = []
+    for question, edits in cases:
+        for old, new in edits:
+            assert old in question
+            question = question.replace(old, new)
+        texts.append(f"{prose(1).lower()} {question} {prose(2).lower()}")
+    others = ["1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16", "A box of 3 cm by 4 cm by 5 cm", cases[1][0].replace("Anna", "Boris")[:60]]
+    asked = spark.createDataFrame([(i, q) for i, (q, _) in enumerate(cases)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): (r["changed"], r["matched_words"] <= r["question_words"]) for r in contamination.find_questions(table(spark, texts + others, 0), asked).collect()}
+    assert found == {(i, i): (True, True) for i in range(len(cases))}
+
+
 def test_operators_take_empty_tables(spark, tokenizer):
     none = table(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
