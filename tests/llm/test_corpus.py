@@ -199,6 +199,23 @@ def test_fingerprints_share_passages(spark, odd_texts):
     assert together == alone
 
 
+def test_fingerprints_of_long_texts_show_short_differences_and_passages(spark):
+    text, other, passage = prose(7, 4000), prose(8, 4000), prose(9, 50)
+    df = spark.createDataFrame([(text, text.replace(text[9000:9060], "another sentence")), (f"{text} {passage} é", f"{passage} {other}"), (None, "")], "a string, b string")
+    found = fingerprints.with_fingerprints(df, {"a": "x", "b": "y"}, {"a": "p", "b": "q"}).withColumn("near", fingerprints.likeness("x", "y")).collect()
+    assert found[0]["x"] != found[0]["y"] and 0.99 < found[0]["near"] < 1
+    named = []
+    for whole, phrases in ((found[1]["a"], found[1]["p"]), (found[1]["b"], found[1]["q"])):
+        data, starts = whole.encode(), [p["start"] for p in phrases]
+        pieces = [data[i:j] for i, j in zip(starts, [*starts[1:], len(data)], strict=True)]
+        assert b"".join(pieces) == data
+        named.append({p["name"]: piece for p, piece in zip(phrases, pieces, strict=True)})
+    shared = named[0].keys() & named[1].keys()
+    assert all(named[0][k] == named[1][k] for k in shared) and found[1]["near"] > 0
+    assert sum(len(named[0][k]) for k in shared if named[0][k] in passage.encode()) > len(passage) / 2
+    assert found[2]["p"] == found[2]["q"] == [] and found[2]["near"] == 1
+
+
 def test_questions_are_found_with_other_values(spark):
     question = "Anna has 12 red apples and buys 7 kg more from the old farmer near the mill before 12 guests arrive"
     changed = question.replace("Anna", "Boris").replace("12", "30").replace("7 kg", "1,250.5 lb")
