@@ -16,15 +16,20 @@ from shelfwise.llm.rows import stored, with_score
 _SCORE, _ROW = "_pipeline_score", "_pipeline_row"
 
 
+def _labels(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The labels of ``docs``, so those of documents dropped before take no places in a model's sample."""
+    return spark.read.parquet(f"{sf_dir}/labels.parquet").join(docs.select("doc_id"), "doc_id", "left_semi")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model, fitted on the labelled ones among them, scores 0.7 or more."""
-    model = quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    model = quality.fit_quality(docs, _labels(spark, docs, sf_dir))
     return with_score(docs, model, _SCORE).where(F.col(_SCORE) >= DECISION).drop(_SCORE)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the labelled ones among them, scores under 0.7."""
-    model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    model = toxicity.fit_toxicity(docs, _labels(spark, docs, sf_dir))
     return with_score(docs, model, _SCORE).where(F.col(_SCORE) < DECISION).drop(_SCORE)
 
 

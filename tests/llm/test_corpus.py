@@ -260,6 +260,20 @@ def test_operators_take_empty_tables(spark, tokenizer):
     assert [r.count() for r in results] == [0] * len(results)
 
 
+@pytest.mark.parametrize(("stage", "module", "fit", "score"), [(corpus_pipeline.keep_good, quality, "fit_quality", 1.0), (corpus_pipeline.drop_toxic, toxicity, "fit_toxicity", 0.0)])
+def test_models_are_fitted_on_labels_of_documents_left(spark, tmp_path, monkeypatch, stage, module, fit, score):
+    spark.createDataFrame([(i, 1, 0) for i in range(50)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    given = []
+
+    def record(docs, labels):
+        given.extend(sorted(r["doc_id"] for r in labels.collect()))
+        return lambda column: np.full(len(column), score)
+
+    monkeypatch.setattr(module, fit, record)
+    assert stage(spark, table(spark, ["a", "b", "c"], 7), str(tmp_path)).count() == 3
+    assert given == [7, 8, 9]
+
+
 def test_pipeline_stages_keep_clean_documents(spark, tmp_path):
     question = prose(77, 30)
     texts = [prose(i, 80) for i in range(100, 130)]
