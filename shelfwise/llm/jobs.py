@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfwise.llm import contamination, language_model, near_duplicates, packing, quality, sharding, toxicity
+from shelfwise.llm import contamination, filter_audit, host_rules, language_model, near_duplicates, packing, quality, sharding, toxicity, vector_clusters
 from shelfwise.llm.rows import part_of
 
 #: Scores from here on count as label 1.
@@ -62,3 +62,24 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens, with a checksum of its ids."""
     pieces = packing.pack_documents(_table(spark, folder, "documents"), packing.tokenizer_path("word_bpe_49k.json"), end_id=2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def host_judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality figures of each document, and whether it stays by them and by the record of its source."""
+    return host_rules.judge_documents(_table(spark, folder, "documents"), host="source")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of eight centroids to each embedding, after ten rounds of k-means in whole numbers."""
+    assigned, clusters = vector_clusters.cluster_vectors(_table(spark, folder, "embeddings"), size=64, k=8, rounds=10, seed=3)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    figures = clusters.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"), clusters.select(F.sum("inertia")).scalar().alias("inertia"), digest.alias("centroid_sha256")
+    )
+    return assigned.join(F.broadcast(figures), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How many documents of each source each of five filters drops, in every order they could run in."""
+    docs = filter_audit.documents_to_audit(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return filter_audit.audit_filters(docs, "ABCDE")
