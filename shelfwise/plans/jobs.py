@@ -32,6 +32,7 @@ from shelfwise.sources import sales as S
 from shelfwise.sources import stock as ST
 from shelfwise.sources.action_log import action_log_summary as summarize_actions
 from shelfwise.sources.outbox import read_outbox, write_outbox
+from shelfwise.sources.table_store import TableStore
 
 
 # ----------------------------------------------------------------- ingest
@@ -52,31 +53,27 @@ def sales_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest_stock_levels(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Upsert all inventory counts into an empty current-stock table and store it."""
-    inputs = Inputs(spark, base_dir)
-    empty = spark.createDataFrame([], ", ".join(
-        ["product_id string", "city_name string", "stock_quantity double", "counted_at timestamp",
-         "product_name string", "category string", "sub_category string"]))
-    current = ST.merge_counts(empty, inputs.stock_levels)
-    path = job_dir(spark, "current_stock", base_dir)
-    ST.write_current_stock(current, path)
-    return ST.read_current_stock(spark, path)
+    """Upsert the inventory counts into the kept current-stock table."""
+    return ST.upsert_counts(TableStore.of(spark, base_dir, "stock"), Inputs(spark, base_dir).stock_levels)
+
+
+def _replaced(spark: SparkSession, base_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    """``rows`` as the whole of a kept table."""
+    change = TableStore.of(spark, base_dir, name).change()
+    written = change.replace(name, rows)
+    change.commit()
+    return written
 
 
 def ingest_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Settle the product master into one row per product and store it."""
-    path = job_dir(spark, "catalog", base_dir)
-    C.write_catalog(Inputs(spark, base_dir).catalog, path)
-    return C.read_catalog(spark, path)
+    """Settle the product master into one row per product, in place of the kept ones."""
+    return _replaced(spark, base_dir, "catalog", Inputs(spark, base_dir).catalog)
 
 
 def build_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Product list from sales and stock, for when no master exists; stored."""
+    """Product list from sales and stock, for when no master exists, in place of the kept one."""
     inputs = Inputs(spark, base_dir)
-    built = C.build_catalog(inputs.clean, ST.prepare_counts(inputs.stock_levels))
-    path = job_dir(spark, "built_catalog", base_dir)
-    C.write_catalog(built, path)
-    return C.read_catalog(spark, path)
+    return _replaced(spark, base_dir, "built_catalog", C.build_catalog(inputs.clean, ST.prepare_counts(inputs.stock_levels)))
 
 
 def duplicate_listings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -339,22 +336,20 @@ def order_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return O.order_documents(_orders(inputs, K.reorder_quantities(inputs.snapshot)))
 
 
-def _raise_run(spark: SparkSession, base_dir: str, quantities_of, job: str) -> str:
-    """Build orders and write them to the outbox partition of the run."""
+def _raise_run(spark: SparkSession, base_dir: str, quantities_of, job: str, run_id: str = RUN_ID) -> tuple[DataFrame, DataFrame]:
+    """Orders and outbox messages of a run, in place of those it has in the kept tables."""
     inputs = Inputs(spark, base_dir)
-    orders = _orders(inputs, quantities_of(inputs))
-    path = job_dir(spark, job, base_dir)
-    messages = O.outbox_messages(orders, RUN_ID)
-    write_outbox(messages, path, RUN_ID)
-    return path
+    change = TableStore.of(spark, base_dir, f"{job}_orders").change()
+    orders = change.replace(run_id, _orders(inputs, quantities_of(inputs)))
+    change.commit()
+    outbox = TableStore.of(spark, base_dir, f"{job}_outbox").path
+    write_outbox(O.outbox_messages(orders, run_id), outbox, run_id)
+    return orders, read_outbox(spark, outbox, run_id)
 
 
 def auto_purchase_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Urgent stock to priced orders in the outbox of one run."""
-    path = _raise_run(
-        spark, base_dir, lambda i: K.reorder_quantities(i.snapshot), "outbox_auto"
-    )
-    return read_outbox(spark, path, RUN_ID)
+    return _raise_run(spark, base_dir, lambda i: K.reorder_quantities(i.snapshot), "auto")[1]
 
 
 def _manual_quantities(inputs: Inputs) -> DataFrame:
@@ -365,11 +360,8 @@ def _manual_quantities(inputs: Inputs) -> DataFrame:
 
 def manual_purchase_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Restock lines summed per product, priced and raised for one run."""
-    path = _raise_run(spark, base_dir, _manual_quantities, "outbox_manual")
-    inputs = Inputs(spark, base_dir)
-    sent = read_outbox(spark, path, RUN_ID).select("po_number")
-    orders = _orders(inputs, _manual_quantities(inputs))
-    return orders.join(sent, "po_number", "left_semi").select(
+    orders, _ = _raise_run(spark, base_dir, _manual_quantities, "manual")
+    return orders.select(
         "po_number",
         "product_id",
         F.col("items")[0]["quantity"].alias("qty"),
@@ -728,4 +720,4 @@ def category_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "KEYS", "P", "PL", "R", "K", "Inputs", "job_dir", "C", "S", "ST",
-    "summarize_actions", "annotations", "input_fingerprint", "path_exists", "store_root", "A", "O", "read_outbox", "write_outbox", "AS_OF", "RUN_ID", "FC", "RQ", "ANS", "M", "MS"}]
+    "summarize_actions", "annotations", "input_fingerprint", "path_exists", "store_root", "A", "O", "TableStore", "read_outbox", "write_outbox", "AS_OF", "RUN_ID", "FC", "RQ", "ANS", "M", "MS"}]

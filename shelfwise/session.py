@@ -43,14 +43,22 @@ def job_dir(spark: SparkSession, job: str, source: str = "") -> str:
     Each run gets its own folder, so a run never overwrites output it did
     not make itself.
     """
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:10] if source else "x"
-    return f"{store_root(spark)}/shelfwise/{job}/{tag}-{uuid.uuid4().hex[:12]}"
+    return f"{store_root(spark)}/shelfwise/{job}/{job_tag(source)}-{uuid.uuid4().hex[:12]}"
+
+
+def job_tag(source: str) -> str:
+    """A short name for a folder of raw tables, the same in every run."""
+    return hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:10] if source else "x"
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The file system that ``path`` lies on, as the cluster's settings name it, and its path object there."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = hadoop_path(spark, path)
     return fs.exists(hpath)
 
 

@@ -7,6 +7,8 @@ matter how the input is ordered or partitioned.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,6 +92,10 @@ def duplicate_listings(product_catalog: DataFrame) -> DataFrame:
     )
 
 
+#: Where the attributes of a built product list come from, the best first.
+ATTRIBUTE_SOURCES = ["sales", "stock", "none"]
+
+
 def build_catalog(clean_sales: DataFrame, stock_counts: DataFrame) -> DataFrame:
     """The product list when no master exists, from sales and stock.
 
@@ -97,13 +103,24 @@ def build_catalog(clean_sales: DataFrame, stock_counts: DataFrame) -> DataFrame:
     names the product, else from stock, else is 'Unknown'; within a source the
     smallest (name, category, sub_category) wins, nulls last.
     """
+    return merge_catalogs([listed_products(clean_sales, "sales"), listed_products(stock_counts, "stock")])
+
+
+def listed_products(rows: DataFrame, source: str) -> DataFrame:
+    """The products that ``rows`` name, for ``merge_catalogs``. Rows without a name only make the id known."""
+    named = F.when(F.col("product_name").isNotNull(), F.lit(source)).otherwise(F.lit("none"))
+    return valid_products(rows).select("product_id", "product_name", "category", "sub_category", named.alias("source"))
+
+
+def merge_catalogs(lists: list[DataFrame]) -> DataFrame:
+    """One product list from several, by the rules of ``build_catalog``.
+
+    Lists may be merged in any order and more than once, so a kept product list
+    is brought up to date with the new rows alone.
+    """
     attrs = ["product_name", "category", "sub_category"]
-    sales = clean_sales.select("product_id", *attrs, F.lit(0).alias("src"))
-    stock = stock_counts.select("product_id", *attrs, F.lit(1).alias("src"))
-    both = valid_products(sales.unionByName(stock))
-    # Rows without a name cannot supply attributes; they only make the id known.
-    rank = F.when(F.col("product_name").isNull(), F.lit(2)).otherwise(F.col("src"))
-    keyed = both.select("product_id", rank.alias("rank"), *attrs)
+    rank = F.array_position(F.array(*map(F.lit, ATTRIBUTE_SOURCES)), F.col("source")) - 1
+    keyed = reduce(DataFrame.unionByName, lists).select("product_id", rank.alias("rank"), *attrs)
     picked = keyed.groupBy("product_id").agg(
         F.min(F.struct(F.col("rank"), *_nulls_last(*attrs))).alias("r")
     )
@@ -119,14 +136,6 @@ def build_catalog(clean_sales: DataFrame, stock_counts: DataFrame) -> DataFrame:
     )
 
 
-def write_catalog(catalog: DataFrame, path: str) -> None:
-    catalog.write.mode("errorifexists").parquet(path)
-
-
-def read_catalog(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def write_catalog_json(catalog: DataFrame, path: str) -> None:
     """The product dimension as JSON lines, for tools that read the catalog as JSON."""
     catalog.write.mode("errorifexists").json(path)

@@ -1,7 +1,7 @@
-"""The outbox: messages handed to mail or ordering systems, one partition per run.
+"""The outbox: messages handed to mail or ordering systems, one table per run.
 
-Writing a run replaces only that run's partition, also when the rerun has no
-messages, so rerunning a run is idempotent and other runs stay untouched.
+Writing a run replaces only that run's messages, also when the rerun has none,
+so rerunning a run is idempotent and other runs stay untouched.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.sources.table_store import TableStore
+
 OUTBOX_COLUMNS = [
     "run_id",
     "message_id",
@@ -24,15 +26,18 @@ OUTBOX_COLUMNS = [
 
 
 def write_outbox(messages: DataFrame, path: str, run_id: str) -> None:
-    """Write ``messages`` as the partition of ``run_id``, replacing it if present."""
+    """Write ``messages`` as those of ``run_id``, in place of the ones it has."""
     if not re.fullmatch(r"[\w.-]+", run_id):
         raise ValueError(f"a run id has only letters, digits, dots, dashes and underscores: {run_id!r}")
-    columns = [c for c in OUTBOX_COLUMNS if c != "run_id"]
-    messages.select(*columns).write.mode("overwrite").parquet(f"{path}/run_id={run_id}")
+    change = TableStore(messages.sparkSession, path).change()
+    change.replace(run_id, messages.withColumn("run_id", F.lit(run_id)).select(OUTBOX_COLUMNS))
+    change.commit()
 
 
 def read_outbox(spark: SparkSession, path: str, run_id: str | None = None) -> DataFrame:
-    df = spark.read.parquet(path).withColumn("run_id", F.col("run_id").cast("string"))
-    if run_id is not None:
-        df = df.where(F.col("run_id") == run_id)
-    return df.select(*OUTBOX_COLUMNS)
+    """The messages of one run, or of all."""
+    store = TableStore(spark, path)
+    found = store.read(*(store.tables() if run_id is None else [run_id]))
+    if found is None:
+        raise ValueError(f"the outbox {path} has no run {run_id or 'yet'}")
+    return found.select(OUTBOX_COLUMNS)

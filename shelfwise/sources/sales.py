@@ -169,14 +169,9 @@ def sales_rejects(sales_log: DataFrame) -> DataFrame:
     return reject_rows(classify(distinct_records(sales_log, extra=())))
 
 
-def write_ingest(sales_log: DataFrame, path: str) -> None:
-    """Write clean rows and the quarantine in one pass over the input.
-
-    Both outcomes go to one table partitioned by ``outcome`` so the raw
-    lines are read, deduplicated and classified once.
-    """
-    classified = classify(distinct_records(sales_log))
-    out = classified.select(
+def outcomes(sales_log: DataFrame) -> DataFrame:
+    """Every distinct record with its ``outcome``, ``clean`` or ``rejected``, and the columns of both."""
+    return classify(distinct_records(sales_log)).select(
         "source_file",
         "line_no",
         F.col("sale_date").alias("date"),
@@ -191,7 +186,15 @@ def write_ingest(sales_log: DataFrame, path: str) -> None:
         F.col("units_sold").alias("raw_units"),
         F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("rejected")).alias("outcome"),
     )
-    out.write.mode("errorifexists").partitionBy("outcome").parquet(path)
+
+
+def write_ingest(sales_log: DataFrame, path: str) -> None:
+    """Write clean rows and the quarantine in one pass over the input.
+
+    Both outcomes go to one table partitioned by ``outcome`` so the raw
+    lines are read, deduplicated and classified once.
+    """
+    outcomes(sales_log).write.mode("errorifexists").partitionBy("outcome").parquet(path)
 
 
 def read_clean(spark: SparkSession, path: str) -> DataFrame:

@@ -8,10 +8,11 @@ merge is a grouped ``max_by`` that Spark combines map-side before shuffling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import KEYS
+from shelfwise.sources.table_store import TableStore
 from shelfwise.sources.tables import normalize_columns, require_columns, with_null_columns
 
 REQUIRED = ["product_id", "city_name", "stock_quantity", "counted_at"]
@@ -68,14 +69,15 @@ def current_stock(stock_levels: DataFrame) -> DataFrame:
     return latest_counts(prepare_counts(stock_levels))
 
 
-def merge_counts(current: DataFrame, new_counts: DataFrame) -> DataFrame:
-    """Upsert new counts into a current-stock table (latest count wins)."""
-    return latest_counts(current.select(*COLUMNS).unionByName(prepare_counts(new_counts)))
+def merge_counts(current: DataFrame | None, new_counts: DataFrame) -> DataFrame:
+    """Upsert new counts into a current-stock table, if there is one (latest count wins)."""
+    counts = prepare_counts(new_counts)
+    return latest_counts(counts if current is None else current.select(*COLUMNS).unionByName(counts))
 
 
-def write_current_stock(current: DataFrame, path: str) -> None:
-    current.write.mode("errorifexists").parquet(path)
-
-
-def read_current_stock(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*COLUMNS)
+def upsert_counts(store: TableStore, new_counts: DataFrame) -> DataFrame:
+    """Bring the ``stock`` table of a store up to date and return it."""
+    change = store.change()
+    current = change.replace("stock", merge_counts(store.read("stock"), new_counts))
+    change.commit()
+    return current.select(*COLUMNS)

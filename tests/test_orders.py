@@ -67,5 +67,7 @@ def test_outbox_rerun_replaces_only_its_run(spark, tmp_path):
     write_outbox(msgs("a1", "a2"), path, "run-a")
     write_outbox(msgs("b1"), path, "run-b")
     write_outbox(msgs("a3"), path, "run-a")
+    write_outbox(msgs("c1"), path, "007")
     got = {(r.run_id, r.message_id) for r in read_outbox(spark, path).collect()}
-    assert got == {("run-a", "a3"), ("run-b", "b1")}
+    assert got == {("run-a", "a3"), ("run-b", "b1"), ("007", "c1")}
+    assert [r.message_id for r in read_outbox(spark, path, "007").collect()] == ["c1"]
