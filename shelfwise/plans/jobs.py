@@ -446,14 +446,9 @@ def extract_request_fields(spark: SparkSession, base_dir: str) -> DataFrame:
     return RQ.extract_request_fields(Inputs(spark, base_dir).chat_requests)
 
 
-def _matching_catalog(spark: SparkSession, inputs: Inputs, base_dir: str) -> list[str]:
-    """Store the catalog with cleaned names for the matching tasks to read."""
-    return RQ.write_matching_catalog(inputs.catalog, job_dir(spark, "matching_catalog", base_dir))
-
-
 def link_products(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = Inputs(spark, base_dir)
-    return RQ.link_products(inputs.chat_requests, _matching_catalog(spark, inputs, base_dir))
+    return RQ.link_products(inputs.chat_requests, inputs.catalog)
 
 
 def link_cities(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -470,8 +465,7 @@ def answer_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = (
         RQ.tag_intents(reqs)
         .join(RQ.extract_request_fields(reqs), "request_id")
-        .join(RQ.link_products(reqs, _matching_catalog(spark, inputs, base_dir))
-              .select("request_id", "product_id"), "request_id")
+        .join(RQ.link_products(reqs, inputs.catalog).select("request_id", "product_id"), "request_id")
         .join(RQ.link_cities(reqs, inputs.daily).drop("cities"), "request_id")
     )
     return ANS.answer_requests(parsed, inputs.snapshot, inputs.daily, inputs.stock)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pytest
 
@@ -62,14 +63,12 @@ def test_cities_match_every_name_against_every_text(spark):
     assert got == {i: sorted(n for n in names if t is not None and n.lower() in t.lower()) for i, t in enumerate(texts)}
 
 
-def test_products(spark, tmp_path):
+def test_products(spark):
     catalog = spark.createDataFrame(
         [("101", " Soft Honey (4.5 kg) 1 unit - Rs 99"), ("102", "Seed Mix")],
         "product_id string, product_name string",
     )
-    path = str(tmp_path / "catalog")
-    RQ.with_clean_names(catalog).write.parquet(path)
-    got = {r.request_id: r for r in RQ.link_products(_requests(spark), path).collect()}
+    got = {r.request_id: r for r in RQ.link_products(_requests(spark), catalog).collect()}
     assert got[2].product_id == "101" and got[2].score == 100
     assert got[5].product_id == "102"
     assert got[10].product_id is None and got[11].score is None
@@ -77,17 +76,6 @@ def test_products(spark, tmp_path):
     assert clean == {"101": "soft honey (4.5 kg)", "102": "seed mix"}
 
 
-def test_products_in_chunks_match_one_piece(spark, mid_dir, tmp_path):
-    from shelfwise.plans.inputs import Inputs
-
-    inputs = Inputs(spark, mid_dir)
-    whole = RQ.link_products(inputs.chat_requests, RQ.write_matching_catalog(inputs.catalog, str(tmp_path / "a")))
-    chunks = RQ.write_matching_catalog(inputs.catalog, str(tmp_path / "b"), chunk=4)
-    assert len(chunks) > 1
-    split = RQ.link_products(inputs.chat_requests, chunks)
-    assert sorted(whole.collect()) == sorted(split.collect())
-
-
 def _brute_force_best(text, intent, products):
     """Score every product against one text directly from the rules."""
     if text is None:
@@ -115,12 +103,11 @@ def _brute_force_best(text, intent, products):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_products_match_brute_force(spark, folder, tmp_path):
+def test_products_match_brute_force(spark, folder):
     from shelfwise.plans.inputs import Inputs
 
     inputs = Inputs(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder))
-    paths = RQ.write_matching_catalog(inputs.catalog, str(tmp_path / "cat"))
-    got = {r.request_id: (r.product_id, r.score) for r in RQ.link_products(inputs.chat_requests, paths).collect()}
+    got = {r.request_id: (r.product_id, r.score) for r in RQ.link_products(inputs.chat_requests, inputs.catalog).collect()}
     products = [
         (r.product_id, r.product_name, r.clean_name)
         for r in RQ.with_clean_names(inputs.catalog).collect()
@@ -131,6 +118,23 @@ def test_products_match_brute_force(spark, folder, tmp_path):
         assert got[r.request_id] == (want if want is not None else (None, None)), r.request_id
 
 
+def test_products_match_brute_force_on_made_up_names(spark):
+    # Made up: few different words, so names and texts share, contain and repeat each other in every way.
+    pick = random.Random(5)
+    parts = ["soap", "soapbox", "tea", "green", "greenish", "pack", "of", "6", "ok", "x", "ünïcode", "verylongwordindeed", "long"]
+    phrase = lambda most: pick.choice(["", " "]) + " ".join(pick.choice(parts) for _ in range(pick.randrange(most)))
+    names = [None, "", " ", "ok", *(phrase(7) + pick.choice(["", "", " 1 unit - Rs 5"]) for _ in range(150))]
+    ids = ["", "7", "soap", *(str(1000 + i) for i in range(len(names) - 3))]
+    texts = [None, "", " ", "ok", "?", "k", "1004", *(pick.choice(["", "Predict ", "7 ", "the "]) + phrase(9) + pick.choice(["", " 1010", " 1020 1015"]) for _ in range(250))]
+    catalog = spark.createDataFrame(list(zip(ids, names, strict=True)), "product_id string, product_name string")
+    requests = spark.createDataFrame(list(enumerate(texts)), "request_id bigint, text string")
+    products = [tuple(r) for r in RQ.with_clean_names(catalog).collect()]
+    intents = {r.request_id: r.intent for r in RQ.tag_intents(requests).collect()}
+    got = {r.request_id: (r.product_id, r.score) for r in RQ.link_products(requests, catalog).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == (_brute_force_best(text, intents[i], products) or (None, None)), text
+
+
 def test_every_request_gets_one_answer_or_error(spark, small_dir):
     import json
 
