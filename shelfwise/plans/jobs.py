@@ -9,7 +9,9 @@ scan of the raw lines to the result.
 from __future__ import annotations
 
 import datetime as _dt
+import inspect
 
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +23,12 @@ from shelfwise.operators import forecast as FC
 from shelfwise.operators import models as M
 from shelfwise.operators import panel as P
 from shelfwise.operators import planning as PL
+from shelfwise.operators import product_models as PM
 from shelfwise.operators import reports as R
 from shelfwise.operators import requests as RQ
 from shelfwise.operators import stock as K
 from shelfwise.plans.inputs import Inputs
-from shelfwise.session import input_fingerprint, job_dir, path_exists, store_root
+from shelfwise.session import input_fingerprint, job_dir, job_tag
 from shelfwise.sources import catalog as C
 from shelfwise.sources import model_store as MS
 from shelfwise.sources import sales as S
@@ -505,26 +508,30 @@ def minmax_scale(spark: SparkSession, base_dir: str) -> DataFrame:
 _FIGURES = "trees int, train_rows bigint, valid_rows bigint, test_rows bigint, valid_mae double, test_mae double"
 
 
-def _fit_boosted(spark: SparkSession, base_dir: str, reuse: bool = True):
-    """The boosted model of these exact inputs: with ``reuse`` the last one fitted, if any.
+def _fit_boosted(spark: SparkSession, base_dir: str, reuse: bool = True) -> tuple[DataFrame, M.BoostedFit]:
+    """The training frame and its boosted model: with ``reuse`` the last one fitted to these exact inputs, if any.
 
     Every model is saved in a folder of its own, and the record that names it
     is written last, so an interrupted save is never found. Records lie under
-    a digest of the input files; changed inputs get a new model.
+    a digest of the input files and of the code that fits: changes in either
+    get a new model.
     """
     frame = _stored_frame(spark, base_dir)
     tables = [f"{base_dir.rstrip('/')}/{t}.parquet" for t in ("sales_log", "stock_levels")]
-    records = f"{store_root(spark)}/shelfwise/boosted_models/{input_fingerprint(spark, tables)}"
-    if reuse and path_exists(spark, f"{records}/_SUCCESS"):
-        r = spark.read.schema(f"{_FIGURES}, path string, fitted_at timestamp").json(records).orderBy(F.desc("fitted_at")).first()
-        rows = {"train": r["train_rows"], "valid": r["valid_rows"], "test": r["test_rows"]}
-        return frame, M.BoostedFit(MS.load_pipeline(r["path"]), r["trees"], r["valid_mae"], r["test_mae"], rows), r["path"]
+    store = TableStore.of(spark, base_dir, f"boosted-{input_fingerprint(spark, tables)}-{job_tag(inspect.getsource(M))}")
+    if reuse and (found := store.read("current")) is not None:
+        r = found.first()
+        if (model := MS.load_pipeline(r["path"])) is not None:
+            rows = {"train": r["train_rows"], "valid": r["valid_rows"], "test": r["test_rows"]}
+            return frame, M.BoostedFit(model, store.read("averages"), r["trees"], r["valid_mae"], r["test_mae"], rows)
     fit = M.fit_boosted(frame)
     path = job_dir(spark, "boosted_model", base_dir)
     fit.model.save(path)
-    record = spark.createDataFrame([_figures(fit)], _FIGURES).withColumns({"path": F.lit(path), "fitted_at": F.current_timestamp()})
-    record.coalesce(1).write.mode("append").json(records)
-    return frame, fit, path
+    change = store.change()
+    fit.averages = change.replace("averages", fit.averages)
+    change.replace("current", spark.createDataFrame([(*_figures(fit), path)], f"{_FIGURES}, path string"))
+    change.commit()
+    return frame, fit
 
 
 def _figures(fit: M.BoostedFit) -> tuple:
@@ -534,25 +541,24 @@ def _figures(fit: M.BoostedFit) -> tuple:
 
 def train_boosted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit boosted trees with early stopping on validation MAE; store the model."""
-    _, fit, _ = _fit_boosted(spark, base_dir, reuse=False)
+    _, fit = _fit_boosted(spark, base_dir, reuse=False)
     return spark.createDataFrame([_figures(fit)], _FIGURES)
 
 
 def predict_demand(spark: SparkSession, base_dir: str) -> DataFrame:
-    frame, _, path = _fit_boosted(spark, base_dir)
-    model = MS.load_pipeline(path)
-    return M.predict(model, frame)
+    frame, fit = _fit_boosted(spark, base_dir)
+    return M.predict(fit.model, fit.averages, frame)
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
-    _, fit, _ = _fit_boosted(spark, base_dir)
+    _, fit = _fit_boosted(spark, base_dir)
     return M.feature_importance(fit.model, spark)
 
 
 def evaluate_boosted(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit, predict the held-out days and report errors and the top feature; stored."""
-    frame, fit, path = _fit_boosted(spark, base_dir)
-    scored = M.tag_split(M.predict(fit.model, frame)).where(F.col("split") == "test")
+    frame, fit = _fit_boosted(spark, base_dir)
+    scored = M.tag_split(M.predict(fit.model, fit.averages, frame)).where(F.col("split") == "test")
     top = M.feature_importance(fit.model, spark).where(F.col("rank") == 1).select("feature")
     metrics = FC.error_metrics(scored, actual="label", predicted="prediction").crossJoin(
         top.withColumnRenamed("feature", "top_feature")
@@ -598,7 +604,7 @@ def _train_sequence(spark: SparkSession, base_dir: str, panel_filter=None, solve
 
 def train_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the global sequence model; store it, its scaler bounds and its metrics."""
-    _, windows, scored, model_path, _ = _train_sequence(spark, base_dir)
+    _, windows, scored, model_path, bounds_path = _train_sequence(spark, base_dir)
     counts = windows.agg(
         F.count_if(~F.col("held_out")).alias("train_windows"),
         F.count_if(F.col("held_out")).alias("test_windows"),
@@ -606,6 +612,9 @@ def train_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
     metrics = M.sequence_metrics(scored).drop("n").crossJoin(counts)
     out = f"{model_path}-metrics"
     metrics.write.mode("errorifexists").json(out)
+    change = TableStore.of(spark, base_dir, "sequence_model").change()
+    change.replace("current", spark.createDataFrame([(model_path, bounds_path)], "model string, bounds string"))
+    change.commit()
     return spark.read.schema(
         "train_windows bigint, test_windows bigint, mae double, rmse double, mape double, smape double"
     ).json(out)
@@ -645,15 +654,56 @@ def train_sequence_range(
 
 
 def sequence_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Seven-day recursive forecasts of every long-enough series with the trained model."""
-    model, _, _, _, bounds_path = _train_sequence(spark, base_dir)
+    """Seven-day recursive forecasts of every long-enough series with the stored model."""
+    model, bounds = _sequence_model(spark, base_dir)
     inputs = Inputs(spark, base_dir)
-    panel = _stored_panel(spark, inputs, base_dir)
-    bounds = spark.read.parquet(bounds_path)
-    lo = bounds.select("label__lo").scalar()
-    r = bounds.select("label__range").scalar()
-    last = M.last_windows(panel, bounds)
-    return M.recursive_forecast(last, model.coefficients.toArray().tolist(), model.intercept, lo, r)
+    lo, r = (bounds.select(f"label__{c}").scalar() for c in ("lo", "range"))
+    return M.recursive_forecast(_last_windows(inputs, bounds), model.coefficients.toArray().tolist(), model.intercept, lo, r)
+
+
+def _sequence_model(spark: SparkSession, base_dir: str) -> tuple[LinearRegressionModel, DataFrame]:
+    """The model that ``train_sequence`` stored last, and its scaling bounds; it is only trained here if there is none."""
+    store = TableStore.of(spark, base_dir, "sequence_model")
+    for _ in range(2):
+        if (current := store.read("current")) is not None:
+            paths = current.first()
+            model, bounds = MS.load_sequence_model(paths["model"]), MS.load_bounds(spark, paths["bounds"])
+            if model is not None and bounds is not None:
+                return model, bounds
+        train_sequence(spark, base_dir)
+    raise RuntimeError("the sequence model was stored but can't be read")
+
+
+def _last_windows(inputs: Inputs, bounds: DataFrame) -> DataFrame:
+    """The last scaled days of every series, from the end of the panel alone."""
+    span = P.Bounds.of(inputs.daily)
+    tail = P.demand_panel(inputs.daily, inputs.stock, since=F.date_sub(span.hi, M.LOOKBACK - 1), bounds=span)
+    return M.last_windows(tail, bounds).withColumn("history_rows", span.days().cast("long"))
+
+
+def requested_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily forecasts of the stored model for the product, city and days that each forecast request asks for."""
+    inputs = Inputs(spark, base_dir)
+    model, bounds = _sequence_model(spark, base_dir)
+    lo, r = (bounds.select(f"label__{c}").scalar() for c in ("lo", "range"))
+    reqs = inputs.chat_requests.join(RQ.tag_intents(inputs.chat_requests).where("intent = 'lstm_predict'"), "request_id", "left_semi")
+    parsed = (
+        RQ.extract_request_fields(reqs)
+        .join(RQ.link_products(reqs, inputs.catalog).select("request_id", "product_id"), "request_id")
+        .join(RQ.link_cities(reqs, inputs.daily).select("request_id", F.col("city").alias("city_name")), "request_id")
+    )
+    return ANS.requested_forecasts(parsed, _last_windows(inputs, bounds), model, lo, r, P.Bounds.of(inputs.daily).hi)
+
+
+def train_product_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fit, store and score a small model of each product over its own selling period."""
+    panel = _stored_panel(spark, Inputs(spark, base_dir), base_dir)
+    change = TableStore.of(spark, base_dir, "product_models").change()
+    periods = change.draft(PM.selling_periods(panel))
+    windows = change.draft(PM.product_windows(panel, periods))
+    models = change.replace("models", PM.fit_products(windows))
+    change.commit()
+    return PM.score_products(periods, windows, models)
 
 
 # ------------------------------------------------------- further reports
@@ -714,4 +764,4 @@ def category_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "KEYS", "P", "PL", "R", "K", "Inputs", "job_dir", "C", "S", "ST",
-    "summarize_actions", "annotations", "input_fingerprint", "path_exists", "store_root", "A", "O", "TableStore", "read_outbox", "write_outbox", "AS_OF", "RUN_ID", "FC", "RQ", "ANS", "M", "MS"}]
+    "summarize_actions", "annotations", "input_fingerprint", "inspect", "job_tag", "A", "O", "PM", "LinearRegressionModel", "TableStore", "read_outbox", "write_outbox", "AS_OF", "RUN_ID", "FC", "RQ", "ANS", "M", "MS"}]

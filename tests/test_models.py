@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,3 +97,23 @@ def test_range_training_takes_a_slice_and_rejects_short_ones(spark, small_dir):
     assert got.train_windows > got.test_windows > 0 and got.mae >= 0 and got.loss_history
     with pytest.raises(ValueError, match="too few"):
         jobs.train_sequence_range(spark, small_dir, start="2025-08-01", end="2025-08-10")
+
+
+def test_tree_count_has_the_lowest_error_in_units(spark):
+    import numpy as np
+
+    # Made-up demand: a long-tailed signal by product.
+    rng = np.random.default_rng(2)
+    names = [("a", 2.0), ("b", 9.0), ("c", 40.0)]
+    rows = [(p, "x", dt.date(2025, 1, 1) + dt.timedelta(d), d % 7, *([float(rng.poisson(m))] * 5), float(rng.poisson(m) ** 2 / m)) for p, m in names for d in range(150)]
+    frame = spark.createDataFrame(rows, "product_id string, city_name string, date date, weekday int, avg_3 double, avg_7 double, avg_14 double, stock_quantity double, days_of_stock double, label double")
+    fit = M.fit_boosted(frame, budget=24, patience=4)
+    valid = M.with_averages(M.tag_split(frame), fit.averages).where("split = 'valid'")
+    errors = []
+    for count in (fit.trees, 1, fit.trees + 3):
+        model = M.Pipeline(stages=M._tree_stages(count)).fit(M.with_averages(M.tag_split(frame), fit.averages).where("split = 'train'"))
+        errors.append(model.transform(valid).agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0])
+    assert errors[0] == pytest.approx(fit.valid_mae) and errors[0] <= min(errors)
+    gbt = model.stages[-2]
+    by_count = M.errors_by_count(gbt, M.PipelineModel(stages=model.stages[:-2]).transform(valid))
+    assert by_count[-1] == pytest.approx(errors[2]) and by_count[0] == pytest.approx(errors[1]) and by_count[fit.trees - 1] == pytest.approx(errors[0])
