@@ -2,9 +2,9 @@
 
 Plan shape. Clean records are summed per series and day (partial aggregation
 before the shuffle, so a hot product or city costs one row per task and day).
-Each series' days are then collected into a date-to-units map — bounded by
-the days in the range, not by the raw line count — and the calendar is
-expanded inside that one task with ``inline(transform(sequence(lo, hi)))``.
+Each series' days are then collected in one place — bounded by the days in the
+range, not by the raw line count — and the zero days between them are added
+there.
 The rolling windows and the latest-row pick reuse the series partitioning, so
 the whole panel needs one exchange on the series key after daily totals.
 
@@ -12,7 +12,7 @@ The global date range comes from a scalar subquery, not from a cross join or
 a driver-side collect.
 
 Snapshot-only jobs never expand the calendar: the last day's trailing means
-are computed from the map directly, so they cost one row per series.
+are sums over the last days, so they cost one row per series.
 """
 
 from __future__ import annotations
@@ -61,6 +61,12 @@ class Bounds:
             daily.select(F.max("date")).scalar(),
         )
 
+    @classmethod
+    def read(cls, daily: DataFrame) -> "Bounds":
+        """The same as constants, read first, so that scans can skip files by them."""
+        lo, hi = daily.agg(F.min("date"), F.max("date")).first()
+        return cls(F.lit(lo).cast("date"), F.lit(hi).cast("date"))
+
     def days(self) -> Column:
         return F.datediff(self.hi, self.lo) + 1
 
@@ -72,10 +78,6 @@ def series_maps(daily: DataFrame) -> DataFrame:
     )
 
 
-def _units_on(day: Column) -> Column:
-    return F.coalesce(F.try_element_at(F.col("units_by_day"), day), F.lit(0.0))
-
-
 def expand(series: DataFrame, start: Column, end: Column, extra: list[str] | None = None) -> DataFrame:
     """Rows for every day from ``start`` to ``end`` of every series; none if the range is empty.
 
@@ -161,11 +163,16 @@ def demand_panel(
     the date range, for building some series against the range of all.
     """
     bounds = bounds or Bounds.of(daily)
-    series = attach_stock(series_maps(daily), stock)
     start = bounds.lo
+    series = series_maps(daily)
     if since is not None:
         warmup = max(settings.spans) - 1
         start = F.greatest(bounds.lo, F.date_sub(since, warmup))
+        # Series without sales in these days have rows too.
+        none = F.create_map().cast("map<date,double>")
+        recent = series_maps(daily.where(F.col("date") >= start))
+        series = daily.select(*KEYS).distinct().join(recent, KEYS, "left").withColumn("units_by_day", F.coalesce("units_by_day", none))
+    series = attach_stock(series, stock)
     rows = expand(series, start, bounds.hi, extra=["stock_quantity"])
     panel = add_rolling(rows, settings.spans).withColumn("days_of_stock", days_of_stock(settings))
     if since is not None:
@@ -210,8 +217,8 @@ def latest_rows(panel: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
 def recent_history(daily: DataFrame, stock: DataFrame, n: int = 30) -> DataFrame:
     """The last ``n`` days of every series (all of it when shorter)."""
-    hi = Bounds.of(daily).hi
-    return demand_panel(daily, stock, since=F.date_sub(hi, n - 1))
+    bounds = Bounds.read(daily)
+    return demand_panel(daily, stock, since=F.date_sub(bounds.hi, n - 1), bounds=bounds)
 
 
 def series_slice(

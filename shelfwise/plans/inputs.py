@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +13,15 @@ from shelfwise.sources import sales as S
 from shelfwise.sources import stock as ST
 from shelfwise.sources.action_log import parse_action_records
 from shelfwise.sources.tables import read_table
-from shelfwise.session import ensure_checkpoint_dir
+from shelfwise.session import input_fingerprint, job_tag
+from shelfwise.sources.table_store import TableStore
 
 
 class Inputs:
     """Raw tables of ``base_dir`` and the lazy frames derived from them.
 
     Each property is a plan that Catalyst optimises together with whatever the
-    caller builds on top; only ``daily`` runs a job, for its checkpoint.
+    caller builds on top; only ``daily`` may run a job, to store the totals.
     """
 
     def __init__(self, spark: SparkSession, base_dir: str):
@@ -60,15 +62,17 @@ class Inputs:
 
     @cached_property
     def daily(self) -> DataFrame:
-        """Daily totals, checkpointed to the shared checkpoint folder.
+        """Daily totals, kept for as long as the sales log and the rules that clean it are the same.
 
         Every panel, snapshot and report starts from these, and the global
-        date range is read from them too; checkpointing computes them once
-        per job (one pass over the raw lines) and cuts the lineage, so a lost
-        executor recomputes from the checkpoint rather than the raw files.
+        date range is read from them too. The first job after new sales parses
+        the raw lines; the others read the totals, which lie in the order of
+        their dates, so a job that needs the last days skips the rest.
         """
-        ensure_checkpoint_dir(self.spark)
-        return P.daily_sales(self.clean_units).checkpoint(eager=True)
+        log = input_fingerprint(self.spark, [f"{self.base_dir.rstrip('/')}/sales_log.parquet"])
+        rules = job_tag(inspect.getsource(S) + inspect.getsource(P.daily_sales))
+        store = TableStore.of(self.spark, self.base_dir, f"daily-{log}-{rules}")
+        return store.made_once("daily", lambda: P.daily_sales(self.clean_units).repartitionByRange("date").sortWithinPartitions("date"))
 
     @cached_property
     def filled(self) -> DataFrame:

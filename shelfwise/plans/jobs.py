@@ -676,7 +676,7 @@ def _sequence_model(spark: SparkSession, base_dir: str) -> tuple[LinearRegressio
 
 def _last_windows(inputs: Inputs, bounds: DataFrame) -> DataFrame:
     """The last scaled days of every series, from the end of the panel alone."""
-    span = P.Bounds.of(inputs.daily)
+    span = P.Bounds.read(inputs.daily)
     tail = P.demand_panel(inputs.daily, inputs.stock, since=F.date_sub(span.hi, M.LOOKBACK - 1), bounds=span)
     return M.last_windows(tail, bounds).withColumn("history_rows", span.days().cast("long"))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,6 +22,10 @@ from shelfwise.session import hadoop_path, job_tag, store_root
 _TABLE, _LOAD = "stored_table", "stored_load"
 
 
+class ChangedMeanwhile(RuntimeError):
+    """Another run has changed a store since this one began to."""
+
+
 class TableStore:
     """The tables under ``path``, as of their newest version."""
 
@@ -72,6 +77,19 @@ class TableStore:
     def change(self) -> "Change":
         return Change(self)
 
+    def made_once(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """The rows of a table that ``make`` gives if it isn't stored yet."""
+        if (found := self.read(name)) is not None:
+            return found
+        change = self.change()
+        change.replace(name, make())
+        try:
+            change.commit()
+        except ChangedMeanwhile:
+            # Another run may have made the same table at the same time.
+            return self.made_once(name, make)
+        return self.read(name)
+
 
 class Change:
     """New rows for some tables of a store, which readers see after ``commit``.
@@ -115,5 +133,5 @@ class Change:
         stream.write(bytearray(json.dumps(self._tables).encode()))
         stream.close()
         if fs.exists(file) or not fs.rename(draft, file):
-            raise RuntimeError(f"another run has changed {self.store.path} since this one began; run it again")
+            raise ChangedMeanwhile(f"another run has changed {self.store.path} since this one began; run it again")
         return version
