@@ -38,8 +38,8 @@ def projected_stockouts(snapshot: DataFrame, forecast: DataFrame) -> DataFrame:
     )
 
 
-def outstanding_orders(quantities: DataFrame, actions: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Per product to reorder: its open orders at ``as_of`` (UTC) and what is still to be ordered.
+def open_orders(actions: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Per product with open orders at ``as_of`` (UTC): ``open_orders``, units ``on_order`` and ``next_arrival``.
 
     An order arrives ``eta_days`` after it was raised (7 if unknown or outside
     0 to 365) and is open until then, unless the product's orders were
@@ -53,17 +53,21 @@ def outstanding_orders(quantities: DataFrame, actions: DataFrame, as_of: dt.date
         "product_id", "logged_at", F.col("qty").alias("_ordered"), F.date_add(epoch_day("logged_at"), eta).alias("_arrives")
     )
     still_open = F.col("_cancelled").isNull() | (F.col("logged_at") > F.col("_cancelled"))
-    orders = (
+    return (
         raised.where(F.col("_arrives") >= F.lit(as_of.date()))
         .join(cancelled, "product_id", "left")
         .where(still_open)
         .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("_open"), F.sum("_ordered").alias("_on_order"), F.min("_arrives").alias("next_arrival"))
+        .agg(F.count(F.lit(1)).alias("open_orders"), F.sum("_ordered").alias("on_order"), F.min("_arrives").alias("next_arrival"))
     )
+
+
+def outstanding_orders(quantities: DataFrame, actions: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Per product to reorder: its open orders at ``as_of`` and what is still to be ordered."""
     none = F.lit(0).cast("long")
-    on_order = F.coalesce("_on_order", none)
-    return quantities.select("product_id", "qty").join(orders, "product_id", "left").select(
-        "product_id", "qty", F.coalesce("_open", none).alias("open_orders"), on_order.alias("on_order"),
+    on_order = F.coalesce("on_order", none)
+    return quantities.select("product_id", "qty").join(open_orders(actions, as_of), "product_id", "left").select(
+        "product_id", "qty", F.coalesce("open_orders", none).alias("open_orders"), on_order.alias("on_order"),
         "next_arrival", F.greatest(none, F.col("qty") - on_order).alias("to_order"),
     )
 

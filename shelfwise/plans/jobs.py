@@ -27,6 +27,7 @@ from shelfwise.operators import product_models as PM
 from shelfwise.operators import reports as R
 from shelfwise.operators import requests as RQ
 from shelfwise.operators import stock as K
+from shelfwise.operators import supply as SU
 from shelfwise.plans.inputs import Inputs
 from shelfwise.session import input_fingerprint, job_dir, job_tag
 from shelfwise.sources import catalog as C
@@ -756,6 +757,32 @@ def stock_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return PL.stock_reconciliation(inputs.daily, ST.prepare_counts(inputs.stock_levels))
 
 
+def stock_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spare stock to move from well-stocked cities to those with an urgent shortage."""
+    return SU.stock_transfers(Inputs(spark, base_dir).snapshot)
+
+
+def shortage_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How to end each product's shortages: move stock, wait for open orders, order the rest."""
+    inputs = Inputs(spark, base_dir)
+    return SU.shortage_plan(inputs.snapshot, inputs.actions, inputs.catalog, _dt.datetime.combine(AS_OF, _dt.time()))
+
+
+def _deliveries(inputs: Inputs) -> DataFrame:
+    return SU.delivery_times(inputs.raw("supplier_orders"), inputs.raw("store_counts"), inputs.suppliers)
+
+
+def supplier_delivery_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from orders to the stock counts that show their arrival, per supplier."""
+    return _deliveries(Inputs(spark, base_dir))
+
+
+def order_deadlines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last day to order each product for each city."""
+    inputs = Inputs(spark, base_dir)
+    return SU.order_deadlines(inputs.snapshot, inputs.catalog, _deliveries(inputs))
+
+
 def category_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly units by category and sub-category with subtotals."""
     inputs = Inputs(spark, base_dir)
@@ -764,4 +791,4 @@ def category_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "KEYS", "P", "PL", "R", "K", "Inputs", "job_dir", "C", "S", "ST",
-    "summarize_actions", "annotations", "input_fingerprint", "inspect", "job_tag", "A", "O", "PM", "LinearRegressionModel", "TableStore", "read_outbox", "write_outbox", "AS_OF", "RUN_ID", "FC", "RQ", "ANS", "M", "MS"}]
+    "summarize_actions", "annotations", "input_fingerprint", "inspect", "job_tag", "A", "O", "PM", "SU", "LinearRegressionModel", "TableStore", "read_outbox", "write_outbox", "AS_OF", "RUN_ID", "FC", "RQ", "ANS", "M", "MS"}]
