@@ -29,6 +29,7 @@ from shelfwise.operators import requests as RQ
 from shelfwise.operators import stock as K
 from shelfwise.operators import supply as SU
 from shelfwise.plans.inputs import Inputs
+from shelfwise.plans.restock_cycle import restock_run, stored_orders
 from shelfwise.session import input_fingerprint, job_dir, job_tag
 from shelfwise.sources import catalog as C
 from shelfwise.sources import model_store as MS
@@ -757,6 +758,17 @@ def stock_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return PL.stock_reconciliation(inputs.daily, ST.prepare_counts(inputs.stock_levels))
 
 
+def restock_runs(spark: SparkSession, base_dir: str, first: _dt.date = _dt.date(2025, 2, 1), last: _dt.date = AS_OF) -> DataFrame:
+    """The orders of a restock run on the first day of every month from ``first`` to ``last``, on tables kept from run to run."""
+    inputs = Inputs(spark, base_dir)
+    store = TableStore(spark, job_dir(spark, "restock_runs", base_dir))
+    day = first
+    while day <= last:
+        restock_run(store, day, inputs.sales_log, inputs.stock_levels, inputs.raw("product_catalog"))
+        day = (day + _dt.timedelta(31)).replace(day=1)
+    return stored_orders(store)
+
+
 def stock_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Spare stock to move from well-stocked cities to those with an urgent shortage."""
     return SU.stock_transfers(Inputs(spark, base_dir).snapshot)
@@ -791,4 +803,4 @@ def category_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "KEYS", "P", "PL", "R", "K", "Inputs", "job_dir", "C", "S", "ST",
-    "summarize_actions", "annotations", "input_fingerprint", "inspect", "job_tag", "A", "O", "PM", "SU", "LinearRegressionModel", "TableStore", "read_outbox", "write_outbox", "AS_OF", "RUN_ID", "FC", "RQ", "ANS", "M", "MS"}]
+    "summarize_actions", "annotations", "input_fingerprint", "inspect", "job_tag", "A", "O", "restock_run", "stored_orders", "PM", "SU", "LinearRegressionModel", "TableStore", "read_outbox", "write_outbox", "AS_OF", "RUN_ID", "FC", "RQ", "ANS", "M", "MS"}]
