@@ -34,7 +34,7 @@ _UNIT_NAMES = np.sort(Words(pa.array([" ".join(UNITS)])).hashes)
 
 
 class _Tokens:
-    """The words of some texts, numbers such as 1,200.5 as one, and the symbols of their templates, in which a run of names is one."""
+    """The words of some texts, numbers such as 1,200.5 and 3/4 as one, and the symbols of their templates, in which a run of names is one."""
 
     def __init__(self, column: pa.Array):
         words = Words(column, NOT_ALNUM)
@@ -44,7 +44,7 @@ class _Tokens:
         glued = np.zeros(len(head), bool)
         if len(head):
             gap = words.data[np.minimum(words.end[:-1], len(words.data) - 1)]
-            glued[1:] = number[1:] & number[:-1] & (words.start[1:] == words.end[:-1] + 1) & np.isin(gap, [44, 46]) & (doc[1:] == doc[:-1])
+            glued[1:] = number[1:] & number[:-1] & (words.start[1:] == words.end[:-1] + 1) & np.isin(gap, [44, 46, 47]) & (doc[1:] == doc[:-1])
         own = np.flatnonzero(~glued)
         self.words = mix(_joined(words.hashes, own)) if len(own) else words.hashes
         self.doc = doc[own]

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfwise.llm import contamination, filter_audit, host_rules, language_model, near_duplicates, packing, quality, sharding, toxicity, vector_clusters
 from shelfwise.llm.rows import part_of
+from shelfwise.session import store_root
 
 #: Scores from here on count as label 1.
 DECISION = 0.7
@@ -16,9 +19,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of each document, none over 64 MB of text."""
-    sizes = _table(spark, folder, "documents").select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).alias("n_bytes"))
-    return sharding.assign_shards(sizes, F.col("n_bytes"))
+    """Write the documents by shard, none over 64 MB of text, and return the shard of each."""
+    docs = _table(spark, folder, "documents").withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)))
+    path = f"{store_root(spark)}/shelfwise/shards-{uuid.uuid4().hex}"
+    return sharding.write_shards(docs, path, F.col("n_bytes")).select("doc_id", "n_bytes", "shard", "shard_depth", "shard_rows", "shard_bytes")
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:

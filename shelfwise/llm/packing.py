@@ -11,6 +11,7 @@ each sequence.
 from __future__ import annotations
 
 import os
+import re
 from functools import cache
 
 import numpy as np
@@ -22,6 +23,8 @@ from shelfwise.llm.words import NOT_ALNUM, SPACE, Words, slices
 SEQUENCE_TOKENS = 4096
 #: Text of one group, about.
 GROUP_BYTES = 16 << 20
+#: Words are parted by the same characters in single texts as in columns of them.
+_WORD = re.compile(r"[^ \t\n\v\f\r]+")
 _CACHED_WORDS = 500_000
 _KNOWN_WORDS = 1_500_000
 _ENCODED_WORDS = 300
@@ -117,7 +120,7 @@ class WordTokenizer:
         if len(self.sizes) > _CACHED_WORDS:
             self.sizes.clear()
         total = 0
-        for word in text.split():
+        for word in _WORD.findall(text):
             if word not in self.sizes:
                 self.sizes[word] = len(self.tokenizer.encode(word, add_special_tokens=False).ids)
             total += self.sizes[word]

@@ -23,6 +23,8 @@ from shelfwise.llm.words import text_bytes
 #: Labelled texts that the dictionaries and the calibration are fitted on, at most.
 SAMPLE_ROWS = 15_000
 DICTIONARY_BYTES = 64 << 10
+#: Text that each dictionary is trained on, at most.
+SOURCE_BYTES = 100 * DICTIONARY_BYTES
 #: Dictionaries help at the start of a stream, so texts are compressed in blocks of this size.
 BLOCK_BYTES = 4 << 10
 LEVEL = 3
@@ -32,14 +34,28 @@ def _blocks(text: bytes) -> list[bytes]:
     return [text[i : i + BLOCK_BYTES] for i in range(0, len(text), BLOCK_BYTES)]
 
 
-def _dictionary(texts: Iterable[bytes]) -> bytes:
-    """A dictionary of the texts' common parts; of few texts, the texts themselves."""
+def drawn_blocks(texts: Iterable[bytes], most: int = SOURCE_BYTES) -> list[bytes]:
+    """Blocks of all texts, ``most`` bytes of them together.
+
+    Every text gives one block before any gives a second, and so on; which
+    blocks and texts come first is drawn at random, the same in every run.
+    """
+    draw = np.random.default_rng(0)
+    turns = []
+    for blocks in map(_blocks, texts):
+        turns += [(turn, draw.random(), blocks[i]) for turn, i in enumerate(draw.permutation(len(blocks)).tolist())]
     samples, total = [], 0
-    for block in (b for t in texts for b in _blocks(t)):
-        if total > 100 * DICTIONARY_BYTES:
+    for _, _, block in sorted(turns, key=lambda t: t[:2]):
+        if total + len(block) > most:
             break
         samples.append(block)
         total += len(block)
+    return samples
+
+
+def _dictionary(texts: Iterable[bytes]) -> bytes:
+    """A dictionary of the texts' common parts; of few texts, the texts themselves."""
+    samples = drawn_blocks(texts)
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):  # too few samples to find common parts

@@ -7,13 +7,17 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import StructType
 
 from shelfwise.llm.words import slices
 from shelfwise.session import store_root
 
 
+#: Text that is brought together for fitting a model, at most.
+SAMPLE_BYTES = 64 << 20
+
+
 def part_of(key: str, parts: int) -> Column:
     """The part, from 0 to ``parts - 1``, that a row falls in by the CRC-32 of its key as text; null for a null key."""
     return F.crc32(F.col(key).cast("string")) % parts
@@ -45,11 +49,13 @@ def with_score(docs: DataFrame, scorer: Callable[[pa.Array], np.ndarray], name:
     return kept.mapInArrow(score, StructType([*kept.schema.fields]).add(name, "double"))
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column, rows: int, key: str = "doc_id", text: str = "text") -> tuple[list[str], np.ndarray]:
-    """Up to ``rows`` labelled texts and their 0/1 labels, for fitting on one machine.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Column, rows: int, key: str = "doc_id", text: str = "text", most_bytes: int = SAMPLE_BYTES) -> tuple[list[str], np.ndarray]:
+    """Up to ``rows`` labelled texts of ``most_bytes`` together and their 0/1 labels, for fitting on one machine.
 
     The rows are those with the lowest hash of their key among labelled rows
     that are ``usable``, so they are the same in every run and evenly spread.
+    Where they are too long together, the first by the same hash are taken, and
+    texts over a 64th of ``most_bytes`` are left out.
     Rows without a key or label are left out; a key labelled twice counts by
     its higher label.
     """
@@ -60,9 +66,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
         .orderBy(F.xxhash64("k"), "k")
         .limit(rows)
     )
+    # at most ``rows`` rows, so one task can put them in order
+    so_far = F.sum(F.octet_length("t")).over(Window.orderBy(F.xxhash64("k"), "k").rowsBetween(Window.unboundedPreceding, 0))
     found = (
         docs.select(F.col(key).alias("k"), F.coalesce(text, F.lit("")).alias("t"))
         .join(F.broadcast(picked), "k")
+        .where(F.octet_length("t") <= most_bytes // 64)
+        .withColumn("so_far", so_far)
+        .where(F.col("so_far") <= most_bytes)
         .select("t", "y")
         .toArrow()
     )

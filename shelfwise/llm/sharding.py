@@ -57,3 +57,9 @@ def assign_shards(rows: DataFrame, size: Column, key: str = "doc_id", limit: int
             return done
         left = stored(found.where("s is null").select("row", "bytes", "address"), "addresses")
         depth = deepest
+
+
+def write_shards(rows: DataFrame, path: str, size: Column, key: str = "doc_id", limit: int = LIMIT_BYTES) -> DataFrame:
+    """Write whole ``rows`` to ``path``, one folder per shard, and return them as written; see ``assign_shards``."""
+    assign_shards(rows, size, key, limit).repartition("shard").write.partitionBy("shard").parquet(path)
+    return rows.sparkSession.read.parquet(path)

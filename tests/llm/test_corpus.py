@@ -124,6 +124,31 @@ def test_quality_of_held_out_texts(spark):
     assert quality.fit_quality(docs, labels.limit(0)).prior == 0.5
 
 
+def test_dictionaries_draw_on_all_texts():
+    # Made up: one long text of blocks that say where they are, then many short ones.
+    short = [b"short %06d" % i for i in range(50)]
+    long = b"".join(b"%08d" % i * (quality.BLOCK_BYTES // 8) for i in range(100))
+    seen = quality.drawn_blocks([long, *short], most=10 * quality.BLOCK_BYTES)
+    assert set(short) <= set(seen) and len(seen) == 50 + 9
+    assert max(int(b[:8]) for b in seen if b not in short) > 20  # not the long text's first blocks
+
+
+def test_sample_has_a_bound_in_bytes(spark):
+    docs = table(spark, ["x" * 10] * 100 + ["y" * 11])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1, 102)], "doc_id long, toxic int")
+    texts, y = rows.labelled_sample(docs, labels, "toxic", F.lit(True), 200, most_bytes=640)
+    assert texts == ["x" * 10] * 64 and set(y) == {0, 1}
+
+
+def test_shards_are_written_whole(spark, tmp_path):
+    docs = table(spark, [None, "", *(prose(i, 40) for i in range(60))]).union(table(spark, [None, "again"]))
+    written = sharding.write_shards(docs, str(tmp_path / "shards"), F.octet_length("text"), limit=3000)
+    assert sorted(map(str, written.select(docs.columns).collect())) == sorted(map(str, docs.collect()))
+    sizes = written.groupBy("shard").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0))).alias("n"), F.max("shard_bytes").alias("told")).collect()
+    assert len(sizes) > 5 and all(r.n == r.told <= 3000 for r in sizes)
+    assert len([p for p in (tmp_path / "shards").iterdir() if p.name.startswith("shard=")]) == len(sizes)
+
+
 def test_toxicity_and_its_sentences(spark):
     docs = labelled(spark, lambda t, i: f"{t} You utter blockhead {WORDS[i % 16]}. {t}")
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id long, toxic int")
@@ -169,6 +194,15 @@ def test_counts_follow_edits(spark, odd_texts, tokenizer):
     assert found.where("doc_id = 10").first()["encoded_chars"] < 2000
 
 
+def test_counts_follow_edits_with_other_white_space(spark, tokenizer):
+    # Made up: characters that part words for Python but not for the tokenizer.
+    edits = F.expr("array(struct(1 as at, 0 as length, 'a\\u001cb\\u00a0c\\u2003d' as text))")
+    counted = token_counts.count_tokens(table(spark, ["one two", ""]), tokenizer).withColumn("edits", edits)
+    found = token_counts.apply_edits(counted, tokenizer).select("doc_id", "text", F.col("tokens").alias("followed"))
+    assert found.first()["text"] == "oa\x1cb\xa0c\u2003dne two"
+    assert token_counts.count_tokens(found, tokenizer).where("followed != tokens").isEmpty()
+
+
 def test_conversations_can_be_read_back(spark):
     said = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "\\-</s>"), (1, 2, None, None), (2, 1, "tool\n", "<s><s>"), (2, 0, "system", ""), (None, None, "user", "[INST[INST]")]
     made = chat_format.format_conversations(spark.createDataFrame(said, "conv_id long, turn long, role string, text string"))
@@ -234,6 +268,7 @@ def test_short_and_dense_questions_are_found_with_other_values(spark):
         ("On the way home from school Anna counts the lamps of every street she takes", [("Anna", "Anna Maria")]),
         ("A box of 3 cm by 4 cm by 5 cm holds 6 g and 7 mg of salt how heavy are 8 kg", [("3 cm by 4 cm by 5 cm", "13 inch by 14 inch by 15 inch"), ("6 g", "16 lb"), ("8 kg", "18 oz")]),
         ("Sort these marks of a class 3 4 5 6 7 8 9 10 11", [("3 4 5 6 7 8 9 10 11", "21 22 23 24 25 26 27 28 29")]),
+        ("Stir 3/4 cup of sugar into 3 cups of warm milk and wait until it has dissolved", [("3/4 cup", "1/2 cup"), ("3 cups", "5 cups")]),
     ]
     texts = []
     for question, edits in cases:
