@@ -24,6 +24,7 @@ from shelfwise.operators import models as M
 from shelfwise.operators import panel as P
 from shelfwise.operators import planning as PL
 from shelfwise.operators import product_models as PM
+from shelfwise.operators import repair as RP
 from shelfwise.operators import reports as R
 from shelfwise.operators import requests as RQ
 from shelfwise.operators import stock as K
@@ -758,6 +759,12 @@ def stock_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     return PL.stock_reconciliation(inputs.daily, ST.prepare_counts(inputs.stock_levels))
 
 
+def merge_split_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest day of every series with misspelt products and cities put together."""
+    inputs = Inputs(spark, base_dir)
+    return RP.merge_split_series(inputs.clean_units, inputs.daily, ST.prepare_counts(inputs.stock_levels), K.urgent_stock(inputs.snapshot))
+
+
 def restock_runs(spark: SparkSession, base_dir: str, first: _dt.date = _dt.date(2025, 2, 1), last: _dt.date = AS_OF) -> DataFrame:
     """The orders of a restock run on the first day of every month from ``first`` to ``last``, on tables kept from run to run."""
     inputs = Inputs(spark, base_dir)
@@ -803,4 +810,4 @@ def category_sales(spark: SparkSession, base_dir: str) -> DataFrame:
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "KEYS", "P", "PL", "R", "K", "Inputs", "job_dir", "C", "S", "ST",
-    "summarize_actions", "annotations", "input_fingerprint", "inspect", "job_tag", "A", "O", "restock_run", "stored_orders", "PM", "SU", "LinearRegressionModel", "TableStore", "read_outbox", "write_outbox", "AS_OF", "RUN_ID", "FC", "RQ", "ANS", "M", "MS"}]
+    "summarize_actions", "annotations", "input_fingerprint", "inspect", "job_tag", "A", "O", "RP", "restock_run", "stored_orders", "PM", "SU", "LinearRegressionModel", "TableStore", "read_outbox", "write_outbox", "AS_OF", "RUN_ID", "FC", "RQ", "ANS", "M", "MS"}]
