@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from shelfwise.llm.rows import stored
+from shelfwise.llm.rows import join_dealt, stored
 
 
-def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
+def _to_smallest(edges: DataFrame, larger_only: bool, total: int) -> DataFrame:
     """Link neighbours to the smallest node next to them.
 
     With ``larger_only``, every node tells its larger neighbours of the
     smallest node it knows; otherwise it tells its smaller ones and itself.
-    The smallest is found by an aggregation that combines before the shuffle,
-    so a node with very many neighbours is never gathered in one place.
+    The smallest is found by an aggregation that combines before the shuffle
+    and told to the neighbours in several tasks, so a node with very many
+    neighbours is never gathered in one place. ``total``: edges, about.
     """
     both = edges.union(edges.select("b", "a")) if larger_only else edges
-    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    told = both.join(least, "a")
+    least = both.groupBy("a").agg(F.min("b").alias("m"), F.count("*").alias("size")).select("a", F.least("a", "m").alias("m"), "size")
+    told = join_dealt(both, least, "a", "size", total)
     if larger_only:
         out = told.where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     else:
@@ -37,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "edges")
     before = edges.agg(*print_of).first()
     while before["n"]:
-        edges = stored(_to_smallest(_to_smallest(edges, True), False), "edges")
+        edges = stored(_to_smallest(_to_smallest(edges, True, before["n"]), False, before["n"]), "edges")
         now = edges.agg(*print_of).first()
         if now == before:
             break

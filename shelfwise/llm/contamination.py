@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from shelfwise.llm.rows import stored
 from shelfwise.llm.words import LOWER, NOT_ALNUM, Words, mix, sequences, slices, stream
 
 #: Words in a window.
@@ -157,6 +158,25 @@ def _covered(windows: Column) -> Column:
     return F.aggregate(F.array_sort(windows), start, add)
 
 
+def _filter(asked: DataFrame) -> tuple[np.ndarray, list[int]]:
+    """A bitmap of the names that the questions' windows have, and the windows' sizes.
+
+    Tasks combine 64 bits to a row, so however many questions there are, the
+    bitmap comes in as many rows as it has such words at most.
+    """
+    bit = F.shiftrightunsigned("window", 64 - FILTER_BITS)
+    rows = (
+        asked.select(F.shiftright(bit, 6).alias("at"), F.pmod(bit, F.lit(64)).cast("int").alias("bit"), "size")
+        .groupBy("at")
+        .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"), F.expr("bit_or(shiftleft(1L, size))").alias("sizes"))
+        .toArrow()
+    )
+    words = np.zeros(1 << FILTER_BITS - 6, "<i8")
+    words[rows["at"].to_numpy()] = rows["bits"].to_numpy()
+    sizes = int(np.bitwise_or.reduce(rows["sizes"].to_numpy(), initial=0))
+    return words.view(np.uint8), [k for k in range(1, WINDOW + 1) if sizes >> k & 1]
+
+
 def find_questions(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", item: str = "item_id", text: str = "text") -> DataFrame:
     """Which documents contain which benchmark texts.
 
@@ -170,11 +190,7 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", i
     """
     questions = benchmark.select(F.col(item).alias("item"), F.col(text).alias("text")).where("text is not null")
     asked = questions.mapInArrow(lambda batches: (r for b in slices(batches) for r in _rows(b, "item", list(range(1, WINDOW + 1)), None, True)), _schema(questions, "item")).distinct()
-    shift = 64 - FILTER_BITS
-    marks = asked.select(F.shiftrightunsigned("window", shift).cast("int").alias("bit"), "size").distinct().toArrow()
-    bits = np.zeros(1 << FILTER_BITS, bool)
-    bits[marks["bit"].to_numpy()] = True
-    passes, sizes = np.packbits(bits, bitorder="little"), sorted(set(marks["size"].to_pylist()))
+    passes, sizes = _filter(asked)
     shared = docs.sparkSession.sparkContext.broadcast(passes)
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     seen = texts.mapInArrow(lambda batches: (r for b in slices(batches) for r in _rows(b, "doc", sizes, shared.value, False)), _schema(texts, "doc"))
@@ -205,3 +221,32 @@ def find_questions(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", i
     return lined.groupBy("doc", "item").agg(best.alias("b"), F.min("template").alias("t")).select(
         F.col("doc").alias(key), F.col("item").alias(item), "b.matched_words", "b.question_words", (-F.col("b.col3")).alias("first_word"), (F.col("t") == 1).alias("changed")
     )
+
+
+def _builds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds a name of the template of each whole text."""
+    for batch in slices(batches):
+        tokens = _Tokens(batch.column("text"))
+        doc = tokens.doc[tokens.start[:-1]]
+        place = (np.arange(len(doc)) - np.searchsorted(doc, doc)).astype(np.uint64)
+        names = np.zeros(batch.num_rows, np.uint64)
+        np.add.at(names, doc, mix(tokens.template ^ mix(place)))
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names.view(np.int64))], names=["item", "text", "build"])
+
+
+def documents_with_questions(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The keys of the documents that contain any benchmark text, each once.
+
+    These are the documents of ``find_questions``. Many questions may be of one
+    build, with other values in the same words, and a document that has one of
+    them mostly matches all. So one question of each build is looked for
+    first, and the others only in the documents where none was found.
+    """
+    asked = benchmark.select(F.xxhash64(text).alias("item"), F.col(text).alias("text")).where("text is not null").distinct()
+    asked = stored(asked.mapInArrow(_builds, "item long, text string, build long"), "questions")
+    first = asked.groupBy("build").agg(F.min("item").alias("item"))
+    found = stored(find_questions(docs, asked.join(first, ["build", "item"], "left_semi"), key, "item", text).select(key).distinct(), "found")
+    others = asked.join(first, ["build", "item"], "left_anti")
+    if others.isEmpty():
+        return found
+    return found.union(find_questions(docs.join(found, key, "left_anti"), others, key, "item", text).select(key).distinct())

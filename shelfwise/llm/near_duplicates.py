@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.rows import stored
+from shelfwise.llm.rows import join_dealt, stored
 from shelfwise.llm.words import Words, mix, shingle_sets, slices, stream
 
 BANDS, ROWS = 32, 4
@@ -28,11 +28,10 @@ SAMPLES = BANDS * ROWS
 SKETCH_BITS = 256
 #: Estimates below the asked similarity by this much are still compared in full: over four standard errors of the samples and the sketch.
 MARGIN = 0.22
-#: Members of a bucket whose sketches are compared with each other; those of larger buckets are all compared in full.
-BUCKET_ROWS = 4096
+#: Sketches that one task compares at once; larger buckets are dealt over several tasks.
+TASK_SKETCHES = 32_768
 #: Shingles that one task compares at once; larger groups are dealt over several tasks.
 TASK_SHINGLES = 8_000_000
-_GROUP_ROWS = 200_000
 
 _FACTORS = (stream(SAMPLES, 101) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _MASKS = (stream(SAMPLES, 103) >> np.uint64(32)).astype(np.uint32)
@@ -92,25 +91,32 @@ def _runs(keys: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _likely_links(most_bits: float):
-    """For each bucket, a tree over every set of members that chains of similar sketches connect."""
+    """For each bucket, a tree over every set of members that chains of similar sketches connect, and the most typical member."""
 
     def link(table: pa.Table) -> pa.Table:
         doc = table.column("doc").to_numpy()
         sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(doc), -1)
         a, b = [], []
-        for rows in _runs(table.column("bucket").to_numpy()):
-            left = rows
-            reached: list[int] = []
+        for rows in _runs(table.column("group").to_numpy()):
+            hub, most = rows[0], 0
+            reached, left = [rows[0]], rows[1:]
+            bits = sketch[left]
             while len(left):
-                if not reached:
-                    reached, left = [left[0]], left[1:]
+                at = reached.pop() if reached else None
+                if at is None:
+                    at, left, bits = left[0], left[1:], bits[1:]
+                near = np.bitwise_count(bits ^ sketch[at]).sum(axis=1) <= most_bits
+                found = int(near.sum())
+                if not found:
                     continue
-                at = reached.pop()
-                near = np.bitwise_count(sketch[left] ^ sketch[at]).sum(axis=1) <= most_bits
-                a += [doc[at]] * int(near.sum())
+                if found > most:
+                    hub, most = at, found
+                a += [doc[at]] * found
                 b += doc[left[near]].tolist()
                 reached += left[near].tolist()
-                left = left[~near]
+                left, bits = left[~near], bits[~near]
+            a.append(doc[hub])
+            b.append(doc[hub])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     return link
@@ -168,36 +174,36 @@ def _verify(shingle_words: int, percent: int):
     return verify
 
 
-def _compared(groups: DataFrame, texts: DataFrame, verify, task_shingles: int) -> DataFrame:
-    """Exact links within each group of likely duplicates (``node``, ``component``, ``n`` shingles).
+def _linked(members: DataFrame, data: DataFrame, link, most: int) -> DataFrame:
+    """Links that connect the members of each group as ``link`` would if it had the whole group.
 
-    A group that one task can't hold is dealt over parts. Each part is linked
-    within itself and names its most typical text; these texts are compared
-    with all parts, which joins the parts of a large group of copies. Only
-    the texts that still lie outside the group's largest component are then
-    compared with the whole group.
+    ``members`` has ``doc``, ``group``, ``n`` (its size) and ``total`` (that of
+    its group); ``data`` has what ``link`` compares, by ``doc``. A group larger
+    than ``most`` is dealt over parts. Each part is linked within itself and
+    names its most typical member; these are compared with all parts, which
+    joins the parts of a large group of copies. Only the members that still
+    lie outside the group's largest component are then compared with the whole
+    group.
     """
-    sizes = groups.groupBy("component").agg(F.sum("n").alias("total"))
-    groups = stored(groups.join(sizes, "component").select(F.col("node").alias("doc"), F.col("component").alias("group"), "n", "total"), "groups")
 
     def compare(dealt: DataFrame) -> DataFrame:
-        return stored(dealt.select("doc", "group", "task").join(texts, "doc").groupBy("task").applyInArrow(verify, "a long, b long"), "links")
+        return stored(dealt.select("doc", "group", "task").join(data, "doc").groupBy("task").applyInArrow(link, "a long, b long"), "links")
 
-    small, large = groups.where(F.col("total") <= task_shingles), groups.where(F.col("total") > task_shingles)
-    tasks = 1 + (small.agg(F.sum("n")).first()[0] or 0) * 8 // task_shingles
+    small, large = members.where(F.col("total") <= most), members.where(F.col("total") > most)
+    tasks = 1 + (small.agg(F.sum("n")).first()[0] or 0) * 8 // most
     links = compare(small.withColumn("task", F.pmod(F.xxhash64("group"), F.lit(tasks))))
     if large.isEmpty():
         return links
-    parts = large.withColumn("parts", F.ceil(2 * F.col("total") / task_shingles)).withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")))
+    parts = large.withColumn("parts", F.ceil(2 * F.col("total") / most)).withColumn("part", F.pmod(F.xxhash64("doc"), F.col("parts")))
     task = F.xxhash64("group", "part")
     within = compare(parts.withColumn("task", task))
-    hubs = within.where("a = b").select(F.col("a").alias("doc")).join(parts.select("doc", "group"), "doc")
+    hubs = within.where("a = b").select(F.col("a").alias("doc")).distinct().join(parts.select("doc", "group"), "doc")
     every = parts.select("group", "part").distinct()
     across = compare(parts.select("doc", "group", "part").union(hubs.join(every, "group").select("doc", "group", "part")).distinct().withColumn("task", task))
     joined = parts.join(connected_components(within.union(across)).withColumnRenamed("node", "doc"), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
     main = joined.groupBy("group", "component").count().groupBy("group").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
     outside = joined.join(main, "group").where("component != main")
-    few = outside.groupBy("group").agg(F.ceil(2 * F.sum("n") / task_shingles).alias("blocks"))
+    few = outside.groupBy("group").agg(F.ceil(2 * F.sum("n") / most).alias("blocks"))
     blocks = outside.join(few, "group").withColumn("block", F.pmod(F.xxhash64("doc", F.lit(1)), F.col("blocks")))
     met = blocks.select("group", "block").distinct().join(every, "group")
     rest = parts.join(met, ["group", "part"]).select("doc", "group", "block", "part").union(blocks.drop("part").join(every, "group").select("doc", "group", "block", "part"))
@@ -205,7 +211,9 @@ def _compared(groups: DataFrame, texts: DataFrame, verify, task_shingles: int) -
     return links.union(within).union(across).union(last)
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text", task_shingles: int = TASK_SHINGLES) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text", task_shingles: int = TASK_SHINGLES, task_sketches: int = TASK_SKETCHES
+) -> DataFrame:
     """The group of each document among those whose shingle sets overlap by at least ``percent`` of their union.
 
     ``key`` is a whole number, different in every row. A text of fewer words
@@ -223,27 +231,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     banded = firsts.select("doc", F.explode("bands").alias("band"))
     buckets = (
         banded.groupBy("band")
-        .agg(F.count("*").alias("size"), F.min("doc").alias("least"), F.bit_xor(F.xxhash64("doc")).alias("x"), F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("y"))
+        .agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc")).alias("x"), F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("y"))
         .where("size > 1")
         .groupBy("size", "x", "y")  # the same members in several bands need one look
-        .agg(F.min("band").alias("band"), F.min("least").alias("least"))
+        .agg(F.min("band").alias("band"))
     )
-    members = stored(banded.join(buckets.select("band", "size", "least"), "band"), "buckets")
-    shards = 1 + members.count() // _GROUP_ROWS
-    likely = (
-        members.where(F.col("size") <= BUCKET_ROWS)
-        .select("doc", F.col("band").alias("bucket"))
-        .join(firsts.select("doc", "sketch"), "doc")
-        .groupBy(F.pmod(F.xxhash64("bucket"), F.lit(shards)))
-        .applyInArrow(_likely_links(differing_bits(percent / 100 - MARGIN)), "a long, b long")
-        .union(members.where(F.col("size") > BUCKET_ROWS).select("doc", "least"))
-    )
-    groups = connected_components(likely).join(firsts.select(F.col("doc").alias("node"), "n"), "node")
-    linked = connected_components(_compared(groups, texts, _verify(shingle_words, percent), task_shingles))
-    found = (
+    placed = join_dealt(banded, buckets.select("band", "size"), "band", "size", BANDS * signed.count())
+    members = stored(placed.select("doc", F.col("band").alias("group"), F.lit(1).alias("n"), F.col("size").alias("total")), "buckets")
+    likely = _linked(members, firsts.select("doc", "sketch"), _likely_links(differing_bits(percent / 100 - MARGIN)), task_sketches)
+    found = connected_components(likely).join(firsts.select(F.col("doc").alias("node"), "n"), "node")
+    groups = stored(found.select(F.col("node").alias("doc"), F.col("component").alias("group"), "n"), "likely")
+    sizes = groups.groupBy("group").agg(F.sum("n").alias("total"), F.count("*").alias("size"))
+    groups = stored(join_dealt(groups, sizes, "group", "size", groups.count()).drop("size"), "groups")
+    linked = connected_components(_linked(groups, texts, _verify(shingle_words, percent), task_shingles))
+    result = (
         signed.select("doc", "n", "shingle_set")
         .join(classes, "shingle_set", "left")
         .join(linked.select(F.col("node").alias("first"), "component"), "first", "left")
         .select("doc", "n", F.coalesce("component", "first", "doc").alias("component"))
     )
-    return found.select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"), (F.col("doc") == F.col("component")).alias("kept"))
+    return result.select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"), (F.col("doc") == F.col("component")).alias("kept"))

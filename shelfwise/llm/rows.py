@@ -16,6 +16,10 @@ from shelfwise.session import store_root
 
 #: Text that is brought together for fitting a model, at most.
 SAMPLE_BYTES = 64 << 20
+#: A key with more than one in so many of the rows is frequent.
+FREQUENT = 1000
+#: Tasks over which the rows of a frequent key are dealt.
+DEALT = 64
 
 
 def part_of(key: str, parts: int) -> Column:
@@ -34,6 +38,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_dealt(many: DataFrame, ones: DataFrame, key: str, size: str, total: int) -> DataFrame:
+    """``many`` joined on ``key`` with ``ones``, which has a row for each key and, in ``size``, how many rows of ``many`` have it.
+
+    The rows of frequent keys are dealt over several tasks, each with a copy of
+    the key's row in ``ones``. ``total`` is the number of rows in ``many``,
+    about; no more than ``FREQUENT`` keys can be frequent, so all tasks can know them.
+    """
+    often = F.col(size) * FREQUENT > total
+    known = F.broadcast(ones.where(often).select(key, F.lit(True).alias("_often")))
+    dealt = many.join(known, key, "left").withColumn("_part", F.when(F.col("_often"), F.pmod(F.xxhash64(*many.columns), F.lit(DEALT)).cast("int")).otherwise(0)).drop("_often")
+    copies = ones.withColumn("_part", F.explode(F.when(often, F.sequence(F.lit(0), F.lit(DEALT - 1))).otherwise(F.array(F.lit(0)))))
+    return dealt.join(copies, [key, "_part"]).drop("_part")
+
+
 def with_score(docs: DataFrame, scorer: Callable[[pa.Array], np.ndarray], name: str = "score", text: str = "text") -> DataFrame:
     """All columns of ``docs`` and ``scorer`` of each whole text (null counts as empty), as ``name``.
 

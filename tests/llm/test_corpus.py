@@ -69,12 +69,12 @@ def brute_groups(texts, n, percent):
     return group, [len(s) for s in sets]
 
 
-@pytest.mark.parametrize("task_shingles", [near_duplicates.TASK_SHINGLES, 400])
-def test_near_duplicates_equal_brute_force(spark, odd_texts, task_shingles):
+@pytest.mark.parametrize(("task_shingles", "task_sketches"), [(near_duplicates.TASK_SHINGLES, near_duplicates.TASK_SKETCHES), (400, 7)])
+def test_near_duplicates_equal_brute_force(spark, odd_texts, task_shingles, task_sketches):
     words = prose(3, 120).split()
     near = [" ".join(w if random.Random(k * 999 + i).random() > 0.02 else "changed" for i, w in enumerate(words)) for k in range(25)]
     texts = [*odd_texts, " ".join(words), *near]
-    found = near_duplicates.near_duplicates(table(spark, texts, 0), 4, 80, task_shingles=task_shingles).orderBy("doc_id").toPandas()
+    found = near_duplicates.near_duplicates(table(spark, texts, 0), 4, 80, task_shingles=task_shingles, task_sketches=task_sketches).orderBy("doc_id").toPandas()
     group, sizes = brute_groups(texts, 4, 80)
     assert found.component_id.tolist() == group
     assert found.n_shingles.tolist() == sizes
@@ -282,6 +282,27 @@ def test_short_and_dense_questions_are_found_with_other_values(spark):
     assert found == {(i, i): (True, True) for i in range(len(cases))}
 
 
+def test_documents_with_any_question_of_one_build(spark):
+    # made-up questions of one build and of another, and documents that contain them whole, in part or not at all
+    build = "{} packs {} pears into every basket and carries {} baskets over the bridge before the market opens".format
+    asked = [build("Anna", i, i + 1) for i in range(10, 30)] + ["Name all rivers that flow north from the old mountain road", None, ""]
+    texts = [f"{prose(i)} {build('Boris', 70 + i, 90)} {prose(i + 1)}" for i in range(5)]
+    texts += [f"{prose(8)} {asked[20].lower()}", "Carl packs 9 pears into every basket", asked[13], None, "", prose(9)]
+    benchmark = spark.createDataFrame(list(enumerate(asked)) * 2, "item_id long, text string")
+    docs = table(spark, texts)
+    found = sorted(r["doc_id"] for r in contamination.documents_with_questions(docs, benchmark).collect())
+    pairs = {r["doc_id"] for r in contamination.find_questions(docs, benchmark).collect()}
+    assert found == sorted(pairs) == [1, 2, 3, 4, 5, 6, 8]
+    assert contamination.documents_with_questions(docs, benchmark.limit(0)).isEmpty()
+
+
+def test_frequent_keys_are_joined_over_several_tasks(spark):
+    many = spark.range(5000).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("k"), "id")
+    ones = many.groupBy("k").agg(F.count("*").alias("size"), F.max("id").alias("last"))
+    found = rows.join_dealt(many, ones, "k", "size", 5000)
+    assert found.count() == 5000 and found.where("k = 0").agg(F.min("last"), F.count("*")).first() == (4998, 1667)
+
+
 def test_operators_take_empty_tables(spark, tokenizer):
     none = table(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
