@@ -47,8 +47,8 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that contain no question of the benchmark. Equal texts share their fate, whatever their ids."""
     named = docs.select(F.xxhash64("text").alias(_ROW), "text")
-    leaks = contamination.find_questions(named, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key=_ROW)
-    return docs.withColumn(_ROW, F.xxhash64("text")).join(leaks.select(_ROW).distinct(), _ROW, "left_anti").select(docs.columns)
+    leaks = contamination.documents_with_questions(named, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), key=_ROW)
+    return docs.withColumn(_ROW, F.xxhash64("text")).join(leaks, _ROW, "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
