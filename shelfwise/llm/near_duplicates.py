@@ -225,7 +225,7 @@ def near_duplicates(
     """
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
     signed = stored(texts.mapInArrow(_signatures(shingle_words), "doc long, n long, shingle_set long, bands array<long>, sketch binary"), "signatures")
-    classes = signed.where("n > 0").groupBy("shingle_set").agg(F.min("doc").alias("first"))
+    classes = signed.where("n > 0").groupBy("shingle_set").agg(F.min("doc").alias("first"), F.count("*").alias("size"))
     firsts = signed.join(classes.select(F.col("first").alias("doc")), "doc", "left_semi")
 
     banded = firsts.select("doc", F.explode("bands").alias("band"))
@@ -236,7 +236,8 @@ def near_duplicates(
         .groupBy("size", "x", "y")  # the same members in several bands need one look
         .agg(F.min("band").alias("band"))
     )
-    placed = join_dealt(banded, buckets.select("band", "size"), "band", "size", BANDS * signed.count())
+    total = signed.count()
+    placed = join_dealt(banded, buckets.select("band", "size"), "band", "size", BANDS * total)
     members = stored(placed.select("doc", F.col("band").alias("group"), F.lit(1).alias("n"), F.col("size").alias("total")), "buckets")
     likely = _linked(members, firsts.select("doc", "sketch"), _likely_links(differing_bits(percent / 100 - MARGIN)), task_sketches)
     found = connected_components(likely).join(firsts.select(F.col("doc").alias("node"), "n"), "node")
@@ -244,10 +245,10 @@ def near_duplicates(
     sizes = groups.groupBy("group").agg(F.sum("n").alias("total"), F.count("*").alias("size"))
     groups = stored(join_dealt(groups, sizes, "group", "size", groups.count()).drop("size"), "groups")
     linked = connected_components(_linked(groups, texts, _verify(shingle_words, percent), task_shingles))
+    named = classes.join(linked.select(F.col("node").alias("first"), "component"), "first", "left").select("shingle_set", "size", F.coalesce("component", "first").alias("component"))
     result = (
-        signed.select("doc", "n", "shingle_set")
-        .join(classes, "shingle_set", "left")
-        .join(linked.select(F.col("node").alias("first"), "component"), "first", "left")
-        .select("doc", "n", F.coalesce("component", "first", "doc").alias("component"))
+        join_dealt(signed.where("n > 0").select("doc", "n", "shingle_set"), named, "shingle_set", "size", total)
+        .select("doc", "n", "component")
+        .union(signed.where("n = 0").select("doc", "n", "doc"))
     )
     return result.select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"), (F.col("doc") == F.col("component")).alias("kept"))
