@@ -38,7 +38,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = stored(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "edges")
     before = edges.agg(*print_of).first()
     while before["n"]:
-        edges = stored(_to_smallest(_to_smallest(edges, True, before["n"]), False, before["n"]), "edges")
+        # written after each half too: the second reads its input several times
+        half = stored(_to_smallest(edges, True, before["n"]), "edges")
+        edges = stored(_to_smallest(half, False, before["n"]), "edges")
         now = edges.agg(*print_of).first()
         if now == before:
             break
