@@ -35,3 +35,14 @@ def with_null_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
         if name not in df.columns:
             df = df.withColumn(name, F.lit(None).cast(dtype))
     return df
+
+
+def write_parts(rows: DataFrame, mode: str, path: str, *parts: str) -> None:
+    """Write rows to a folder for each value of ``parts``, with the rows of a folder together.
+
+    Without that, every task would write a small file to every folder, and the
+    files would grow in number with the tasks times the folders.
+    """
+    if parts:
+        rows = rows.hint("rebalance", *(F.col(p) for p in parts))
+    rows.write.mode(mode).partitionBy(*parts).parquet(path)

@@ -33,6 +33,7 @@ from shelfwise.functions.columns import KEYS, epoch_day
 from shelfwise.operators import panel as P
 from shelfwise.operators import stock as K
 from shelfwise.sources import sales as S
+from shelfwise.sources.tables import write_parts
 
 SALES_SCHEMA = (
     "date string, product_id string, city_name string, units_sold string, product_name string, "
@@ -101,12 +102,12 @@ def _append_new(spark: SparkSession, rows: DataFrame, path: str, part: str) -> N
     if _exists(spark, path):
         stored = spark.read.parquet(path).where(F.col(part).isin(parts)).select(*S.RECORD_KEY)
         new = rows.join(stored, S.RECORD_KEY, "left_anti")
-    new.write.mode("append").partitionBy(part).parquet(path)
+    write_parts(new, "append", path, part)
 
 
 def _put_batch(rows: DataFrame, path: str, batch_id: int, *parts: str) -> None:
     """Write a batch's rows as its own partition, so a batch that runs again replaces what it wrote."""
-    rows.write.mode("overwrite").partitionBy(*parts).parquet(f"{path}/batch_id={batch_id}")
+    write_parts(rows, "overwrite", f"{path}/batch_id={batch_id}", *parts)
 
 
 def apply_batch(
