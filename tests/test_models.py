@@ -117,3 +117,22 @@ def test_tree_count_has_the_lowest_error_in_units(spark):
     gbt = model.stages[-2]
     by_count = M.errors_by_count(gbt, M.PipelineModel(stages=model.stages[:-2]).transform(valid))
     assert by_count[-1] == pytest.approx(errors[2]) and by_count[0] == pytest.approx(errors[1]) and by_count[fit.trees - 1] == pytest.approx(errors[0])
+
+
+def test_trees_are_fitted_once_and_survive_a_save(spark, monkeypatch, tmp_path):
+    fits = []
+    fit_of = M.Pipeline.fit
+    monkeypatch.setattr(M.Pipeline, "fit", lambda *args: fits.append(1) or fit_of(*args))
+    # Made-up demand: steady by product, with a weekly swing.
+    rows = [(p, "x", dt.date(2025, 1, 1) + dt.timedelta(d), d % 7, *([u] * 5), u + d % 7 + d * 13 % 11) for p, u in (("a", 2.0), ("b", 30.0)) for d in range(120)]
+    frame = spark.createDataFrame(rows, "product_id string, city_name string, date date, weekday int, avg_3 double, avg_7 double, avg_14 double, stock_quantity double, days_of_stock double, label double")
+    monkeypatch.setattr(M, "_best_count", lambda errors, patience: 5)
+    fit = M.fit_boosted(frame, budget=12, patience=4)
+    assert len(fits) == 1 and fit.trees == fit.model.stages[-2].getNumTrees == 5
+    inputs = M.with_averages(M.tag_split(frame), fit.averages)
+    refit = fit_of(M.Pipeline(stages=M._tree_stages(5)), inputs.where("split = 'train'"))
+    fit.model.save(f"{tmp_path}/model")
+    loaded = M.PipelineModel.load(f"{tmp_path}/model")
+    found = [[r.prediction for r in m.transform(inputs).orderBy("product_id", "date").collect()] for m in (fit.model, loaded, refit)]
+    assert found[0] == found[1] == pytest.approx(found[2], rel=1e-9)
+    assert loaded.stages[-2].featureImportances.toArray() == pytest.approx(refit.stages[-2].featureImportances.toArray())
