@@ -12,7 +12,7 @@ from shelfwise.operators import allocation, forecast, panel
 from shelfwise.plans.refresh import PanelStore
 from shelfwise.sources.action_log import parse_action_records
 from shelfwise.sources.outbox import OUTBOX_COLUMNS, read_outbox, write_outbox
-from shelfwise.streaming.sales_stream import SALES_SCHEMA, SalesStreamTables, apply_batch
+from shelfwise.streaming.sales_stream import SALES_SCHEMA, SalesStreamTables, _append_new, _put_batch, apply_batch
 
 LOADED = dt.datetime(2025, 3, 1)
 
@@ -109,3 +109,13 @@ def test_text_after_a_payload_makes_it_invalid(spark):
     payloads = ['{"action":"x"}', '{"action":"x"} trailing', '{"action":"x"},{"action":"y"}', '{"action":']
     rows = spark.createDataFrame([(i, LOADED, p) for i, p in enumerate(payloads)], "record_id long, logged_at timestamp, payload string")
     assert [r["valid"] for r in parse_action_records(rows).orderBy("record_id").collect()] == [True, False, False, False]
+
+
+def test_stored_days_are_one_file_each(spark, tmp_path):
+    rows = spark.range(4000).selectExpr("id AS line_no", "'f' AS source_file", "date_add(DATE '2025-01-01', int(id % 5)) AS date").repartition(8)
+    _append_new(spark, rows, f"{tmp_path}/clean", "date")
+    _put_batch(rows, f"{tmp_path}/daily", 0, "date")
+    PanelStore(f"{tmp_path}")._append_new(spark, rows, f"{tmp_path}/panel", ["source_file", "line_no"], "date", "a")
+    for table in ("clean", "daily", "panel"):
+        assert spark.read.parquet(f"{tmp_path}/{table}").count() == 4000
+        assert len([*(tmp_path / table).rglob("*.parquet")]) == 5
