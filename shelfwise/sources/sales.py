@@ -6,7 +6,8 @@ lands either in the clean sales table or in the quarantine, never both.
 
 The classification is one pass of column expressions. Duplicates are removed
 with an aggregate that combines map-side first, so even a record repeated
-millions of times costs one row per task in the shuffle.
+millions of times costs one row per task in the shuffle; other records
+aren't shuffled.
 """
 
 from __future__ import annotations
@@ -67,17 +68,42 @@ ATTRIBUTES = ["product_name", "category", "sub_category"]
 TYPED_FROM = ["date", "product_id", "city_name", "units_sold"]
 
 
+def _bit(number: Column) -> Column:
+    """The long with only the bit that the low six bits of ``number`` count up to."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+
+
+def _with_copies(records: DataFrame) -> DataFrame:
+    """``records`` with ``copied``: false only if no other row has the row's ``(source_file, line_no)``.
+
+    Lines are ticked off as bits, in blocks of eight lines of a file, and a
+    block with more rows than bits has copies. Such blocks are marked in a table
+    of at most ``2 ** 18`` numbers of 64 bits, by their hash, so few rows are
+    marked without need and the table is small however many copies there are.
+    """
+    line = F.col("line_no").try_cast("long")
+    block = F.shiftright(line, 3)
+    ticked = records.groupBy("source_file", block.alias("block")).agg(F.count("*").alias("rows"), F.bit_or(_bit(line.bitwiseAND(7))).alias("lines"))
+    copies = ticked.where(F.col("rows") > F.coalesce(F.bit_count("lines"), F.lit(0)))
+    place = lambda of: F.xxhash64("source_file", of)
+    number = lambda of: F.shiftright(place(of), 6).bitwiseAND((1 << 18) - 1)
+    marks = copies.groupBy(number(F.col("block")).alias("number")).agg(F.bit_or(_bit(place(F.col("block")))).alias("marks"))
+    marked = records.join(F.broadcast(marks), number(block) == F.col("number"), "left")
+    return marked.withColumn("copied", F.coalesce(F.col("marks").bitwiseAND(_bit(place(block))) != 0, F.lit(False))).drop("number", "marks")
+
+
 def distinct_records(sales_log: DataFrame, extra: list[str] | tuple[str, ...] = tuple(ATTRIBUTES)) -> DataFrame:
     """One row per ``(source_file, line_no)``.
 
     A repeated record is an identical copy, so a hash ``distinct`` over the
-    record key and the columns a job needs removes copies exactly. It
-    combines map-side (a record delivered a million times costs one row per
-    task in the shuffle) and, unlike keeping the first row per key, needs no
-    sort of the raw lines and still lets the scan skip unused columns.
+    record key and the columns a job needs removes copies exactly. Only rows
+    that may have copies go through it; the others stay where they were read.
+    The log is read several times for that, so it should be stored.
     """
     columns = [*RECORD_KEY, *TYPED_FROM, *extra]
-    return prepare(sales_log).select(*columns).distinct()
+    records = _with_copies(prepare(sales_log).select(*columns))
+    single, copied = (records.where(c).select(*columns) for c in (~F.col("copied"), F.col("copied")))
+    return single.union(copied.distinct())
 
 
 def classify(records: DataFrame) -> DataFrame:
@@ -189,10 +215,10 @@ def outcomes(sales_log: DataFrame) -> DataFrame:
 
 
 def write_ingest(sales_log: DataFrame, path: str) -> None:
-    """Write clean rows and the quarantine in one pass over the input.
+    """Write clean rows and the quarantine in one job.
 
     Both outcomes go to one table partitioned by ``outcome`` so the raw
-    lines are read, deduplicated and classified once.
+    lines are deduplicated and classified once.
     """
     outcomes(sales_log).write.mode("errorifexists").partitionBy("outcome").parquet(path)
 

@@ -157,3 +157,17 @@ def test_profile_without_calendar_equals_profile_of_calendar(example):
         assert (a.days, a.selling_days, a.last_date, a.sparse) == (b.days, b.selling_days, b.last_date, b.sparse)
         for f in ("mean_units", "mean_selling", "std_units"):
             assert (a[f] is None and b[f] is None) or a[f] == pytest.approx(b[f], rel=1e-12)
+
+
+def test_only_records_that_may_have_copies_are_shuffled(spark, tmp_path):
+    """Made-up lines: one of 4,000 comes three times, and lines without a number stay apart unless they are equal."""
+    one = fixtures.sales_log(spark, [("2024-01-01", "101", "Avon", "1")], repeat_first=False)
+    lines = one.withColumn("line_no", F.explode(F.sequence(F.lit(2), F.lit(4001)).cast("array<bigint>")))
+    again = lines.where("line_no = 77")
+    unnumbered = one.withColumn("line_no", F.lit(None).cast("long"))
+    lines.unionByName(again).unionByName(again).unionByName(unnumbered).unionByName(unnumbered).write.parquet(f"{tmp_path}/log")
+    found = S.distinct_records(spark.read.parquet(f"{tmp_path}/log"))
+    assert found.count() == 4001
+    assert found.where("line_no = 77").count() == 1 and found.where("line_no is null").count() == 1
+    marked = S._with_copies(spark.read.parquet(f"{tmp_path}/log"))
+    assert marked.where("copied").count() < 40
