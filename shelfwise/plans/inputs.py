@@ -66,13 +66,14 @@ class Inputs:
 
         Every panel, snapshot and report starts from these, and the global
         date range is read from them too. The first job after new sales parses
-        the raw lines; the others read the totals, which lie in the order of
-        their dates, so a job that needs the last days skips the rest.
+        the raw lines; the others read the totals. Each file has its rows in the
+        order of their dates, so a job that needs the last days skips the
+        pages of the rest.
         """
         log = input_fingerprint(self.spark, [f"{self.base_dir.rstrip('/')}/sales_log.parquet"])
         rules = job_tag(inspect.getsource(S) + inspect.getsource(P.daily_sales))
         store = TableStore.of(self.spark, self.base_dir, f"daily-{log}-{rules}")
-        return store.made_once("daily", lambda: P.daily_sales(self.clean_units).repartitionByRange("date").sortWithinPartitions("date"))
+        return store.made_once("daily", lambda: P.daily_sales(self.clean_units).sortWithinPartitions("date"))
 
     @cached_property
     def filled(self) -> DataFrame:
