@@ -11,8 +11,8 @@ Two methods, chosen per series by length of history:
 
 The seasonal fit is closed form: with ``t`` and ``y`` centred within each
 weekday, ``b = sum(t'y') / sum(t't')`` and ``a[d] = mean_d(y) - b mean_d(t)``.
-Every sum is a window or grouped aggregate over the series partitioning, so
-fitting all series is one pass with no exchange beyond the panel's own; no
+Every sum is a grouped aggregate over the series partitioning, so fitting all
+series is one pass with no exchange beyond the panel's own and no sort; no
 Python runs per series.
 """
 
@@ -68,44 +68,36 @@ def _position_factors(step: Column) -> tuple[Column, Column]:
 
 
 def series_stats(hist: DataFrame) -> DataFrame:
-    """Per series: rows, mean, first and last day, and the seasonal fit."""
+    """Per series: rows, mean, first and last day, and the seasonal fit.
+
+    A weekday's deviations and their products are added up as its rows come,
+    so no series is sorted or held whole.
+    """
+    day = F.unix_date("date").cast("double")
     y = F.greatest(F.col("units_sold"), F.lit(0.1))
-    w_series = Window.partitionBy(*KEYS)
-    rows = hist.select(
-        *KEYS,
-        "date",
-        "units_sold",
-        y.alias("y"),
-        F.weekday("date").alias("wd"),
-        F.min("date").over(w_series).alias("first"),
-    ).withColumn("t", F.datediff("date", "first").cast("double"))
-    w_day = Window.partitionBy(*KEYS, "wd")
-    rows = rows.withColumns({"tbar": F.avg("t").over(w_day), "ybar": F.avg("y").over(w_day)})
-    tc = F.col("t") - F.col("tbar")
-    yc = F.col("y") - F.col("ybar")
-    rows = rows.withColumns(
-        {"sxx": F.sum(tc * tc).over(w_series), "sxy": F.sum(tc * yc).over(w_series)}
-    )
-    slope = F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx"))
-    rows = rows.withColumn("b", slope).withColumn("a", F.col("ybar") - F.col("b") * F.col("tbar"))
-    resid = F.col("y") - F.col("a") - F.col("b") * F.col("t")
-    per_day = rows.groupBy(*KEYS, "wd").agg(
+    per_day = hist.groupBy(*KEYS, F.weekday("date").alias("wd")).agg(
         F.count(F.lit(1)).alias("n_d"),
         F.sum("units_sold").alias("units_d"),
-        F.sum(resid * resid).alias("sse_d"),
-        F.first("a").alias("a"),
-        F.first("b").alias("b"),
-        F.first("first").alias("first"),
+        F.avg(day).alias("day"),
+        F.avg(y).alias("y"),
+        *((F.count(F.lit(1)) * F.covar_pop(p, q)).alias(name) for name, p, q in (("sxx", day, day), ("sxy", day, y), ("syy", y, y))),
+        F.min("date").alias("first_d"),
         F.max("date").alias("last_d"),
     )
-    return per_day.groupBy(*KEYS).agg(
+    stats = per_day.groupBy(*KEYS).agg(
         F.sum("n_d").alias("n"),
         (F.sum("units_d") / F.sum("n_d")).alias("mean"),
-        F.first("first").alias("first"),
+        F.min("first_d").alias("first"),
         F.max("last_d").alias("last"),
-        F.first("b").alias("b"),
-        F.sum("sse_d").alias("sse"),
-        F.map_from_entries(F.collect_list(F.struct("wd", "a"))).alias("a_by_day"),
+        *(F.sum(c).alias(c) for c in ("sxx", "sxy", "syy")),
+        F.collect_list(F.struct("wd", "day", "y")).alias("means"),
+    )
+    stats = stats.withColumn("b", F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx")))
+    level = lambda m: m["y"] - F.col("b") * (m["day"] - F.unix_date("first"))
+    return stats.select(
+        *KEYS, "n", "mean", "first", "last", "b",
+        F.greatest(F.col("syy") - F.col("b") * F.col("sxy"), F.lit(0.0)).alias("sse"),
+        F.map_from_entries(F.transform("means", lambda m: F.struct(m["wd"], level(m)))).alias("a_by_day"),
     )
 
 

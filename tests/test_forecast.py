@@ -60,3 +60,13 @@ def test_forecast_summary_peak_date(spark):
     s = FC.forecast_summary(fc).first()
     peak = fc.where(F.col("yhat") == s.peak_yhat).agg(F.min("ds")).first()[0]
     assert s.peak_date == peak
+
+
+def test_seasonal_fit_needs_no_sort(spark):
+    """Made-up series: a straight line with a weekly step is found exactly, without windows over its days."""
+    days = spark.range(70).select(F.lit("101").alias("product_id"), F.lit("Avon").alias("city_name"), F.date_add(F.lit("2024-01-01").cast("date"), F.col("id").cast("int")).alias("date"), (F.col("id") * 0.5 + F.when(F.col("id") % 7 == 2, 10.0).otherwise(3.0)).alias("units_sold"))
+    stats = FC.series_stats(days)
+    row = stats.first()
+    assert (row.n, row.b, row.a_by_day[2], row.a_by_day[3]) == pytest.approx((70, 0.5, 10.0, 3.0))
+    assert row.sse == pytest.approx(0.0, abs=1e-6)
+    assert "Window" not in stats._jdf.queryExecution().optimizedPlan().toString()
