@@ -124,3 +124,11 @@ def test_jobs_update_what_the_run_before_left(spark, tmp_path):
     assert [r.product_name for r in jobs.ingest_catalog(spark, str(tmp_path)).collect()] == ["Salt"]
     assert jobs.auto_purchase_orders(spark, str(tmp_path)).count() == 0
     assert jobs.manual_purchase_orders(spark, str(tmp_path)).count() == 0
+
+
+def test_files_are_parsed_once(spark, files, monkeypatch):
+    """The import reads its lines several times, so it gets them as stored rows, not as CSV files."""
+    taken = []
+    monkeypatch.setattr(uploads, "import_records", lambda store, lines, counts: taken.append(lines))
+    uploads.import_uploads(TableStore(spark, str(files / "store")), str(files / "sales"), str(files / "stock"))
+    assert taken[0].count() and all(name.endswith(".parquet") for name in taken[0].inputFiles())
