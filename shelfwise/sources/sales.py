@@ -6,8 +6,8 @@ lands either in the clean sales table or in the quarantine, never both.
 
 The classification is one pass of column expressions. Duplicates are removed
 with an aggregate that combines map-side first, so even a record repeated
-millions of times costs one row per task in the shuffle; other records
-aren't shuffled.
+millions of times costs one row per task in the shuffle. The ingest doesn't
+shuffle other records.
 """
 
 from __future__ import annotations
@@ -165,8 +165,11 @@ def clean_sales(sales_log: DataFrame) -> DataFrame:
 
 
 def clean_units(sales_log: DataFrame) -> DataFrame:
-    """Clean records without the product attributes: all demand jobs need."""
-    classified = classify(distinct_records(sales_log, extra=()))
+    """Clean records without the product attributes: all demand jobs need.
+
+    Copies are removed in one shuffle of these few columns, in one pass over the log.
+    """
+    classified = classify(prepare(sales_log).select(*RECORD_KEY, *TYPED_FROM).distinct())
     return classified.where(F.col("reason").isNull()).select(
         "source_file",
         "line_no",
