@@ -82,6 +82,18 @@ def _gathered(to: np.ndarray, size: int, values: np.ndarray, of: np.ndarray) ->
     return total
 
 
+def _narrowed(sentence: np.ndarray, column: np.ndarray, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs whose column is ``used``, its number now counting those alone; moved up in place to save memory."""
+    number, to = np.cumsum(used) - 1, 0
+    for i in range(0, len(column), 1 << 20):
+        part = column[i : i + (1 << 20)]
+        kept = np.flatnonzero(used[part])
+        end = to + len(kept)
+        sentence[to:end], column[to:end] = sentence[i + kept], number[part[kept]]
+        to = end
+    return sentence[:to], column[:to]
+
+
 @dataclass
 class ToxicityModel:
     weights: np.ndarray
@@ -124,23 +136,27 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
             yield found, np.unique(np.concatenate([s.astype(np.int64) << BITS | c for s, c in found.columns()]))
 
     # read twice, so only what is used is ever held
-    seen = np.zeros(1 << BITS, np.int32)
+    seen, times = np.zeros(1 << BITS, np.int32), np.zeros(1 << BITS, np.int64)
+    sentences = 0
     for found, key in encoded():
+        sentences += len(found)
+        times += np.bincount(key & low, minlength=1 << BITS)
         per_doc = np.unique(found.doc[key >> BITS].astype(np.int64) << BITS | key & low)
         seen += np.bincount(per_doc & low, minlength=1 << BITS).astype(np.int32)
     names = np.flatnonzero(seen >= LEAST_DOCUMENTS)
     number = np.zeros(1 << BITS, np.int32)
     number[names] = np.arange(len(names))
-    pairs, docs_of, at, before = [], [], 0, 0
+    # filled in place: parts put together at the end would need the memory twice
+    sentence, column = np.empty((2, times[names].sum()), np.int32)
+    doc = np.empty(sentences, np.int32)
+    pairs, at, before = 0, 0, 0
     for found, key in encoded():
         key = key[seen[key & low] >= LEAST_DOCUMENTS]
-        pairs.append(np.stack([(key >> BITS) + before, number[key & low]]).astype(np.int32))
-        docs_of.append((found.doc + at).astype(np.int32))
-        at, before = at + found.texts, before + len(found)
+        sentence[pairs : pairs + len(key)] = (key >> BITS) + before
+        column[pairs : pairs + len(key)] = number[key & low]
+        doc[before : before + len(found)] = found.doc + at
+        pairs, at, before = pairs + len(key), at + found.texts, before + len(found)
     del held, found, key
-    doc = np.concatenate(docs_of)
-    sentence, column = np.concatenate(pairs, axis=1)
-    del pairs
     w, g2 = np.zeros(len(names)), np.full(len(names), 1e-8)
     bias, bias2 = model.bias, 1e-8
     for epoch in range(EPOCHS):  # AdaGrad on the likelihood of the labels; small weights shrink to zero
@@ -157,9 +173,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
         bias += RATE * pull.sum() / np.sqrt(bias2)
         if epoch == EPOCHS // 4:  # what has no weight by now stays without
             used = w != 0
-            again = np.cumsum(used) - 1
-            kept = used[column]
-            sentence, column = sentence[kept], again[column[kept]]
+            sentence, column = _narrowed(sentence, column, used)
             names, w, g2 = names[used], w[used], g2[used]
     model.weights[names] = w
     model.bias = float(bias)

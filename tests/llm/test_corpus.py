@@ -149,6 +149,17 @@ def test_shards_are_written_whole(spark, tmp_path):
     assert len([p for p in (tmp_path / "shards").iterdir() if p.name.startswith("shard=")]) == len(sizes)
 
 
+def test_unused_words_are_left_out_in_place():
+    column = (np.arange(3 << 20) % 7).astype(np.int32)
+    sentence = np.arange(3 << 20, dtype=np.int32)
+    used = np.array([True, False, False, True, True, False, True])
+    kept = used[column]
+    want = sentence[kept], (np.cumsum(used) - 1)[column[kept]]
+    found = toxicity._narrowed(sentence, column, used)
+    assert all(np.array_equal(*pair) for pair in zip(found, want, strict=True))
+    assert np.shares_memory(found[0], sentence) and np.shares_memory(found[1], column)
+
+
 def test_toxicity_and_its_sentences(spark):
     docs = labelled(spark, lambda t, i: f"{t} You utter blockhead {WORDS[i % 16]}. {t}")
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(300)], "doc_id long, toxic int")
